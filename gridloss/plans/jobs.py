@@ -10,9 +10,12 @@ input tables; the tests compare the two.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridloss.operators import feeds, marts, quality, reports
+from gridloss.operators import diagnostics, feeds, ingest, marts, quality, reports, staging
 from gridloss.operators.marts import (
     ATTACH_GENERATION_SQL,
     CURTAILMENT_MONTHLY_SQL,
@@ -22,7 +25,10 @@ from gridloss.operators.marts import (
     PLANT_MONTHLY_MART_SQL,
 )
 from gridloss.operators import sqltext as sql
+from gridloss.plans import warehouse as wh
 from gridloss.plans.inputs import Inputs
+from gridloss.plans.workspace import new_run_folder
+from gridloss.sources import catalog, manifest, rawfiles
 
 
 def _over_mart(statement: str) -> str:
@@ -237,6 +243,45 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_gate(Inputs(spark, root).mart)
 
 
+# ---------------------------------------------------------------- data health
+
+
+def duplicate_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Samples staged more than once, per plant, source and month."""
+    return diagnostics.duplicate_samples(Inputs(spark, root).samples)
+
+
+def late_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Samples staged under a period other than their own month."""
+    return diagnostics.late_samples(Inputs(spark, root).samples)
+
+
+def generation_crosscheck(spark: SparkSession, root: str) -> DataFrame:
+    """Curtailment-feed generation against the hourly generation feed."""
+    return diagnostics.generation_crosscheck(Inputs(spark, root).mart)
+
+
+def reason_monthly_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged samples and curtailed MWh per reason, month and source."""
+    inputs = Inputs(spark, root)
+    return diagnostics.reason_monthly_breakdown(inputs.flagged, inputs.curtailment_hours)
+
+
+def state_monthly_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Curtailed and observed MWh and rate per state, month and source."""
+    return diagnostics.state_monthly_breakdown(Inputs(spark, root).mart)
+
+
+def approx_distinct_plants(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of reporting plants per source and month."""
+    return diagnostics.approx_distinct_plants(Inputs(spark, root).samples)
+
+
+def approx_rate_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, p90 and p99 of plant curtailment rates per source and month."""
+    return diagnostics.approx_rate_quantiles(Inputs(spark, root).mart)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 LATEST_MONTH_SQL = _over_mart(reports.LATEST_MONTH_SQL)
@@ -252,6 +297,16 @@ REASON_BREAKDOWN_SQL = reports.REASON_BREAKDOWN_SQL
 REASON_TOTALS_SQL = reports.REASON_TOTALS_SQL
 LABEL_CODES_SQL = reports.LABEL_CODES_SQL
 QUALITY_CHECKS_SQL = _over_mart(quality.QUALITY_CHECKS_SQL)
+DUPLICATE_SAMPLES_SQL = diagnostics.DUPLICATE_SAMPLES_SQL
+LATE_SAMPLES_SQL = diagnostics.LATE_SAMPLES_SQL
+GENERATION_CROSSCHECK_SQL = _over_mart(diagnostics.GENERATION_CROSSCHECK_SQL)
+REASON_MONTHLY_BREAKDOWN_SQL = diagnostics.REASON_MONTHLY_BREAKDOWN_SQL
+STATE_MONTHLY_BREAKDOWN_SQL = _over_mart(diagnostics.STATE_MONTHLY_BREAKDOWN_SQL)
+# Exact distinct plants: the estimate must lie within 5% of it.
+APPROX_DISTINCT_PLANTS_SQL = f"""
+SELECT source, {sql.month()} AS month, CAST(count(DISTINCT id_ons) AS DOUBLE) AS plants
+FROM {sql.UNION_SOURCES} u WHERE id_ons IS NOT NULL AND id_ons <> '' GROUP BY ALL
+"""
 
 
 def _one_check_sql(name: str) -> str:
@@ -264,3 +319,249 @@ CHECK_CURTAILED_NON_NEGATIVE_SQL = _one_check_sql("curtailed_non_negative")
 CHECK_ID_ONS_PRESENT_SQL = _one_check_sql("id_ons_present")
 CHECK_MONTH_FORMAT_SQL = _one_check_sql("month_format")
 CHECK_SOURCE_VALID_SQL = _one_check_sql("source_valid")
+
+
+# ---------------------------------------------------------------- catalog and files
+
+# Plan window of the ingest queries: the twelve months ending December 2025.
+PLAN_END = "2025-12"
+PLAN_MONTHS = 12
+
+
+def _clock() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+
+
+def source_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every registered feed with its contract."""
+    return catalog.source_catalog(Inputs(spark, root).specs_table)
+
+
+def load_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Planned files of every feed for the three months ending December 2025."""
+    return catalog.load_plan(spark, Inputs(spark, root).specs_table, PLAN_END, 3).select("source", "period", "url", "raw_path")
+
+
+def file_fingerprint(spark: SparkSession, root: str) -> DataFrame:
+    """SHA-256, bytes and newlines of every landed version."""
+    return rawfiles.file_fingerprint(Inputs(spark, root).raw_files)
+
+
+def header_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Header names of every landed version."""
+    inputs = Inputs(spark, root)
+    return rawfiles.header_scan(inputs.raw_files, staging.delimiter_of(inputs.specs_table))
+
+
+def schema_contract(spark: SparkSession, root: str) -> DataFrame:
+    """Required columns each landed version misses."""
+    inputs = Inputs(spark, root)
+    return rawfiles.schema_contract(inputs.raw_files, inputs.specs_table, staging.delimiter_of(inputs.specs_table))
+
+
+def csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Records of every contract-valid version, bound by column name."""
+    inputs = Inputs(spark, root)
+    files, specs = inputs.raw_files, inputs.specs_table
+    valid = rawfiles.schema_contract(files, specs, staging.delimiter_of(specs)).filter("valid").select("file_id")
+    chosen = files.join(F.broadcast(valid), "file_id", "left_semi").select("file_id", "content")
+    return rawfiles.csv_scan(chosen, staging.delimiter_of(specs))
+
+
+def dropped_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records read, kept and dropped per contract-valid version."""
+    inputs = Inputs(spark, root)
+    files, specs = inputs.raw_files, inputs.specs_table
+    valid = rawfiles.schema_contract(files, specs, staging.delimiter_of(specs)).filter("valid").select("file_id")
+    chosen = files.join(F.broadcast(valid), "file_id", "left_semi")
+    return rawfiles.dropped_records(chosen, staging.delimiter_of(specs))
+
+
+def header_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Column names carried by each feed's landed versions."""
+    inputs = Inputs(spark, root)
+    return rawfiles.header_drift(inputs.raw_files, inputs.specs_table, staging.delimiter_of(inputs.specs_table))
+
+
+def revision_history(spark: SparkSession, root: str) -> DataFrame:
+    """Publication history of every feed-month."""
+    return staging.revision_history(Inputs(spark, root).raw_files)
+
+
+def quarantine_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write every contract-breaking version to a quarantine table; return it read back."""
+    inputs = Inputs(spark, root)
+    entries = staging.quarantine_files(inputs.raw_files, inputs.specs_table)
+    path = new_run_folder(spark, "quarantine")
+    entries.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def stage_write(spark: SparkSession, root: str) -> DataFrame:
+    """Stage every pair's newest valid version into a staging table; return its rows."""
+    inputs = Inputs(spark, root)
+    rows = staging.stage_write_rows(inputs.raw_files, inputs.specs_table)
+    path = new_run_folder(spark, "staging")
+    wh.write_partitions(rows, path, ["source", "period"])
+    return spark.read.schema(wh.STAGING_SCHEMA).parquet(path).select(*staging.STAGE_COLUMNS)
+
+
+def stage_tally(spark: SparkSession, root: str) -> DataFrame:
+    """Versions staged and quarantined and rows staged, per feed."""
+    inputs = Inputs(spark, root)
+    files, specs = inputs.raw_files, inputs.specs_table
+    return staging.stage_tally(files, specs, staging.stage_write_rows(files, specs))
+
+
+def stage_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Staging run: write staged rows and quarantine entries; report every version."""
+    inputs = Inputs(spark, root)
+    files, specs = inputs.raw_files, inputs.specs_table
+    folder = new_run_folder(spark, "stage_feeds")
+    wh.write_partitions(staging.stage_write_rows(files, specs), f"{folder}/staging", ["source", "period"])
+    staging.quarantine_files(files, specs).write.parquet(f"{folder}/quarantine")
+    return staging.stage_report(files, specs)
+
+
+def staging_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every staged row of the wind feed, columns aligned by name."""
+    return feeds.union_sources(Inputs(spark, root).wind, None).drop("source")
+
+
+# ---------------------------------------------------------------- provenance
+
+
+def _plan(inputs: Inputs) -> DataFrame:
+    return catalog.load_plan(inputs.spark, inputs.specs_table, PLAN_END, PLAN_MONTHS)
+
+
+def change_detection(spark: SparkSession, root: str) -> DataFrame:
+    """New-or-changed, unchanged or unpublished, per planned feed-month."""
+    inputs = Inputs(spark, root)
+    return ingest.change_detection(_plan(inputs), inputs.raw_files, inputs.manifest_log)
+
+
+def ingest_tally(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of ok, skipped and absent files per feed."""
+    inputs = Inputs(spark, root)
+    decisions = ingest.change_detection(_plan(inputs), inputs.raw_files, inputs.manifest_log)
+    return ingest.ingest_tally(decisions, inputs.specs_table)
+
+
+def manifest_append(spark: SparkSession, root: str) -> DataFrame:
+    """Append this run's provenance records to a copy of the manifest; return them."""
+    inputs = Inputs(spark, root)
+    plan = _plan(inputs)
+    decisions = ingest.change_detection(plan, inputs.raw_files, inputs.manifest_log)
+    records = ingest.manifest_records(decisions, plan, inputs.raw_files, inputs.manifest_log, _clock())
+    path = f"{new_run_folder(spark, 'manifest')}/manifest"
+    manifest.append_manifest(inputs.manifest_log, path)
+    manifest.append_manifest(records, path)
+    written = manifest.read_manifest(spark, path)
+    return written.join(records.select("seq"), "seq", "left_semi").select(*manifest.RECORD_COLUMNS)
+
+
+def manifest_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Latest provenance record per feed-month."""
+    latest = manifest.manifest_latest(Inputs(spark, root).manifest_log)
+    return latest.select("source", "period", "seq", "url", "sha256", "bytes", "rows", "status", "fetched_at")
+
+
+def manifest_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Provenance overview per feed-month."""
+    return manifest.manifest_summary(Inputs(spark, root).manifest_log)
+
+
+def ingest_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest run: land ok files in a raw zone, record them; return the decisions."""
+    inputs = Inputs(spark, root)
+    plan = _plan(inputs)
+    files = inputs.raw_files
+    decisions = ingest.change_detection(plan, files, inputs.manifest_log)
+    folder = new_run_folder(spark, "ingest_landing")
+    decisions.write.parquet(f"{folder}/decisions")
+    decisions = spark.read.parquet(f"{folder}/decisions")
+    ok = decisions.filter(F.col("status") == "ok").select("file_id", "source", "period")
+    landed = files.join(F.broadcast(ok.select("file_id")), "file_id", "left_semi").join(
+        plan.select("source", "period", "raw_path"), ["source", "period"]
+    )
+    wh.write_partitions(
+        landed.select("file_id", "file_name", "landed_at", "raw_path", "content", "source", "period"),
+        f"{folder}/raw",
+        ["source", "period"],
+    )
+    manifest.append_manifest(inputs.manifest_log, f"{folder}/manifest")
+    manifest.append_manifest(
+        ingest.manifest_records(decisions, plan, files, inputs.manifest_log, _clock()), f"{folder}/manifest"
+    )
+    return decisions.select(*ingest.DECISION_COLUMNS)
+
+
+# ---------------------------------------------------------------- sinks and refresh
+
+
+def mart_write(spark: SparkSession, root: str) -> DataFrame:
+    """Replace a stored mart with a fresh build; one row with the count read back."""
+    path = f"{new_run_folder(spark, 'mart_write')}/mart"
+    rows = wh.write_mart(Inputs(spark, root).mart, path)
+    return spark.createDataFrame([(rows,)], "rows long")
+
+
+def report_payload(spark: SparkSession, root: str) -> DataFrame:
+    """The nested report document, stamped with the current time."""
+    inputs = Inputs(spark, root)
+    return reports.report_payload(inputs.mart, inputs.flagged, _clock(), inputs.curtailment_hours)
+
+
+def report_json_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Write the report document as one JSON file; return it read back."""
+    path = f"{new_run_folder(spark, 'report')}/report"
+    return wh.write_report(report_payload(spark, root), path)
+
+
+def _refresh(spark: SparkSession, root: str, warehouse: wh.Warehouse, landing: DataFrame, **kw) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return wh.refresh(
+        spark,
+        warehouse,
+        landing,
+        inputs.specs_table,
+        end=PLAN_END,
+        months=PLAN_MONTHS,
+        seed_manifest=inputs.manifest_log,
+        **kw,
+    )
+
+
+def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """End-to-end refresh of a new warehouse from every landed version."""
+    warehouse = wh.Warehouse(new_run_folder(spark, "warehouse"))
+    return _refresh(spark, root, warehouse, Inputs(spark, root).raw_files, clock=_clock())
+
+
+def _cut_instant(files: DataFrame):
+    """The median landing time: the first run sees the older half of the versions."""
+    return files.agg(F.percentile_approx("landed_at", 0.5)).first()[0]
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh over the versions landed up to a cut instant, then over the rest."""
+    files = Inputs(spark, root).raw_files
+    cut = _cut_instant(files)
+    warehouse = wh.Warehouse(new_run_folder(spark, "warehouse"))
+    clock = _clock()
+    if cut is not None:
+        _refresh(spark, root, warehouse, files.filter(F.col("landed_at") <= F.lit(cut)), clock=clock)
+    return _refresh(spark, root, warehouse, files, clock=clock + dt.timedelta(seconds=1))
+
+
+def refresh_restart(spark: SparkSession, root: str) -> DataFrame:
+    """A refresh stopped after staging and started again with the same clock."""
+    files = Inputs(spark, root).raw_files
+    warehouse = wh.Warehouse(new_run_folder(spark, "warehouse"))
+    clock = _clock()
+    try:
+        _refresh(spark, root, warehouse, files, clock=clock, stop_after="staging")
+    except wh.RefreshStopped:
+        pass
+    return _refresh(spark, root, warehouse, files, clock=clock)
