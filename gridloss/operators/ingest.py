@@ -73,14 +73,15 @@ def ingest_tally(decisions: DataFrame, sources: DataFrame) -> DataFrame:
 def with_sequence(records: DataFrame, manifest: DataFrame, order: list[str]) -> DataFrame:
     """Give records ``seq`` values above every seq in ``manifest``, increasing in ``order``.
 
-    After a global sort, ``monotonically_increasing_id`` grows with the sort order, so
-    the numbering stays distributed (values are distinct but not consecutive).
+    The ids are taken right after a global sort, where ``monotonically_increasing_id``
+    grows with the sort order; the numbering stays distributed (values are distinct
+    but not consecutive).  The batch is then offset past the manifest's greatest seq.
     """
+    ranked = records.orderBy(*order).withColumn("_rank", F.monotonically_increasing_id())
     top = manifest.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("_top"))
-    ordered = records.orderBy(*order)
-    return ordered.crossJoin(F.broadcast(top)).withColumn(
-        "seq", F.col("_top") + F.lit(1) + F.monotonically_increasing_id()
-    ).drop("_top")
+    return ranked.crossJoin(F.broadcast(top)).withColumn(
+        "seq", F.col("_top") + F.lit(1) + F.col("_rank")
+    ).drop("_top", "_rank")
 
 
 def manifest_records(
