@@ -32,7 +32,12 @@ from gridloss.sources import catalog, manifest, rawfiles
 
 
 def _over_mart(statement: str) -> str:
-    return f"WITH mart_plant_monthly AS ({PLANT_MONTHLY_MART_SQL})\n{statement}"
+    """``statement`` (over a view mart_plant_monthly) with the mart defined inline."""
+    head = f"WITH mart_plant_monthly AS ({PLANT_MONTHLY_MART_SQL})"
+    body = statement.strip()
+    if body.upper().startswith("WITH "):
+        return f"{head},\n{body[5:]}"
+    return f"{head}\n{body}"
 
 
 # ---------------------------------------------------------------- per-sample views
