@@ -98,6 +98,22 @@ def curtailed_energy(
     return F.when(is_flagged(reason), energy).otherwise(_zero(exact))
 
 
+def curtailed_from_numbers(
+    generation: Column, reference: Column, final_reference: Column, reason: ColumnOrName, hours: float | Column,
+    exact: bool = False, gated: bool = True,
+) -> Column:
+    """:func:`curtailed_energy` over values already read with :func:`num`."""
+    zero = _zero(exact)
+    gap = F.coalesce(final_reference, reference, zero) - F.coalesce(generation, zero)
+    energy = F.greatest(zero, gap) * _hours(hours, exact)
+    return F.when(is_flagged(reason), energy).otherwise(zero) if gated else energy
+
+
+def energy_from_number(value: Column, hours: float | Column, exact: bool = False) -> Column:
+    """:func:`interval_energy` over a value already read with :func:`num`."""
+    return F.coalesce(value, _zero(exact)) * _hours(hours, exact)
+
+
 def month_bucket(ts: ColumnOrName) -> Column:
     """'YYYY-MM' of a 'YYYY-MM-DD HH:MM:SS' text; NULL stays NULL, anything else fails.
 

@@ -18,7 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloss.functions.energy import curtailed_energy, interval_energy, month_bucket, rnd, round_exact, safe_ratio
+from gridloss.functions.energy import (
+    curtailed_from_numbers,
+    energy_from_number,
+    month_bucket,
+    num,
+    rnd,
+    round_exact,
+    safe_ratio,
+)
 from gridloss.operators import sqltext as sql
 from gridloss.operators.feeds import HALF_HOUR, valid_plant_filter
 
@@ -55,14 +63,26 @@ MART_COLUMNS = (
 
 
 def _keyed_samples(samples: DataFrame, hours: float | Column, with_attributes: bool) -> DataFrame:
-    attrs = [F.col(raw) for raw, _, _ in ATTRIBUTES] if with_attributes else []
-    return valid_plant_filter(samples).select(
+    """Valid samples with their mart key and exact energies; each value is parsed once."""
+    attrs = [raw for raw, _, _ in ATTRIBUTES] if with_attributes else []
+    parsed = valid_plant_filter(samples).select(
         "id_ons",
         "source",
         month_bucket("din_instante").alias("month"),
         *attrs,
-        curtailed_energy(hours, exact=True).alias("curtailed"),
-        interval_energy("val_geracao", hours, exact=True).alias("observed"),
+        "cod_razaorestricao",
+        num("val_geracao", exact=True).alias("_g"),
+        num("val_geracaoreferencia", exact=True).alias("_r"),
+        num("val_geracaoreferenciafinal", exact=True).alias("_f"),
+    )
+    g, r, f = F.col("_g"), F.col("_r"), F.col("_f")
+    return parsed.select(
+        "id_ons",
+        "source",
+        "month",
+        *attrs,
+        curtailed_from_numbers(g, r, f, "cod_razaorestricao", hours, exact=True).alias("curtailed"),
+        energy_from_number(g, hours, exact=True).alias("observed"),
     )
 
 
@@ -111,7 +131,7 @@ def generation_monthly(generation: DataFrame, hours: float = ONE_HOUR) -> DataFr
         generation.select(
             "id_ons",
             month_bucket("din_instante").alias("month"),
-            interval_energy("val_geracao", hours, exact=True).alias("generation"),
+            energy_from_number(num("val_geracao", exact=True), hours, exact=True).alias("generation"),
         )
         .groupBy("id_ons", "month")
         .agg(F.sum("generation").alias("generation_mwh"))

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from gridloss.operators.feeds import flagged_intervals, union_sources
 from gridloss.operators.marts import plant_monthly_mart
 from gridloss.sources.catalog import FeedSpec, feed_by_label, feed_specs
-from gridloss.sources.tables import read_table
+from gridloss.sources.tables import read_table, spread
+
+
+# Columns that spread a narrow feed scan evenly: a hot plant's samples differ in time.
+SAMPLE_KEYS = ("id_ons", "din_instante")
 
 
 class Inputs:
@@ -41,19 +45,19 @@ class Inputs:
 
     @property
     def wind(self) -> DataFrame:
-        return self.table("curtailment_wind")
+        return spread(self.table("curtailment_wind"), SAMPLE_KEYS)
 
     @property
     def solar(self) -> DataFrame:
-        return self.table("curtailment_solar")
+        return spread(self.table("curtailment_solar"), SAMPLE_KEYS)
 
     @property
     def generation(self) -> DataFrame:
-        return self.table("generation_hourly")
+        return spread(self.table("generation_hourly"), SAMPLE_KEYS)
 
     @property
     def raw_files(self) -> DataFrame:
-        return self.table("raw_files")
+        return spread(self.table("raw_files"), ("file_id",))
 
     @property
     def manifest_log(self) -> DataFrame:
