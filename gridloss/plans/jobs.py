@@ -153,8 +153,10 @@ def curtailment_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def plant_monthly_mart(spark: SparkSession, root: str) -> DataFrame:
-    """The plant x source x month mart built from the staged feeds."""
-    return Inputs(spark, root).mart
+    """Build the plant x source x month mart, store it partitioned by month, read it back."""
+    path = f"{new_run_folder(spark, 'plant_monthly_mart')}/mart"
+    wh.write_mart(Inputs(spark, root).mart, path)
+    return wh.read_mart(spark, path)
 
 
 # ---------------------------------------------------------------- rollups
@@ -570,3 +572,76 @@ def refresh_restart(spark: SparkSession, root: str) -> DataFrame:
     except wh.RefreshStopped:
         pass
     return _refresh(spark, root, warehouse, files, clock=clock)
+
+# Reference SQL for the catalog, file and provenance queries (plan window as above).
+SOURCE_CATALOG_SQL = """
+SELECT source, folder, file_prefix, cadence, delimiter, source_label, interval_hours, required_columns, base_url
+FROM dataset_specs
+"""
+
+_PLAN_SQL = """
+SELECT s.source,
+       CASE WHEN s.cadence = 'annual' THEN strftime(m.d, '%Y') ELSE strftime(m.d, '%Y-%m') END AS period,
+       s.base_url || '/' || s.folder || '/' || s.file_prefix ||
+       CASE WHEN s.cadence = 'annual' THEN strftime(m.d, '_%Y.csv') ELSE strftime(m.d, '_%Y_%m.csv') END AS url,
+       'raw/' || s.source || '/' ||
+       (CASE WHEN s.cadence = 'annual' THEN strftime(m.d, '%Y') ELSE strftime(m.d, '%Y-%m') END) || '.csv' AS raw_path
+FROM dataset_specs s,
+     (SELECT DATE '{end}-01' - to_months(CAST(i AS INTEGER)) AS d FROM range({months}) t(i)) m
+"""
+
+LOAD_PLAN_SQL = f"SELECT DISTINCT * FROM ({_PLAN_SQL.format(end=PLAN_END, months=3)})"
+
+FILE_FINGERPRINT_SQL = """
+SELECT file_id, sha256(content) AS sha256, CAST(octet_length(content) AS BIGINT) AS bytes,
+       CAST(list_count(list_filter(regexp_extract_all(hex(content), '..'), lambda b: b = '0A')) AS BIGINT) AS rows
+FROM raw_files
+"""
+
+MANIFEST_LATEST_SQL = """
+SELECT source, period, max(seq) AS seq, arg_max(url, seq) AS url, arg_max(sha256, seq) AS sha256,
+       arg_max(bytes, seq) AS bytes, arg_max(rows, seq) AS rows, arg_max(status, seq) AS status,
+       arg_max(fetched_at, seq) AS fetched_at
+FROM manifest_log GROUP BY source, period
+"""
+
+MANIFEST_SUMMARY_SQL = f"""
+SELECT source, period, rows, ROUND(bytes / 1000000.0, 1) AS mb, fetched_at, sha256
+FROM ({MANIFEST_LATEST_SQL}) ORDER BY source, period
+"""
+
+CHANGE_DETECTION_SQL = f"""
+WITH plan AS (SELECT DISTINCT source, period FROM ({_PLAN_SQL.format(end=PLAN_END, months=PLAN_MONTHS)})),
+landing AS (
+  SELECT source, period, arg_max(file_id, (landed_at, file_id)) AS file_id FROM raw_files GROUP BY source, period),
+latest AS (SELECT source, period, arg_max(sha256, seq) AS sha FROM manifest_log GROUP BY source, period)
+SELECT p.source, p.period,
+       CASE WHEN l.file_id IS NULL THEN 'absent' WHEN m.sha = sha256(f.content) THEN 'skipped' ELSE 'ok' END AS status,
+       l.file_id, CASE WHEN l.file_id IS NOT NULL THEN sha256(f.content) END AS sha256
+FROM plan p
+LEFT JOIN landing l ON l.source = p.source AND l.period = p.period
+LEFT JOIN raw_files f ON f.file_id = l.file_id
+LEFT JOIN latest m ON m.source = p.source AND m.period = p.period
+"""
+
+INGEST_TALLY_SQL = f"""
+SELECT s.source,
+       CAST(count(*) FILTER (WHERE d.status = 'ok') AS BIGINT) AS ok,
+       CAST(count(*) FILTER (WHERE d.status = 'skipped') AS BIGINT) AS skipped,
+       CAST(count(*) FILTER (WHERE d.status = 'absent') AS BIGINT) AS absent
+FROM dataset_specs s LEFT JOIN ({CHANGE_DETECTION_SQL}) d ON d.source = s.source
+GROUP BY s.source
+"""
+
+REVISION_HISTORY_SQL = """
+WITH v AS (
+  SELECT source, period, file_id, landed_at, sha256(content) AS h,
+         lag(sha256(content)) OVER (PARTITION BY source, period ORDER BY landed_at, file_id) AS prev
+  FROM raw_files),
+runs AS (
+  SELECT source, period, h, count(*) FILTER (WHERE prev IS NULL OR prev <> h) AS starts FROM v GROUP BY ALL)
+SELECT v.source, v.period, CAST(count(*) AS BIGINT) AS versions, CAST(count(DISTINCT v.h) AS BIGINT) AS distinct_contents,
+       min(v.landed_at) AS first_landed, max(v.landed_at) AS last_landed,
+       (SELECT max(r.starts) > 1 FROM runs r WHERE r.source = v.source AND r.period = v.period) AS reverted
+FROM v GROUP BY v.source, v.period
+"""

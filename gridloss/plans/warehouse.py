@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -233,7 +234,10 @@ def refresh(
         raise ValueError("requested feeds use different delimiters")
     delimiter = delimiter.pop()
     token = _run_token(clock, (end, months, wanted, force))
-    runs = wh.path(f"runs/{token}")
+    # Each attempt writes its own folders; a restarted run never replaces an earlier
+    # attempt's files, and the publication log names the exact folders published.
+    attempt = f"{token}/{uuid.uuid4().hex}"
+    runs = wh.path(f"runs/{attempt}")
 
     if seed_manifest is not None and not _exists(spark, wh.manifest):
         append_manifest(conform(seed_manifest).withColumn("file_id", F.lit(None).cast("long")), wh.manifest)
@@ -266,7 +270,7 @@ def refresh(
     decided = decisions.join(contract, "file_id").join(hashed.select("file_id", "file_name"), "file_id")
     # Per-run decisions are written once and read back: later steps reuse them and
     # they cut the lineage back to the file contents.
-    decided.write.mode("overwrite").parquet(f"{runs}/decisions")
+    decided.write.parquet(f"{runs}/decisions")
     decided = spark.read.parquet(f"{runs}/decisions")
     ok = decided.filter(F.col("status") == "ok")
     has_new = ok.limit(1).count() > 0
@@ -336,7 +340,7 @@ def refresh(
     samples = union_sources(wind, solar)
     hours = feed_by_label(all_specs, "wind").interval_hours if feed_by_label(all_specs, "wind") else 0.5
     mart = plant_monthly_mart(samples, generation, hours, generation_spec.interval_hours if generation_spec else 1.0)
-    mart_path = wh.path(f"marts/plant_monthly/{token}")
+    mart_path = wh.path(f"marts/plant_monthly/{attempt}")
     write_mart(mart, mart_path)
     stored = read_mart(spark, mart_path)
     _stop(stop_after, "mart")
@@ -344,7 +348,7 @@ def refresh(
     quality.quality_gate(stored)
     _stop(stop_after, "checks")
 
-    report_path = wh.path(f"reports/{token}")
+    report_path = wh.path(f"reports/{attempt}")
     write_report(reports.report_payload(stored, flagged_intervals(samples), clock, hours), report_path)
     _stop(stop_after, "report")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ GENERATION = ("din_instante", "id_ons", "nom_usina", "val_geracao", "nom_tipousi
 
 
 def norm(v, digits: int = 6):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, digits)
     if isinstance(v, (list, tuple)):

@@ -3,6 +3,7 @@
 import os
 
 from gridloss.plans import jobs, warehouse
+from gridloss.plans.inputs import Inputs
 from gridloss.operators.reports import latest_month
 from tests.conftest import data_dir
 
@@ -12,10 +13,12 @@ def _plan(df) -> str:
 
 
 def test_mart_runs_without_python(spark):
-    plan = _plan(jobs.plant_monthly_mart(spark, os.path.join(data_dir(), "sf0.001")))
+    plan = _plan(Inputs(spark, os.path.join(data_dir(), "sf0.001")).mart)
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in plan
-    assert "HashAggregate" in plan and "SortAggregate" not in plan.split("Exchange")[-1]
+    # The fact rows are first reduced by a hash aggregation keyed on the raw attributes.
+    first = [line for line in plan.splitlines() if "partial_sum(curtailed" in line][-1]
+    assert "HashAggregate" in first and "nom_usina" in first
 
 
 def test_scans_read_only_needed_columns(spark):
@@ -30,4 +33,6 @@ def test_latest_month_prunes_mart_partitions(spark, scratch):
     df = latest_month(warehouse.read_mart(spark, path))
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(month" in plan or "dynamicpruning" in plan.lower() or "month#" in plan
+    # The latest month is found from partition metadata and applied as a partition filter.
+    assert "PartitionFilters: [isnotnull(month" in plan and "= Subquery" in plan
+    assert "ReadSchema: struct<>" in plan

@@ -23,7 +23,8 @@ QUERIES = [
     "reason_totals", "coverage_range", "top_states", "check_non_empty", "check_rate_in_0_1",
     "check_curtailed_non_negative", "check_id_ons_present", "check_month_format", "check_source_valid",
     "duplicate_samples", "late_samples", "generation_crosscheck", "reason_monthly_breakdown",
-    "state_monthly_breakdown", "approx_distinct_plants",
+    "state_monthly_breakdown", "approx_distinct_plants", "source_catalog", "load_plan", "file_fingerprint",
+    "manifest_latest", "manifest_summary", "change_detection", "ingest_tally", "revision_history",
 ]
 
 

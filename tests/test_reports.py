@@ -100,3 +100,15 @@ def test_json_sink_keeps_nulls_and_accents(spark, scratch):
     files = [f for f in os.listdir(f"{scratch}/empty") if f.endswith(".json")]
     doc = json.loads(open(f"{scratch}/empty/{files[0]}", encoding="utf-8").read())
     assert doc["kpi"]["rate_pct"] is None and "start" in doc["range"]
+
+
+def test_mart_write_replaces_every_older_month(spark, scratch):
+    from gridloss.plans.warehouse import read_mart, write_mart
+
+    mart, _ = _inputs(spark)
+    path = f"{scratch}/mart"
+    assert write_mart(mart, path) == 5
+    newer = mart.filter("month = '2026-03'").limit(2)
+    assert write_mart(newer, path) == 2
+    assert {r.month for r in read_mart(spark, path).collect()} == {"2026-03"}
+    assert read_mart(spark, path).columns == list(mart.columns)
