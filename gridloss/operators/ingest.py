@@ -114,13 +114,34 @@ def manifest_records(
     return with_sequence(records, manifest, ["landed_at", "file_id"]).select(*RECORD_COLUMNS, "file_id", "landed_at")
 
 
+def records_from_decisions(ok: DataFrame, plan: DataFrame, manifest: DataFrame, clock: dt.datetime) -> DataFrame:
+    """Provenance records for decided versions that already carry their fingerprint.
+
+    ``ok`` holds (source, period, file_id, landed_at, sha256, bytes, rows) of the
+    versions landed by this run; the bytes are not read again.
+    """
+    records = ok.join(plan.select("source", "period", "url"), ["source", "period"]).select(
+        "source",
+        "period",
+        "url",
+        "sha256",
+        "bytes",
+        "rows",
+        F.lit("ok").alias("status"),
+        F.lit(clock).cast("timestamp").alias("fetched_at"),
+        "file_id",
+        "landed_at",
+    )
+    return with_sequence(records, manifest, ["landed_at", "file_id"]).select(*RECORD_COLUMNS, "file_id", "landed_at")
+
+
 def chain_decisions(
     candidates: DataFrame, latest: DataFrame, own: DataFrame, force: bool = False
 ) -> DataFrame:
     """Decide every new version of each pair in arrival order, as if each arrived alone.
 
-    ``candidates``: (source, period, file_id, landed_at, sha256) of versions not yet
-    seen; ``latest``: the manifest's latest (source, period, sha256); ``own``: pairs
+    ``candidates``: (source, period, file_id, landed_at, sha256, ...) of versions not
+    yet seen; ``latest``: the manifest's latest (source, period, sha256); ``own``: pairs
     this warehouse has landed.  A version is 'ok' when forced, when its pair was never
     landed here and it is the pair's first new version, or when its hash differs from
     the version before it (the manifest's latest hash for the first); else 'skipped'.
@@ -137,4 +158,5 @@ def chain_decisions(
     landed_before = F.coalesce(F.col("_own"), F.lit(False)) | ~F.col("_first")
     same = F.coalesce(F.col("_prev") == F.col("sha256"), F.lit(False)) & landed_before
     status = F.lit("ok") if force else F.when(same, F.lit("skipped")).otherwise(F.lit("ok"))
-    return chained.select("source", "period", "file_id", "landed_at", "sha256", status.alias("status"))
+    # Any further candidate columns (sizes, contract results) pass through unchanged.
+    return chained.select(*candidates.columns, status.alias("status"))

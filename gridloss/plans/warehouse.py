@@ -258,22 +258,34 @@ def refresh(
         newest = newest_version(versions.select("source", "period", "file_id", "landed_at"))
         new = new.select("file_id").union(newest.select("file_id")).distinct()
     candidates = landing.join(F.broadcast(new.select("file_id")), "file_id", "left_semi")
-    hashed = (
-        candidates.select(
-            "file_id", "source", "period", "landed_at", "file_name", F.sha2("content", 256).alias("sha256")
-        )
+    # One pass over the new versions' bytes: fingerprint and header, then the contract.
+    scanned = candidates.select(
+        "file_id",
+        "source",
+        "period",
+        "landed_at",
+        "file_name",
+        *rawfiles.fingerprint_columns(F.col("content")),
+        rawfiles.header_fields(F.col("content"), delimiter).alias("header"),
+    )
+    contracts = F.broadcast(catalog.select("source", "required_columns"))
+    missing = rawfiles.missing_columns(F.col("required_columns"), F.col("header"))
+    hashed = scanned.join(contracts, "source", "left").select(
+        "file_id", "source", "period", "landed_at", "file_name", "sha256", "bytes", "rows",
+        missing.alias("missing"), F.coalesce(F.size(missing) == 0, F.lit(False)).alias("valid"),
     )
-    decisions = ingest.chain_decisions(hashed, latest, own, force)
-    contract = rawfiles.schema_contract(
-        candidates.select("file_id", "source", "period", "content"), catalog, delimiter
-    ).select("file_id", "missing", "valid")
-    decided = decisions.join(contract, "file_id").join(hashed.select("file_id", "file_name"), "file_id")
+    decided = ingest.chain_decisions(hashed, latest, own, force)
     # Per-run decisions are written once and read back: later steps reuse them and
     # they cut the lineage back to the file contents.
     decided.write.parquet(f"{runs}/decisions")
     decided = spark.read.parquet(f"{runs}/decisions")
     ok = decided.filter(F.col("status") == "ok")
-    has_new = ok.limit(1).count() > 0
+    todo = ok.agg(
+        F.count(F.lit(1)).alias("new"),
+        F.count_if("valid").alias("restage"),
+        F.count_if(~F.col("valid")).alias("bad"),
+    ).first()
+    has_new = todo.new > 0
 
     if has_new:
         # Landing: the raw zone keeps, per pair, the bytes of its last landed version.
@@ -292,7 +304,7 @@ def refresh(
 
         # Staging: each pair with a new valid version gets that version's rows.
         restage = newest_version(ok.filter("valid").select("source", "period", "file_id", "landed_at"))
-        if restage.limit(1).count() > 0:
+        if todo.restage > 0:
             rows = stage_rows(landing, restage, catalog)
             markers = restage.select(
                 *[
@@ -307,7 +319,7 @@ def refresh(
 
         # Quarantine: every new invalid version, once.
         bad = ok.filter(~F.col("valid")).select("file_id", "missing")
-        if bad.limit(1).count() > 0:
+        if todo.bad > 0:
             entries = landing.join(F.broadcast(bad), "file_id").select(
                 "file_id", "source", "period", "file_name", "missing", "content"
             )
@@ -320,9 +332,7 @@ def refresh(
         _stop(stop_after, "quarantine")
 
         # Provenance, only after the staging and quarantine writes above succeeded.
-        records = ingest.manifest_records(
-            ok.select("source", "period", "status", "file_id", "sha256"), plan, landing, manifest, clock
-        )
+        records = ingest.records_from_decisions(ok, plan, manifest, clock)
         append_manifest(records, wh.manifest)
         _stop(stop_after, "manifest")
 

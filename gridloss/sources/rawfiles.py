@@ -24,16 +24,20 @@ def _text(content: Column) -> Column:
     return F.make_valid_utf8(content.cast("string"))
 
 
-def file_fingerprint(files: DataFrame) -> DataFrame:
-    """Per version: SHA-256 (hex), byte count and newline (0x0A) count."""
-    raw = F.col("content").cast("string")
+def fingerprint_columns(content: Column) -> list[Column]:
+    """sha256 (hex), bytes and rows (newline count) of a content column."""
+    raw = content.cast("string")
     newlines = F.octet_length(raw) - F.octet_length(F.replace(raw, F.lit("\n"), F.lit("")))
-    return files.select(
-        "file_id",
-        F.sha2(F.col("content"), 256).alias("sha256"),
-        F.octet_length("content").cast("long").alias("bytes"),
+    return [
+        F.sha2(content, 256).alias("sha256"),
+        F.octet_length(content).cast("long").alias("bytes"),
         newlines.cast("long").alias("rows"),
-    )
+    ]
+
+
+def file_fingerprint(files: DataFrame) -> DataFrame:
+    """Per version: SHA-256 (hex), byte count and newline (0x0A) count."""
+    return files.select("file_id", *fingerprint_columns(F.col("content")))
 
 
 def header_line(content: Column) -> Column:

@@ -102,16 +102,22 @@ def test_rerun_without_new_versions_changes_nothing(spark, wh):
     assert same_rows(first, again)
 
 
+@pytest.fixture(scope="module")
+def uninterrupted(spark, tmp_path_factory):
+    clean = W.Warehouse(str(tmp_path_factory.mktemp("clean")))
+    mart = _refresh(spark, clean, _landing(spark)).collect()
+    return mart, _manifest(spark, clean)
+
+
 @pytest.mark.parametrize("step", W.STEPS)
-def test_restart_after_any_step_ends_as_one_run(spark, scratch, step):
-    clean = W.Warehouse(f"{scratch}/clean")
-    expected = _refresh(spark, clean, _landing(spark))
+def test_restart_after_any_step_ends_as_one_run(spark, scratch, step, uninterrupted):
+    expected, manifest_rows = uninterrupted
     wh = W.Warehouse(f"{scratch}/stopped")
     with pytest.raises(W.RefreshStopped):
         _refresh(spark, wh, _landing(spark), stop_after=step)
     got = _refresh(spark, wh, _landing(spark))
     assert same_rows(got, expected)
-    assert _manifest(spark, wh) == _manifest(spark, clean)
+    assert _manifest(spark, wh) == manifest_rows
     assert sorted(r.file_id for r in spark.read.parquet(wh.quarantine).collect()) == [5, 10]
 
 
