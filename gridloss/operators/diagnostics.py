@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloss.functions.energy import curtailed_energy, month_bucket, rnd, round_exact, safe_ratio
+from gridloss.functions.energy import curtailed_energy, month_bucket, rnd, round_exact
 from gridloss.operators import sqltext as sql
 from gridloss.operators.feeds import HALF_HOUR, UNION_COLUMNS, has_plant_id
 from gridloss.operators.marts import curtailment_rate

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloss.operators import diagnostics, feeds, ingest, marts, quality, reports, staging
+# The mart's reference SQL is defined beside the mart and offered here with the rest.
 from gridloss.operators.marts import (
     ATTACH_GENERATION_SQL,
     CURTAILMENT_MONTHLY_SQL,
@@ -515,9 +516,14 @@ def mart_write(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_payload(spark: SparkSession, root: str) -> DataFrame:
-    """The nested report document, stamped with the current time."""
+    """The nested report document, stamped with the current time.
+
+    The mart is stored once and every rollup reads the stored copy, as in a refresh.
+    """
     inputs = Inputs(spark, root)
-    return reports.report_payload(inputs.mart, inputs.flagged, _clock(), inputs.curtailment_hours)
+    path = f"{new_run_folder(spark, 'report_payload')}/mart"
+    wh.write_mart(inputs.mart, path)
+    return reports.report_payload(wh.read_mart(spark, path), inputs.flagged, _clock(), inputs.curtailment_hours)
 
 
 def report_json_sink(spark: SparkSession, root: str) -> DataFrame:
