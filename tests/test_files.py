@@ -23,7 +23,7 @@ def test_fingerprint_counts_bytes_and_newlines(spark):
 
 
 def test_header_scan_handles_bom_crlf_quotes_and_padding(spark):
-    content = '﻿"id_ons"; ceg ;"a;b";"say ""hi"""\r\nx;y;z;w\r\n'.encode("utf-8")
+    content = '\ufeff"id_ons"; ceg ;"a;b";"say ""hi"""\r\nx;y;z;w\r\n'.encode("utf-8")
     got = rows(rawfiles.header_scan(_one(spark, content)))
     assert got == [(1, "RESTRICAO_COFF_EOLICA_2025_03", ("id_ons", " ceg ", "a;b", 'say "hi"'))]
     assert rows(rawfiles.header_scan(_one(spark, b""))) == [(1, "RESTRICAO_COFF_EOLICA_2025_03", ())]
