@@ -372,7 +372,7 @@ def csv_scan(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     files, specs = inputs.raw_files, inputs.specs_table
     valid = rawfiles.schema_contract(files, specs, staging.delimiter_of(specs)).filter("valid").select("file_id")
-    chosen = files.join(F.broadcast(valid), "file_id", "left_semi").select("file_id", "content")
+    chosen = files.join(valid, "file_id", "left_semi").select("file_id", "content")
     return rawfiles.csv_scan(chosen, staging.delimiter_of(specs))
 
 
@@ -381,7 +381,7 @@ def dropped_records(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     files, specs = inputs.raw_files, inputs.specs_table
     valid = rawfiles.schema_contract(files, specs, staging.delimiter_of(specs)).filter("valid").select("file_id")
-    chosen = files.join(F.broadcast(valid), "file_id", "left_semi")
+    chosen = files.join(valid, "file_id", "left_semi")
     return rawfiles.dropped_records(chosen, staging.delimiter_of(specs))
 
 

@@ -257,7 +257,9 @@ def refresh(
     if force:
         newest = newest_version(versions.select("source", "period", "file_id", "landed_at"))
         new = new.select("file_id").union(newest.select("file_id")).distinct()
-    candidates = landing.join(F.broadcast(new.select("file_id")), "file_id", "left_semi")
+    # The new versions grow with arrivals, so the join strategy is left to adaptive
+    # execution (it broadcasts the id list when its measured size is small).
+    candidates = landing.join(new.select("file_id"), "file_id", "left_semi")
     # One pass over the new versions' bytes: fingerprint and header, then the contract.
     scanned = candidates.select(
         "file_id",
@@ -320,7 +322,7 @@ def refresh(
         # Quarantine: every new invalid version, once.
         bad = ok.filter(~F.col("valid")).select("file_id", "missing")
         if todo.bad > 0:
-            entries = landing.join(F.broadcast(bad), "file_id").select(
+            entries = landing.join(bad, "file_id").select(
                 "file_id", "source", "period", "file_name", "missing", "content"
             )
             if _exists(spark, wh.quarantine):
