@@ -7,7 +7,7 @@ its share of the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloss.functions.energy import curtailed_energy, month_bucket, rnd, round_exact
@@ -101,6 +101,47 @@ def state_monthly_breakdown(mart: DataFrame) -> DataFrame:
     )
 
 
+def hourly_profile(flagged: DataFrame, hours: float | Column = HALF_HOUR) -> DataFrame:
+    """Curtailment by hour of day: flagged samples and curtailed MWh per (source, hour).
+
+    ``share`` is the hour's part of its source's curtailed energy (4 decimals, NULL
+    when the source curtailed nothing).  Samples without a timestamp are left out.
+    """
+    by_hour = (
+        flagged.filter(F.col("din_instante").isNotNull())
+        .select(
+            "source",
+            # month_bucket validates the timestamp (and fails on a malformed one).
+            F.when(month_bucket("din_instante").isNotNull(), F.substring("din_instante", 12, 2).cast("int")).alias("hour"),
+            curtailed_energy(hours, gated=False, exact=True).alias("mwh"),
+        )
+        .groupBy("source", "hour")
+        .agg(F.count(F.lit(1)).cast("long").alias("samples"), F.sum("mwh").alias("mwh"))
+    )
+    # 24 rows per source: the per-source total is a window over a tiny result.
+    total = F.sum("mwh").over(Window.partitionBy("source"))
+    return by_hour.select(
+        "source",
+        "hour",
+        "samples",
+        round_exact("mwh", 3).alias("curtailed_mwh"),
+        rnd(F.when(total > 0, F.col("mwh").cast("double") / total.cast("double")), 4).alias("share"),
+    )
+
+
+def top_plants_by_month(mart: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most curtailed plant-source rows of every month (ties broken by id, source).
+
+    The rank filter lets Spark limit each month to ``k`` rows inside every map task
+    (a group limit before the shuffle), so only k rows per task and month move.
+    """
+    order = Window.partitionBy("month").orderBy(F.desc("curtailed_mwh"), F.asc("id_ons"), F.asc("source"))
+    ranked = mart.filter(F.col("month").isNotNull()).withColumn("rank", F.row_number().over(order))
+    return ranked.filter(F.col("rank") <= k).select(
+        "month", "rank", "id_ons", "source", "plant_name", "curtailed_mwh", "curtailment_rate"
+    )
+
+
 def approx_distinct_plants(samples: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct plants per (source, month), HyperLogLog++ sketches merged per group."""
     return (
@@ -156,6 +197,22 @@ FROM {sql.UNION_SOURCES} u WHERE {sql.flagged()}
 GROUP BY ALL
 """
 
+HOURLY_PROFILE_SQL = f"""
+SELECT source, hour, samples, CAST(ROUND(mwh, 3) AS DOUBLE) AS curtailed_mwh,
+       CASE WHEN SUM(mwh) OVER (PARTITION BY source) > 0
+            THEN ROUND(CAST(mwh AS DOUBLE) / CAST(SUM(mwh) OVER (PARTITION BY source) AS DOUBLE), 4) END AS share
+FROM (SELECT source, CAST(substr(din_instante, 12, 2) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS samples,
+             SUM({sql.curtailed(HALF_HOUR, exact=True)}) AS mwh
+      FROM {sql.UNION_SOURCES} u WHERE {sql.flagged()} AND din_instante IS NOT NULL GROUP BY ALL)
+"""
+
+TOP_PLANTS_BY_MONTH_SQL = """
+SELECT month, rank, id_ons, source, plant_name, curtailed_mwh, curtailment_rate FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY curtailed_mwh DESC, id_ons, source) AS INTEGER) AS rank
+  FROM mart_plant_monthly WHERE month IS NOT NULL)
+WHERE rank <= 5
+"""
+
 STATE_MONTHLY_BREAKDOWN_SQL = """
 SELECT uf, month, source, CAST(ROUND(c, 3) AS DOUBLE) AS curtailed_mwh, CAST(ROUND(o, 3) AS DOUBLE) AS gen_observed_mwh,
        CASE WHEN CAST(o AS DOUBLE) + CAST(c AS DOUBLE) > 0

@@ -280,6 +280,17 @@ def state_monthly_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics.state_monthly_breakdown(Inputs(spark, root).mart)
 
 
+def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Curtailed MWh and flagged samples per source and hour of day."""
+    inputs = Inputs(spark, root)
+    return diagnostics.hourly_profile(inputs.flagged, inputs.curtailment_hours)
+
+
+def top_plants_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """The five most curtailed plant-source rows of every month."""
+    return diagnostics.top_plants_by_month(Inputs(spark, root).mart)
+
+
 def approx_distinct_plants(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of reporting plants per source and month."""
     return diagnostics.approx_distinct_plants(Inputs(spark, root).samples)
@@ -310,6 +321,8 @@ LATE_SAMPLES_SQL = diagnostics.LATE_SAMPLES_SQL
 GENERATION_CROSSCHECK_SQL = _over_mart(diagnostics.GENERATION_CROSSCHECK_SQL)
 REASON_MONTHLY_BREAKDOWN_SQL = diagnostics.REASON_MONTHLY_BREAKDOWN_SQL
 STATE_MONTHLY_BREAKDOWN_SQL = _over_mart(diagnostics.STATE_MONTHLY_BREAKDOWN_SQL)
+HOURLY_PROFILE_SQL = diagnostics.HOURLY_PROFILE_SQL
+TOP_PLANTS_BY_MONTH_SQL = _over_mart(diagnostics.TOP_PLANTS_BY_MONTH_SQL)
 # Exact distinct plants: the estimate must lie within 5% of it.
 APPROX_DISTINCT_PLANTS_SQL = f"""
 SELECT source, {sql.month()} AS month, CAST(count(DISTINCT id_ons) AS DOUBLE) AS plants

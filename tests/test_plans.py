@@ -36,3 +36,10 @@ def test_latest_month_prunes_mart_partitions(spark, scratch):
     # The latest month is found from partition metadata and applied as a partition filter.
     assert "PartitionFilters: [isnotnull(month" in plan and "= Subquery" in plan
     assert "ReadSchema: struct<>" in plan
+
+
+def test_monthly_top_k_limits_rows_before_the_shuffle(spark):
+    df = jobs.top_plants_by_month(spark, os.path.join(data_dir(), "sf0.001"))
+    plan = _plan(df)
+    below = plan.split("Exchange hashpartitioning(month")[1]
+    assert "WindowGroupLimit" in below

@@ -25,6 +25,7 @@ QUERIES = [
     "duplicate_samples", "late_samples", "generation_crosscheck", "reason_monthly_breakdown",
     "state_monthly_breakdown", "approx_distinct_plants", "source_catalog", "load_plan", "file_fingerprint",
     "manifest_latest", "manifest_summary", "change_detection", "ingest_tally", "revision_history",
+    "hourly_profile", "top_plants_by_month",
 ]
 
 
