@@ -43,19 +43,19 @@ class Inputs:
     def _spec(self, label: str | None) -> FeedSpec | None:
         return feed_by_label(self.specs, label)
 
-    @property
+    @cached_property
     def wind(self) -> DataFrame:
         return spread(self.table("curtailment_wind"), SAMPLE_KEYS)
 
-    @property
+    @cached_property
     def solar(self) -> DataFrame:
         return spread(self.table("curtailment_solar"), SAMPLE_KEYS)
 
-    @property
+    @cached_property
     def generation(self) -> DataFrame:
         return spread(self.table("generation_hourly"), SAMPLE_KEYS)
 
-    @property
+    @cached_property
     def raw_files(self) -> DataFrame:
         return spread(self.table("raw_files"), ("file_id",))
 
@@ -81,7 +81,7 @@ class Inputs:
         gen = self._spec(None)
         return gen.interval_hours if gen is not None else 1.0
 
-    @property
+    @cached_property
     def samples(self) -> DataFrame:
         return union_sources(self.wind, self.solar)
 
