@@ -159,3 +159,16 @@ def test_failed_gate_keeps_the_previous_publication(spark, wh):
     with pytest.raises(DataQualityError, match="rate_in_0_1"):
         _refresh(spark, wh, landing, clock=CLOCK + dt.timedelta(hours=2))
     assert same_rows(W.published_mart(spark, wh), first)
+
+
+def test_forced_rerun_lands_every_newest_version_again(spark, wh):
+    _refresh(spark, wh, _landing(spark))
+    before = read_manifest(spark, wh.manifest).count()
+    _refresh(spark, wh, _landing(spark), clock=CLOCK + dt.timedelta(days=2), force=True)
+    log = read_manifest(spark, wh.manifest)
+    forced = sorted(r.file_id for r in log.filter(F.col("fetched_at") == F.lit(CLOCK + dt.timedelta(days=2))).collect())
+    newest = {}
+    for i, source, period, _ in VERSIONS:
+        newest[(source, period)] = i
+    assert forced == sorted(newest.values())
+    assert log.count() == before + len(newest)
