@@ -78,10 +78,8 @@ def with_sequence(records: DataFrame, manifest: DataFrame, order: list[str]) ->
     but not consecutive).  The batch is then offset past the manifest's greatest seq.
     """
     ranked = records.orderBy(*order).withColumn("_rank", F.monotonically_increasing_id())
-    top = manifest.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("_top"))
-    return ranked.crossJoin(F.broadcast(top)).withColumn(
-        "seq", F.col("_top") + F.lit(1) + F.col("_rank")
-    ).drop("_top", "_rank")
+    top = manifest.select(F.coalesce(F.max("seq"), F.lit(0))).scalar()
+    return ranked.withColumn("seq", top + F.lit(1) + F.col("_rank")).drop("_rank")
 
 
 def manifest_records(

@@ -114,14 +114,22 @@ def load_plan(
     annual feed one per distinct year ('YYYY', '<prefix>_YYYY.csv').
     """
     catalog = source_catalog(specs, sources)
-    spine = period_spine(spark, end, months).select("year", "month")
+    count = max(int(months), 0)
+    if count == 0:
+        return catalog.select("source").limit(0).select(
+            "source", *[F.lit(None).cast("string").alias(c) for c in ("period", "url", "raw_path")]
+        )
+    # Each feed row expands to its months: back = 0 is ``end``, counting back in time.
+    month_start = F.add_months(F.to_date(F.lit(f"{end}-01")), -F.col("back"))
+    months_of = catalog.select("*", F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("back")).select(
+        "*", F.year(month_start).alias("year"), F.month(month_start).alias("month")
+    )
     annual = F.col("cadence") == F.lit("annual")
     period = F.when(annual, F.format_string("%04d", "year")).otherwise(F.format_string("%04d-%02d", "year", "month"))
     stem = F.when(annual, F.format_string("%s_%04d.csv", "file_prefix", "year")).otherwise(
         F.format_string("%s_%04d_%02d.csv", "file_prefix", "year", "month")
     )
-    # The catalog is a handful of rows, so the cross product is feeds x months.
-    plan = F.broadcast(catalog).crossJoin(spine).select(
+    plan = months_of.select(
         "source",
         period.alias("period"),
         F.concat_ws("/", "base_url", "folder", stem).alias("url"),
