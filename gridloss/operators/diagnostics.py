@@ -167,7 +167,7 @@ def approx_rate_quantiles(mart: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the input tables; mart-based ones over mart_plant_monthly.
+# These queries stated in SQL (DuckDB) over the input tables; mart-based ones over mart_plant_monthly.
 DUPLICATE_SAMPLES_SQL = f"""
 SELECT source, id_ons, {sql.month()} AS month,
        CAST(SUM(n - 1) AS BIGINT) AS duplicate_rows, CAST(count(*) AS BIGINT) AS duplicated_samples

@@ -194,7 +194,7 @@ def plant_monthly_mart(
     return finish_mart(attach_generation(groups, gen))
 
 
-# Reference SQL: the mart over the three staged feeds (sums exact, as in the plan).
+# The mart stated in SQL over the three staged feeds (sums exact, as in the plan).
 _CURT = f"""
     SELECT id_ons, source, {sql.month()} AS month,
            max(ceg) AS ceg, min(nom_usina) AS plant_name, min(id_subsistema) AS subsystem,

@@ -82,7 +82,7 @@ def quality_gate(mart: DataFrame | None) -> DataFrame:
     return mart.sparkSession.createDataFrame([tuple(r) for r in rows], CHECK_SCHEMA)
 
 
-# Reference SQL over the stored mart: the six checks as rows.
+# The six checks stated in SQL over the stored mart, as rows.
 QUALITY_CHECKS_SQL = """
 WITH c AS (
   SELECT count(*) AS n,

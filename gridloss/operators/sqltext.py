@@ -1,4 +1,4 @@
-"""SQL text fragments for the reference SQL kept beside each operator.
+"""SQL text fragments for the SQL statements kept beside each operator.
 
 Each operator module holds a plain SQL statement (DuckDB dialect, over views named
 after the input tables) stating what the operator returns; the tests run it and

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloss.operators import diagnostics, feeds, ingest, marts, quality, reports, staging
-# The mart's reference SQL is defined beside the mart and offered here with the rest.
+# The mart's SQL statements are defined beside the mart and offered here with the rest.
 from gridloss.operators.marts import (
     ATTACH_GENERATION_SQL,
     CURTAILMENT_MONTHLY_SQL,
@@ -301,7 +301,7 @@ def approx_rate_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics.approx_rate_quantiles(Inputs(spark, root).mart)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results stated in SQL
 
 LATEST_MONTH_SQL = _over_mart(reports.LATEST_MONTH_SQL)
 TOP_CURTAILED_PLANTS_SQL = _over_mart(reports.TOP_CURTAILED_PLANTS_SQL)
@@ -592,7 +592,7 @@ def refresh_restart(spark: SparkSession, root: str) -> DataFrame:
         pass
     return _refresh(spark, root, warehouse, files, clock=clock)
 
-# Reference SQL for the catalog, file and provenance queries (plan window as above).
+# The catalog, file and provenance queries stated in SQL (plan window as above).
 SOURCE_CATALOG_SQL = """
 SELECT source, folder, file_prefix, cadence, delimiter, source_label, interval_hours, required_columns, base_url
 FROM dataset_specs

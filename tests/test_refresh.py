@@ -58,7 +58,10 @@ def _manifest(spark, wh):
 
 def _expected_mart(spark):
     staged = stage_write_rows(_landing(spark), L.specs(spark))
-    feed = lambda s: staged.filter(F.col("source") == s)
+
+    def feed(source):
+        return staged.filter(F.col("source") == source)
+
     return plant_monthly_mart(union_sources(feed(L.WIND), feed(L.SOLAR)), feed(L.GEN))
 
 
