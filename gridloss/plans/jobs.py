@@ -30,6 +30,7 @@ from gridloss.plans import warehouse as wh
 from gridloss.plans.inputs import Inputs
 from gridloss.plans.workspace import new_run_folder
 from gridloss.sources import catalog, manifest, rawfiles
+from gridloss.sources.tables import CURTAILMENT_COLUMNS, read_optional, string_schema, table_path
 
 
 def _over_mart(statement: str) -> str:
@@ -444,9 +445,15 @@ def stage_feeds(spark: SparkSession, root: str) -> DataFrame:
     return staging.stage_report(files, specs)
 
 
-def staging_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Every staged row of the wind feed, columns aligned by name."""
-    return feeds.union_sources(Inputs(spark, root).wind, None).drop("source")
+def staging_scan(spark: SparkSession, root: str, feed: str = "curtailment_wind") -> DataFrame:
+    """Every staged row of one curtailment feed, columns aligned by name.
+
+    A feed with nothing stored is absent: no rows and no error.
+    """
+    staged = read_optional(spark, table_path(root, feed))
+    if staged is None:
+        return spark.createDataFrame([], string_schema(CURTAILMENT_COLUMNS))
+    return feeds.union_sources(staged, None).drop("source")
 
 
 # ---------------------------------------------------------------- provenance

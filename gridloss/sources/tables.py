@@ -27,8 +27,6 @@ CURTAILMENT_COLUMNS = (
 # The twelve columns a curtailment file must carry, in contract order.
 CURTAILMENT_REQUIRED = CURTAILMENT_COLUMNS[:12]
 
-GENERATION_COLUMNS = ("din_instante", "id_ons", "nom_usina", "val_geracao", "nom_tipousina", "ceg", "id_estado", "period")
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"

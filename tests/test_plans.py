@@ -43,3 +43,8 @@ def test_monthly_top_k_limits_rows_before_the_shuffle(spark):
     plan = _plan(df)
     below = plan.split("Exchange hashpartitioning(month")[1]
     assert "WindowGroupLimit" in below
+
+
+def test_absent_feed_scans_as_no_rows(spark, scratch):
+    assert jobs.staging_scan(spark, scratch).count() == 0
+    assert jobs.staging_scan(spark, scratch).columns[-1] == "period"
