@@ -48,3 +48,10 @@ def test_monthly_top_k_limits_rows_before_the_shuffle(spark):
 def test_absent_feed_scans_as_no_rows(spark, scratch):
     assert jobs.staging_scan(spark, scratch).count() == 0
     assert jobs.staging_scan(spark, scratch).columns[-1] == "period"
+
+
+def test_mart_filter_reaches_the_scan(spark):
+    plan = _plan(Inputs(spark, os.path.join(data_dir(), "sf0.001")).mart)
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "curtailment" in line]
+    assert scans and all("PushedFilters: [IsNotNull(id_ons), Not(EqualTo(id_ons,))]" in s for s in scans)
+    assert all("dsc_restricao" not in s for s in scans)
