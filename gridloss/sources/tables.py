@@ -59,8 +59,13 @@ def spread(df: DataFrame, keys: tuple[str, ...], min_partitions: int | None = No
     partitioning is deterministic, so a retried task sees the same rows; only the
     columns the plan needs are moved, as column pruning passes through it).
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDD (Spark Connect) keep the scan as is.
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target, *keys)
 
