@@ -81,14 +81,17 @@ def packed_table(label: str, labels: np.ndarray, columns: dict[str, np.ndarray])
 
 
 def pack_positions(keys: np.ndarray, docs: np.ndarray, ats: np.ndarray, buckets: int) -> pa.Table:
-    """Announce positions; those repeated among themselves are settled here."""
+    """Announce positions; those repeated among themselves are settled here.
+
+    Entries keep the order of their documents, in which ids and positions compress well.
+    """
     order = np.argsort(keys, kind="stable")
-    keys, docs, ats = keys[order], docs[order], ats[order]
     new = np.ones(len(keys), bool)
-    new[1:] = keys[1:] != keys[:-1]
+    new[1:] = keys[order][1:] != keys[order][:-1]
     group = np.cumsum(new) - 1
     alone = np.bincount(group)[group] == 1 if len(keys) else new
-    weight = np.where(alone, _ONCE, np.where(new, _AGAIN, _ANSWER))
+    weight = np.empty(len(keys), np.uint8)
+    weight[order] = np.where(alone, _ONCE, np.where(new, _AGAIN, _ANSWER))
     to = np.where(weight == _ANSWER, mix(docs.astype(np.uint64)), keys) % np.uint64(buckets)
     return packed_table("bucket", to.astype(np.int32), {"key": keys, "doc": docs, "at": ats, "weight": weight})
 
@@ -107,9 +110,16 @@ def doc_home(doc_id: Column, homes: int) -> Column:
 
 
 def _doc_home(docs: np.ndarray, homes: int) -> np.ndarray:
+    """The same number as :func:`doc_home`."""
     return ((docs ^ (docs >> 13)) % homes).astype(np.int32)
 
 
+def pack_answers(homes: int, docs: np.ndarray, ats: np.ndarray, sizes: np.ndarray | None = None) -> pa.Table:
+    """Positions, and sizes if given, packed for the homes of their documents."""
+    columns = {"doc": docs, "at": ats} | ({} if sizes is None else {"weight": sizes})
+    return packed_table("home", _doc_home(docs, homes), columns)
+
+
 def _prime(n: int) -> int:
     """The next prime, so that ids at regular steps are still dealt evenly."""
     while any(n % d == 0 for d in range(2, int(n**0.5) + 1)):
@@ -163,30 +173,31 @@ class Corpus:
                 held.append((docs[again], ats[again]))
                 size += int(again.sum())
                 if size >= GATHERED:
-                    yield from self_pack(held)
+                    yield from pack_answers(homes, *map(np.concatenate, zip(*held))).to_batches()
                     held, size = [], 0
             if size:
-                yield from self_pack(held)
-
-        def self_pack(held: list[tuple]) -> list[pa.RecordBatch]:
-            docs, ats = map(np.concatenate, zip(*held))
-            return packed_table("home", _doc_home(docs, homes), {"doc": docs, "at": ats}).to_batches()
+                yield from pack_answers(homes, *map(np.concatenate, zip(*held))).to_batches()
 
         return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(answer, ANSWERS)
 
-    def revisit(self, answers: DataFrame, work: Callable[[pa.Table, list[np.ndarray]], pa.Table], schema: str) -> DataFrame:
-        """Bring texts and answers together: ``work`` gets a group of documents and each one's positions."""
+    def revisit(self, answers: DataFrame, work: Callable[..., pa.Table], schema: str, sized: bool = False) -> DataFrame:
+        """Bring texts and answers together.
+
+        ``work`` gets a group of documents, a list of each one's positions and, if the
+        answers are ``sized``, a list of their sizes.
+        """
         own = doc_home(F.col("doc_id"), self.homes)
         home = F.coalesce(own, F.pmod(F.xxhash64("text"), F.lit(self.homes)).cast("int")).alias("home")
 
         def meet(table: pa.Table, found: pa.Table) -> pa.Table:
-            rows = found.select(["doc", "at"]).to_pylist()
-            docs, ats = joined(rows, "doc"), joined(rows, "at")
-            order = np.lexsort((ats, docs))
-            docs, ats = docs[order], ats[order]
+            names = ["doc", "at", "weight"] if sized else ["doc", "at"]
+            rows = found.select(names).to_pylist()
+            docs, *values = (joined(rows, n) for n in names)
+            order = np.argsort(docs, kind="stable")
+            docs, values = docs[order], [v[order] for v in values]
             ids = table.column("doc_id").to_pylist()
             spans = [(0, 0) if i is None else np.searchsorted(docs, [i, i + 1]) for i in ids]
-            return work(table, [ats[a:b] for a, b in spans])
+            return work(table, *([v[a:b] for a, b in spans] for v in values))
 
         return (
             self.docs.select(home, "doc_id", "text").groupBy("home").cogroup(answers.groupBy("home"))
