@@ -26,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloss.llm.repeats import Corpus, pack_answers, packed_rows, packed_table, sliding
+from gridloss.llm.repeats import Corpus, joined, pack_answers, packed_rows, packed_table, sliding
 from gridloss.llm.textbytes import Texts, byte_sums, slices, span_hash, window_owner
 from gridloss.sources.tables import read_table
 
@@ -168,7 +168,7 @@ def earlier_spans(corpus: Corpus, size: int, seed: int) -> DataFrame:
                     packed = packed_table("bucket", to, {
                         "doc": ids[texts.row + owner], "at": starts - texts.offsets[owner], "weight": counts})
                     rows = np.r_[0, np.cumsum([len(w.as_py()) for w in packed.column("weight")])].astype(int)
-                    blobs = [text[cuts[a] : cuts[b]].tobytes() for a, b in zip(rows[:-1], rows[1:])]
+                    blobs = [pa.compress(text[cuts[a] : cuts[b]].tobytes(), "zstd", asbytes=True) for a, b in zip(rows[:-1], rows[1:])]
                     parts.append(packed.append_column("text", pa.array(blobs, pa.binary())))
             repeated = repeated[len(batch) :]
         empty = pa.table({"bucket": pa.array([], pa.int32()), **{n: pa.array([], pa.binary()) for n in ("doc", "at", "weight", "text")}})
@@ -176,14 +176,15 @@ def earlier_spans(corpus: Corpus, size: int, seed: int) -> DataFrame:
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, group in groupby(packed_rows(batches), lambda r: r["bucket"]):
-            docs, ats, counts, data = (b"".join(x) for x in zip(*((r["doc"], r["at"], r["weight"], r["text"]) for r in group)))
-            found = repeated_in_earlier(
-                np.frombuffer(docs, np.int64), np.frombuffer(ats, np.int32).astype(np.int64),
-                np.frombuffer(counts, np.uint8).astype(np.int64), np.frombuffer(data, np.uint8), size)
+            rows = list(group)
+            docs, ats, counts = (joined(rows, n).astype(np.int64) for n in ("doc", "at", "weight"))
+            lengths = [int(joined([r], "weight").astype(np.int64).sum()) + len(r["weight"]) * (size - 1) for r in rows]
+            data = b"".join(pa.decompress(r["text"], n, "zstd", asbytes=True) for r, n in zip(rows, lengths))
+            found = repeated_in_earlier(docs, ats, counts, np.frombuffer(data, np.uint8), size)
             docs, ats, lengths = map(np.concatenate, zip(*found))
             yield from pack_answers(homes, docs, ats, lengths).to_batches()
 
-    near = corpus.revisit(corpus.settle(corpus.announce(seeds)), stretches, _STRETCHES)
+    near = corpus.revisit(corpus.settle(corpus.announce(seeds), screen=True), stretches, _STRETCHES)
     return near.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(settle, _SPANS)
 
 

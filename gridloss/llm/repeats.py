@@ -27,7 +27,7 @@ GATHERED = 1_000_000
 
 PACKED = "bucket int, key binary, doc binary, at binary, weight binary"
 ANSWERS = "home int, doc binary, at binary"
-_TYPES = {"key": np.uint64, "doc": np.int64, "at": np.int32, "weight": np.uint8}
+_TYPES = {"key": np.uint64, "half": np.uint32, "doc": np.int64, "at": np.int32, "weight": np.uint8}
 
 # An announced position: alone so far, repeated already, or only passed on as an answer.
 _ONCE, _AGAIN, _ANSWER = 1, 2, 0
@@ -80,9 +80,11 @@ def packed_table(label: str, labels: np.ndarray, columns: dict[str, np.ndarray])
     return pa.table({label: pa.array([x for x, _ in runs], pa.int32()), **arrays})
 
 
-def pack_positions(keys: np.ndarray, docs: np.ndarray, ats: np.ndarray, buckets: int) -> pa.Table:
+def pack_positions(keys: np.ndarray, docs: np.ndarray, ats: np.ndarray, buckets: int, screen: bool = False) -> pa.Table:
     """Announce positions; those repeated among themselves are settled here.
 
+    To ``screen`` positions that will be looked at again, half of each key is enough.
+
     Entries keep the order of their documents, in which ids and positions compress well.
     """
     order = np.argsort(keys, kind="stable")
@@ -93,11 +95,13 @@ def pack_positions(keys: np.ndarray, docs: np.ndarray, ats: np.ndarray, buckets:
     weight = np.empty(len(keys), np.uint8)
     weight[order] = np.where(alone, _ONCE, np.where(new, _AGAIN, _ANSWER))
     to = np.where(weight == _ANSWER, mix(docs.astype(np.uint64)), keys) % np.uint64(buckets)
-    return packed_table("bucket", to.astype(np.int32), {"key": keys, "doc": docs, "at": ats, "weight": weight})
+    short = {"half": keys >> np.uint64(32)} if screen else {"key": keys}
+    columns = short | {"doc": docs, "at": ats, "weight": weight}
+    return packed_table("bucket", to.astype(np.int32), columns).rename_columns(["bucket", "key", "doc", "at", "weight"])
 
 
-def joined(rows: Iterable[dict], name: str) -> np.ndarray:
-    return np.frombuffer(b"".join(r[name] for r in rows), _TYPES[name])
+def joined(rows: Iterable[dict], name: str, kind: type | None = None) -> np.ndarray:
+    return np.frombuffer(b"".join(r[name] for r in rows), kind or _TYPES[name])
 
 
 def packed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -138,7 +142,7 @@ class Corpus:
         self.docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def announce(self, positions: Callable[[pa.RecordBatch], Iterator[tuple]]) -> DataFrame:
-        """Send (keys, doc ids, positions) that ``positions`` finds in batches of documents."""
+        """Send (keys, doc ids, positions) that ``positions`` finds in batches of documents, for screening."""
         buckets = self.buckets
 
         def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,22 +151,26 @@ class Corpus:
                 held.append(found)
                 size += len(found[0])
                 if size >= GATHERED:
-                    yield from pack_positions(*map(np.concatenate, zip(*held)), buckets).to_batches()
+                    yield from pack_positions(*map(np.concatenate, zip(*held)), buckets, True).to_batches()
                     held, size = [], 0
             if size:
-                yield from pack_positions(*map(np.concatenate, zip(*held)), buckets).to_batches()
+                yield from pack_positions(*map(np.concatenate, zip(*held)), buckets, True).to_batches()
 
         return self.docs.where("doc_id is not null").mapInArrow(sent, PACKED)
 
-    def settle(self, packed: DataFrame) -> DataFrame:
-        """Answers for all announced positions whose key was announced more than once."""
-        homes = self.homes
+    def settle(self, packed: DataFrame, screen: bool = False) -> DataFrame:
+        """Answers for all announced positions whose key was announced more than once.
+
+        A ``screen`` compares half keys and lets a few others through.
+        """
+        homes, kind = self.homes, np.uint32 if screen else np.uint64
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held, size = [], 0
             for _, group in groupby(packed_rows(batches), lambda r: r["bucket"]):
                 rows = list(group)
-                keys, docs, ats, weight = (joined(rows, n) for n in _TYPES)
+                keys = joined(rows, "key", kind)
+                docs, ats, weight = (joined(rows, n) for n in ("doc", "at", "weight"))
                 again = weight != _ONCE
                 counted = np.flatnonzero(weight != _ANSWER)
                 if len(counted):

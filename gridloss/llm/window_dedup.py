@@ -74,7 +74,7 @@ def repeated_windows(corpus: Corpus, size: int) -> DataFrame:
             repeated = repeated[len(batch) :]
         return pack_positions(*map(np.concatenate, zip(*found)), buckets)
 
-    longer = corpus.revisit(corpus.settle(corpus.announce(halves)), wholes, PACKED)
+    longer = corpus.revisit(corpus.settle(corpus.announce(halves), screen=True), wholes, PACKED)
     return corpus.settle(longer)
 
 
