@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from gridloss.sources.tables import read_table
 SHARD_TOKENS = 1 << 21
 END_ID = 1
 # Distinct words whose ids a worker remembers, in each of two generations.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 
 _SHARDS = "part int, seq int, doc_ids array<long>, n_tokens array<int>, n long, planes array<binary>"
 
@@ -43,34 +44,59 @@ class WordTokenizer:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        self._encode = Tokenizer.from_str(definition).encode_batch_fast
+        tokenizer = Tokenizer.from_str(definition)
+        self._encode = tokenizer.encode_batch_fast
+        vocabulary = tokenizer.get_vocab()
+        largest = max(vocabulary.values(), default=0)
+        #: Ids are held in 16 bits where they fit.
+        self.kind = "<u2" if largest < 1 << 16 else "<u4"
+        self._ends = np.zeros(largest + 1, bool)
+        self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
-        probe = ["Ab, c'd 12", "Ab,", "c'd", "12"]
-        whole, *words = (e.ids for e in self._encode(probe, add_special_tokens=False))
-        self.by_word = whole == [i for w in words for i in w]
+        whole, *words = self._ids(["Ab, c'd 12", "Ab,", "c'd", "12"])
+        self.by_word = whole == b"".join(words)
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.kind).tobytes() for e in self._encode(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of ``words``.
+
+        Words of letters, with a mark behind them or not, are encoded in one go where the
+        vocabulary marks word ends: each has one end, or two, and their sum is checked.
+        """
+        new = []
+        for word in words:
+            if (ids := self._older.get(word)) is None:
+                new.append(word)
+            else:
+                self._recent[word] = ids
+        plain = [w for w in new if w.isalpha() or (w[:-1].isalpha() and w[-1] in ".,;:!?")]
+        if plain and self._ends.any():
+            ids = np.array(self._encode([" ".join(plain)], add_special_tokens=False)[0].ids, self.kind)
+            ends = np.flatnonzero(self._ends[ids]) + 1
+            counts = np.array([1 if w[-1].isalpha() else 2 for w in plain])
+            if counts.sum() == len(ends):
+                cuts = [0, *ends[np.cumsum(counts) - 1].tolist()]
+                self._recent.update((w, ids[a:b].tobytes()) for w, a, b in zip(plain, cuts, cuts[1:]))
+                new = [w for w in new if w not in self._recent]
+        self._recent.update(zip(new, self._ids(new)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers."""
+        """The ids of each text as little-endian numbers of the type ``kind``."""
         if not self.by_word:
-            return [np.array(e.ids, "<u4").tobytes() for e in self._encode(texts, add_special_tokens=False)]
+            return self._ids(texts)
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        known: dict[str, bytes] = {}
-        unknown = []
-        for word in {w for words in split for w in words}:
-            ids = self._recent.get(word)
-            if ids is None:
-                ids = self._older.get(word)
-            if ids is None:
-                unknown.append(word)
-            else:
-                known[word] = ids
-        for word, encoding in zip(unknown, self._encode(unknown, add_special_tokens=False)):
-            known[word] = np.array(encoding.ids, "<u4").tobytes()
-        self._recent.update(known)
+        words = list(chain.from_iterable(split))
+        ids = list(map(self._recent.get, words))
+        if unknown := {w for w, i in zip(words, ids) if i is None}:
+            self._learn(unknown)
+            ids = [self._recent[w] if i is None else i for w, i in zip(words, ids)]
         if len(self._recent) > REMEMBERED_WORDS:
             self._older, self._recent = self._recent, {}
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        ends = np.cumsum([len(s) for s in split]).tolist()
+        return [b"".join(ids[a:b]) for a, b in zip([0, *ends], ends)]
 
 
 _tokenizers: dict[int, WordTokenizer] = {}
@@ -104,22 +130,25 @@ def write_token_files(
         ids, sizes, texts = [], [], []
 
         def row() -> pa.RecordBatch:
-            tokens = np.frombuffer(b"".join(texts), "<u4")
+            tokens = np.frombuffer(b"".join(texts), kind)
             width = max(int(tokens.max()).bit_length(), 1)
-            planes = build_planes(tokens.astype(np.uint16) if width <= 16 else tokens, width)
+            planes = build_planes(tokens, width)
             return pa.RecordBatch.from_pylist(
                 [{"part": part, "seq": seq, "doc_ids": ids, "n_tokens": sizes, "n": len(tokens), "planes": planes}],
                 pa.schema([("part", pa.int32()), ("seq", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
                            ("n_tokens", pa.list_(pa.int32())), ("n", pa.int64()), ("planes", pa.list_(pa.binary()))]),
             )
 
-        end, held = np.array([end_id], "<u4").tobytes(), 0
+        kind = tokenizer.kind if end_id < 1 << 16 else "<u4"
+        end, held = np.array([end_id], kind).tobytes(), 0
         for batch in batches:
             for at in range(0, len(batch), 500):
                 some = batch.slice(at, 500)
                 encoded = tokenizer.encode([t or "" for t in some.column("text").to_pylist()])
                 for doc_id, tokens in zip(some.column("doc_id").to_pylist(), encoded):
-                    size = len(tokens) // 4 + 1
+                    if kind != tokenizer.kind:
+                        tokens = np.frombuffer(tokens, tokenizer.kind).astype(kind).tobytes()
+                    size = len(tokens) // len(end) + 1
                     if held and held + size > shard_tokens:
                         yield row()
                         ids, sizes, texts, held, seq = [], [], [], 0, seq + 1
@@ -161,7 +190,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in (r for i in range(len(batch)) for r in batch.slice(i, 1).to_pylist()):
-                ids = WaveletMatrix(shard["planes"], shard["n"]).decode().astype("<u4", copy=False)
+                ids = WaveletMatrix(shard["planes"], shard["n"]).decode().astype("<u4")
                 ends = np.cumsum(shard["n_tokens"], dtype=np.int64)
                 starts = ends - shard["n_tokens"]
                 n = len(ends)

@@ -16,7 +16,7 @@ def build_planes(ids: np.ndarray, width: int) -> list[bytes]:
     """Bit planes of ``ids``, highest bit first; after each, zeros move stably before ones."""
     planes = []
     for bit in range(width - 1, -1, -1):
-        ones = (ids >> bit) & 1 == 1
+        ones = ids & ids.dtype.type(1 << bit) != 0
         planes.append(np.packbits(ones, bitorder="little").tobytes())
         ids = np.concatenate([ids[~ones], ids[ones]])
     return planes
@@ -96,12 +96,13 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """The whole sequence, rebuilt plane by plane from the last one."""
-        ids = np.zeros(self.n, np.uint32)
+        kind = np.uint16 if self.width <= 16 else np.uint32
+        ids = np.zeros(self.n, kind)
         for plane in range(self.width - 1, -1, -1):
             ones = np.unpackbits(self._words[plane].view(np.uint8), count=self.n, bitorder="little").view(bool)
             zeros = self._zeros(plane)
             above = np.empty_like(ids)
             above[~ones] = ids[:zeros]
-            above[ones] = ids[zeros:] | np.uint32(1 << (self.width - 1 - plane))
+            above[ones] = ids[zeros:] | kind(1 << (self.width - 1 - plane))
             ids = above
         return ids
