@@ -21,12 +21,14 @@ def field_pattern(delimiter: str) -> str:
     """Regex matching one delimiter followed by one field (group 1).
 
     A field is either a quoted run ending right before the next delimiter or the end
-    of the line, or any text up to the next delimiter.
+    of the line, or any text up to the next delimiter.  A quote that is never closed runs
+    to the end of the line.  Quoted runs are matched without backtracking, so their length
+    is not limited by the stack.
     """
     if len(delimiter) != 1:
         raise ValueError(f"delimiter must be one character, got {delimiter!r}")
     d = _java_quote(delimiter)
-    return f'{d}("(?:[^"]|"")*"(?={d}|$)|[^{d}]*)'
+    return rf'{d}("[^"]*+(?:""[^"]*+)*+(?:"(?={d}|\z)|\z)|[^{d}]*)'
 
 
 def split_fields(line: Column, delimiter: str = ";") -> Column:

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # Exact type for per-sample MWmed values in aggregations: feed values carry at most a
-# few decimals, so sums taken in this type are exact and do not depend on the order
+# few decimals (twelve fit, and sixteen digits before them), so sums taken in this type are exact and do not depend on the order
 # in which partitions are combined (double sums would, and 3-decimal rounding of a
 # half-hourly sum lands on a tie often enough for that to show).
-EXACT_MW = "decimal(18,6)"
+EXACT_MW = "decimal(28,12)"
 
 # A finite decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), an optional exponent, surrounding white space allowed.  Anything else
@@ -145,6 +145,14 @@ def round_exact(c: ColumnOrName, digits: int) -> Column:
     return F.round(_col(c), digits).cast("double")
 
 
+def percent(rate: ColumnOrName) -> Column:
+    """A rate with 4 decimals as percent with 1, half away from zero.
+
+    Taken in decimals: as a double, 0.0055 times 100 lies just below 0.55.
+    """
+    return F.round(_col(rate).cast("decimal(10,4)") * 100, 1).cast("double")
+
+
 def safe_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """numerator / denominator when the denominator is > 0, else NULL."""
     n, d = _col(numerator), _col(denominator)

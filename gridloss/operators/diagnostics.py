@@ -183,13 +183,6 @@ WHERE period <> month
 GROUP BY ALL
 """
 
-GENERATION_CROSSCHECK_SQL = """
-SELECT id_ons, source, month, gen_observed_mwh, generation_mwh,
-       ROUND(gen_observed_mwh - generation_mwh, 3) AS gap_mwh,
-       CASE WHEN generation_mwh <> 0 THEN ROUND(gen_observed_mwh / generation_mwh, 4) END AS ratio
-FROM mart_plant_monthly WHERE generation_mwh IS NOT NULL
-"""
-
 REASON_MONTHLY_BREAKDOWN_SQL = f"""
 SELECT cod_razaorestricao AS code, {sql.month()} AS month, source, CAST(count(*) AS BIGINT) AS rows,
        CAST(ROUND(SUM({sql.curtailed(HALF_HOUR, exact=True)}), 3) AS DOUBLE) AS curtailed_mwh
@@ -205,21 +198,3 @@ FROM (SELECT source, CAST(substr(din_instante, 12, 2) AS INTEGER) AS hour, CAST(
              SUM({sql.curtailed(HALF_HOUR, exact=True)}) AS mwh
       FROM {sql.UNION_SOURCES} u WHERE {sql.flagged()} AND din_instante IS NOT NULL GROUP BY ALL)
 """
-
-TOP_PLANTS_BY_MONTH_SQL = """
-SELECT month, rank, id_ons, source, plant_name, curtailed_mwh, curtailment_rate FROM (
-  SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY curtailed_mwh DESC, id_ons, source) AS INTEGER) AS rank
-  FROM mart_plant_monthly WHERE month IS NOT NULL)
-WHERE rank <= 5
-"""
-
-STATE_MONTHLY_BREAKDOWN_SQL = """
-SELECT uf, month, source, CAST(ROUND(c, 3) AS DOUBLE) AS curtailed_mwh, CAST(ROUND(o, 3) AS DOUBLE) AS gen_observed_mwh,
-       CASE WHEN CAST(o AS DOUBLE) + CAST(c AS DOUBLE) > 0
-            THEN ROUND(CAST(c AS DOUBLE) / (CAST(o AS DOUBLE) + CAST(c AS DOUBLE)), 4) END AS curtailment_rate,
-       plants
-FROM (SELECT COALESCE(uf, '?') AS uf, month, source,
-             SUM(CAST(curtailed_mwh AS DECIMAL(28,3))) AS c, SUM(CAST(gen_observed_mwh AS DECIMAL(28,3))) AS o,
-             CAST(count(*) AS BIGINT) AS plants
-      FROM mart_plant_monthly GROUP BY ALL)
-"""

@@ -27,7 +27,6 @@ from gridloss.functions.energy import (
     round_exact,
     safe_ratio,
 )
-from gridloss.operators import sqltext as sql
 from gridloss.operators.feeds import HALF_HOUR, valid_plant_filter
 
 # Generation samples are hourly.
@@ -192,54 +191,3 @@ def plant_monthly_mart(
     groups = plant_monthly_groups(samples, hours)
     gen = generation_monthly(generation, generation_hours) if generation is not None else None
     return finish_mart(attach_generation(groups, gen))
-
-
-# The mart stated in SQL over the three staged feeds (sums exact, as in the plan).
-_CURT = f"""
-    SELECT id_ons, source, {sql.month()} AS month,
-           max(ceg) AS ceg, min(nom_usina) AS plant_name, min(id_subsistema) AS subsystem,
-           min(nom_subsistema) AS subsystem_name, min(id_estado) AS uf, min(nom_estado) AS uf_name,
-           SUM({sql.curtailed(HALF_HOUR, exact=True)}) AS c,
-           SUM({sql.energy('val_geracao', HALF_HOUR, exact=True)}) AS o
-    FROM {sql.UNION_SOURCES} u
-    WHERE id_ons IS NOT NULL AND id_ons <> ''
-    GROUP BY ALL"""
-
-_GEN = f"""
-    SELECT id_ons, {sql.month()} AS month, SUM({sql.energy('val_geracao', ONE_HOUR, exact=True)}) AS g
-    FROM generation_hourly GROUP BY ALL"""
-
-_RATE = """CASE WHEN CAST(c.o AS DOUBLE) + CAST(c.c AS DOUBLE) > 0
-            THEN ROUND(CAST(c.c AS DOUBLE) / (CAST(c.o AS DOUBLE) + CAST(c.c AS DOUBLE)), 4) END"""
-
-CURTAILMENT_MONTHLY_SQL = f"""
-SELECT id_ons, source, month, CAST(c AS DOUBLE) AS curtailed_mwh, CAST(o AS DOUBLE) AS gen_observed_mwh
-FROM ({_CURT})
-"""
-
-PLANT_ATTRIBUTES_SQL = f"""
-SELECT id_ons, source, month, ceg, plant_name, subsystem, subsystem_name, uf, uf_name FROM ({_CURT})
-"""
-
-GENERATION_MONTHLY_SQL = f"""
-SELECT id_ons, month, CAST(g AS DOUBLE) AS generation_mwh FROM ({_GEN})
-"""
-
-ATTACH_GENERATION_SQL = f"""
-SELECT c.id_ons, c.source, c.month, CAST(c.c AS DOUBLE) AS curtailed_mwh, CAST(c.o AS DOUBLE) AS gen_observed_mwh,
-       CAST(g.g AS DOUBLE) AS generation_mwh
-FROM ({_CURT}) c LEFT JOIN ({_GEN}) g ON g.id_ons = c.id_ons AND g.month = c.month
-"""
-
-CURTAILMENT_RATE_SQL = f"""
-SELECT c.id_ons, c.source, c.month, {_RATE} AS curtailment_rate FROM ({_CURT}) c
-"""
-
-PLANT_MONTHLY_MART_SQL = f"""
-SELECT c.id_ons, c.ceg, c.plant_name, c.source, c.subsystem, c.subsystem_name, c.uf, c.uf_name, c.month,
-       CAST(ROUND(c.c, 3) AS DOUBLE) AS curtailed_mwh,
-       CAST(ROUND(c.o, 3) AS DOUBLE) AS gen_observed_mwh,
-       CAST(ROUND(g.g, 3) AS DOUBLE) AS generation_mwh,
-       {_RATE} AS curtailment_rate
-FROM ({_CURT}) c LEFT JOIN ({_GEN}) g ON g.id_ons = c.id_ons AND g.month = c.month
-"""

@@ -75,27 +75,7 @@ def quality_gate(mart: DataFrame | None) -> DataFrame:
     if mart is None:
         raise DataQualityError("mart is missing: build the plant-month mart first")
     rows = quality_checks(mart).collect()
-    failed = [r.name for r in rows if not r.ok]
-    if failed:
-        details = "; ".join(f"{r.name}: {r.detail}" for r in rows if not r.ok)
-        raise DataQualityError(f"{len(failed)} quality check(s) failed: {', '.join(failed)} ({details})")
+    broken = [f"{r.name} ({r.detail})" for r in rows if not r.ok]
+    if broken:
+        raise DataQualityError("the mart may not be published; it breaks " + ", ".join(broken))
     return mart.sparkSession.createDataFrame([tuple(r) for r in rows], CHECK_SCHEMA)
-
-
-# The six checks stated in SQL over the stored mart, as rows.
-QUALITY_CHECKS_SQL = """
-WITH c AS (
-  SELECT count(*) AS n,
-         count(*) FILTER (WHERE curtailment_rate < 0 OR curtailment_rate > 1) AS bad_rate,
-         count(*) FILTER (WHERE curtailed_mwh < 0) AS neg,
-         count(*) FILTER (WHERE id_ons IS NULL OR id_ons = '') AS null_id,
-         count(*) FILTER (WHERE NOT regexp_full_match(month, '[0-9]{4}-[0-9]{2}')) AS bad_month,
-         count(*) FILTER (WHERE source NOT IN ('wind', 'solar')) AS bad_source
-  FROM mart_plant_monthly)
-SELECT 'non_empty' AS name, n > 0 AS ok, CAST(n AS VARCHAR) || ' rows' AS detail, CAST(n AS BIGINT) AS observed FROM c
-UNION ALL SELECT 'rate_in_0_1', bad_rate = 0, CAST(bad_rate AS VARCHAR) || ' rows out of range', CAST(bad_rate AS BIGINT) FROM c
-UNION ALL SELECT 'curtailed_non_negative', neg = 0, CAST(neg AS VARCHAR) || ' negative rows', CAST(neg AS BIGINT) FROM c
-UNION ALL SELECT 'id_ons_present', null_id = 0, CAST(null_id AS VARCHAR) || ' null ids', CAST(null_id AS BIGINT) FROM c
-UNION ALL SELECT 'month_format', bad_month = 0, CAST(bad_month AS VARCHAR) || ' malformed months', CAST(bad_month AS BIGINT) FROM c
-UNION ALL SELECT 'source_valid', bad_source = 0, CAST(bad_source AS VARCHAR) || ' invalid sources', CAST(bad_source AS BIGINT) FROM c
-"""

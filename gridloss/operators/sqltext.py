@@ -13,7 +13,7 @@ NUMBER_RE = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 
 # Exact per-sample values for sums, as in gridloss.functions.energy.EXACT_MW.
-EXACT = "DECIMAL(18,6)"
+EXACT = "DECIMAL(28,12)"
 
 
 def num(col: str, exact: bool = False) -> str:

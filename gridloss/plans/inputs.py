@@ -10,11 +10,7 @@ from pyspark.sql import functions as F
 from gridloss.operators.feeds import flagged_intervals, union_sources
 from gridloss.operators.marts import plant_monthly_mart
 from gridloss.sources.catalog import FeedSpec, feed_by_label, feed_specs
-from gridloss.sources.tables import read_table, spread
-
-
-# Columns that spread a narrow feed scan evenly: a hot plant's samples differ in time.
-SAMPLE_KEYS = ("id_ons", "din_instante")
+from gridloss.sources.tables import read_optional, read_table, table_path
 
 
 class Inputs:
@@ -43,21 +39,32 @@ class Inputs:
     def _spec(self, label: str | None) -> FeedSpec | None:
         return feed_by_label(self.specs, label)
 
+    def _feed(self, name: str) -> DataFrame | None:
+        """A feed's table, or None in a warehouse that has not received it yet."""
+        return read_optional(self.spark, table_path(self.root, name))
+
     @cached_property
-    def wind(self) -> DataFrame:
-        return spread(self.table("curtailment_wind"), SAMPLE_KEYS)
+    def wind(self) -> DataFrame | None:
+        return self._feed("curtailment_wind")
 
     @cached_property
-    def solar(self) -> DataFrame:
-        return spread(self.table("curtailment_solar"), SAMPLE_KEYS)
+    def solar(self) -> DataFrame | None:
+        return self._feed("curtailment_solar")
 
     @cached_property
-    def generation(self) -> DataFrame:
-        return spread(self.table("generation_hourly"), SAMPLE_KEYS)
+    def generation(self) -> DataFrame | None:
+        return self._feed("generation_hourly")
+
+    @property
+    def generation_or_empty(self) -> DataFrame:
+        """The generation feed, without rows when it is absent."""
+        if self.generation is not None:
+            return self.generation
+        return self.spark.createDataFrame([], "id_ons string, din_instante string, val_geracao string")
 
     @cached_property
     def raw_files(self) -> DataFrame:
-        return spread(self.table("raw_files"), ("file_id",))
+        return self.table("raw_files")
 
     @property
     def manifest_log(self) -> DataFrame:

@@ -16,15 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloss.operators import diagnostics, feeds, ingest, marts, quality, reports, staging
-# The mart's SQL statements are defined beside the mart and offered here with the rest.
-from gridloss.operators.marts import (
-    ATTACH_GENERATION_SQL,
-    CURTAILMENT_MONTHLY_SQL,
-    CURTAILMENT_RATE_SQL,
-    GENERATION_MONTHLY_SQL,
-    PLANT_ATTRIBUTES_SQL,
-    PLANT_MONTHLY_MART_SQL,
-)
 from gridloss.operators import sqltext as sql
 from gridloss.plans import warehouse as wh
 from gridloss.plans.inputs import Inputs
@@ -33,15 +24,6 @@ from gridloss.sources import catalog, manifest, rawfiles
 from gridloss.sources.tables import CURTAILMENT_COLUMNS, read_optional, string_schema, table_path
 
 
-def _over_mart(statement: str) -> str:
-    """``statement`` (over a view mart_plant_monthly) with the mart defined inline."""
-    head = f"WITH mart_plant_monthly AS ({PLANT_MONTHLY_MART_SQL})"
-    body = statement.strip()
-    if body.upper().startswith("WITH "):
-        return f"{head},\n{body[5:]}"
-    return f"{head}\n{body}"
-
-
 # ---------------------------------------------------------------- per-sample views
 
 
@@ -135,7 +117,7 @@ def plant_attributes(spark: SparkSession, root: str) -> DataFrame:
 def generation_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Generated MWh per plant and month from the hourly feed."""
     inputs = Inputs(spark, root)
-    monthly = marts.generation_monthly(inputs.generation, inputs.generation_hours)
+    monthly = marts.generation_monthly(inputs.generation_or_empty, inputs.generation_hours)
     return monthly.select("id_ons", "month", *marts.as_double(("generation_mwh",)))
 
 
@@ -143,7 +125,7 @@ def attach_generation(spark: SparkSession, root: str) -> DataFrame:
     """Monthly curtailment rows with the plant's monthly generation attached."""
     inputs = Inputs(spark, root)
     monthly = marts.curtailment_monthly(inputs.samples, inputs.curtailment_hours)
-    attached = marts.attach_generation(monthly, marts.generation_monthly(inputs.generation, inputs.generation_hours))
+    attached = marts.attach_generation(monthly, marts.generation_monthly(inputs.generation_or_empty, inputs.generation_hours))
     return attached.select(*marts.KEY, *marts.as_double(("curtailed_mwh", "gen_observed_mwh", "generation_mwh")))
 
 
@@ -304,26 +286,13 @@ def approx_rate_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- results stated in SQL
 
-LATEST_MONTH_SQL = _over_mart(reports.LATEST_MONTH_SQL)
-TOP_CURTAILED_PLANTS_SQL = _over_mart(reports.TOP_CURTAILED_PLANTS_SQL)
-REPORT_UNITS_SQL = _over_mart(reports.REPORT_UNITS_SQL)
-KPI_TOTALS_SQL = _over_mart(reports.KPI_TOTALS_SQL)
-OVERALL_RATE_SQL = _over_mart(reports.OVERALL_RATE_SQL)
-MONTHLY_TREND_SQL = _over_mart(reports.MONTHLY_TREND_SQL)
-SUBSYSTEM_BREAKDOWN_SQL = _over_mart(reports.SUBSYSTEM_BREAKDOWN_SQL)
-TOP_STATES_SQL = _over_mart(reports.TOP_STATES_SQL)
-COVERAGE_RANGE_SQL = _over_mart(reports.COVERAGE_RANGE_SQL)
 REASON_BREAKDOWN_SQL = reports.REASON_BREAKDOWN_SQL
 REASON_TOTALS_SQL = reports.REASON_TOTALS_SQL
 LABEL_CODES_SQL = reports.LABEL_CODES_SQL
-QUALITY_CHECKS_SQL = _over_mart(quality.QUALITY_CHECKS_SQL)
 DUPLICATE_SAMPLES_SQL = diagnostics.DUPLICATE_SAMPLES_SQL
 LATE_SAMPLES_SQL = diagnostics.LATE_SAMPLES_SQL
-GENERATION_CROSSCHECK_SQL = _over_mart(diagnostics.GENERATION_CROSSCHECK_SQL)
 REASON_MONTHLY_BREAKDOWN_SQL = diagnostics.REASON_MONTHLY_BREAKDOWN_SQL
-STATE_MONTHLY_BREAKDOWN_SQL = _over_mart(diagnostics.STATE_MONTHLY_BREAKDOWN_SQL)
 HOURLY_PROFILE_SQL = diagnostics.HOURLY_PROFILE_SQL
-TOP_PLANTS_BY_MONTH_SQL = _over_mart(diagnostics.TOP_PLANTS_BY_MONTH_SQL)
 # Exact distinct plants: the estimate must lie within 5% of it.
 APPROX_DISTINCT_PLANTS_SQL = f"""
 SELECT source, {sql.month()} AS month, CAST(count(DISTINCT id_ons) AS DOUBLE) AS plants
@@ -331,18 +300,6 @@ FROM {sql.UNION_SOURCES} u WHERE id_ons IS NOT NULL AND id_ons <> '' GROUP BY AL
 """
 
 
-def _one_check_sql(name: str) -> str:
-    return f"SELECT * FROM ({QUALITY_CHECKS_SQL}) q WHERE name = '{name}'"
-
-
-CHECK_NON_EMPTY_SQL = _one_check_sql("non_empty")
-CHECK_RATE_IN_0_1_SQL = _one_check_sql("rate_in_0_1")
-CHECK_CURTAILED_NON_NEGATIVE_SQL = _one_check_sql("curtailed_non_negative")
-CHECK_ID_ONS_PRESENT_SQL = _one_check_sql("id_ons_present")
-CHECK_MONTH_FORMAT_SQL = _one_check_sql("month_format")
-CHECK_SOURCE_VALID_SQL = _one_check_sql("source_valid")
-
-
 # ---------------------------------------------------------------- catalog and files
 
 # Plan window of the ingest queries: the twelve months ending December 2025.

@@ -50,25 +50,5 @@ def read_optional(spark: SparkSession, path: str, schema: T.StructType | None =
         raise
 
 
-def spread(df: DataFrame, keys: tuple[str, ...], min_partitions: int | None = None) -> DataFrame:
-    """Give a scan at least as many partitions as the cluster has cores.
-
-    A large table already yields one task per file split and is returned unchanged.  A
-    table stored as very few row groups would otherwise run all of its per-row
-    parsing in one or two tasks; it is hash-partitioned on ``keys`` instead (hash
-    partitioning is deterministic, so a retried task sees the same rows; only the
-    columns the plan needs are moved, as column pruning passes through it).
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the underlying RDD (Spark Connect) keep the scan as is.
-        return df
-    if partitions >= target:
-        return df
-    return df.repartition(target, *keys)
-
-
 def string_schema(columns) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])

@@ -23,16 +23,15 @@ def _curtailed(spark, rows, exact=False):
     return [float(r[0]) for r in df.select(expr).collect()]
 
 
-def test_reference_formula_cases_sum_to_thirty(spark):
+def test_energy_counts_flagged_gaps_only(spark):
     rows = [
-        ("10", "30", "", "ENE"),
-        ("10", "30", "50", "CNF"),
-        ("40", "30", "", "ENE"),
-        ("10", "30", "", ""),
-        ("10", "30", "", None),
+        ("7.5", "12", None, "REL"),  # 4.5 MW short of the provisional reference
+        ("7.5", "12", "9", "PAR"),  # 1.5 MW short of the final one
+        ("13", "12", None, "REL"),  # above the reference
+        ("0", "12", "12", None),  # standing still without an order
     ]
-    assert _curtailed(spark, rows) == [10.0, 20.0, 0.0, 0.0, 0.0]
-    assert sum(_curtailed(spark, rows, exact=True)) == 30.0
+    assert _curtailed(spark, rows) == [2.25, 0.75, 0.0, 0.0]
+    assert sum(_curtailed(spark, rows, exact=True)) == 3.0
 
 
 def test_rate_case(spark):

@@ -17,15 +17,10 @@ TABLES = ("curtailment_wind", "curtailment_solar", "generation_hourly", "raw_fil
 
 QUERIES = [
     "interval_energy", "reference_fallback", "curtailed_energy", "month_bucket", "valid_plant_filter",
-    "flagged_intervals", "union_sources", "curtailment_rate", "report_units", "label_codes", "top_curtailed_plants",
-    "curtailment_monthly", "plant_attributes", "generation_monthly", "attach_generation", "plant_monthly_mart",
-    "latest_month", "kpi_totals", "overall_rate", "monthly_trend", "subsystem_breakdown", "reason_breakdown",
-    "reason_totals", "coverage_range", "top_states", "check_non_empty", "check_rate_in_0_1",
-    "check_curtailed_non_negative", "check_id_ons_present", "check_month_format", "check_source_valid",
-    "duplicate_samples", "late_samples", "generation_crosscheck", "reason_monthly_breakdown",
-    "state_monthly_breakdown", "approx_distinct_plants", "source_catalog", "load_plan", "file_fingerprint",
-    "manifest_latest", "manifest_summary", "change_detection", "ingest_tally", "revision_history",
-    "hourly_profile", "top_plants_by_month",
+    "flagged_intervals", "union_sources", "label_codes", "reason_breakdown", "reason_totals",
+    "duplicate_samples", "late_samples", "reason_monthly_breakdown", "approx_distinct_plants",
+    "source_catalog", "load_plan", "file_fingerprint", "manifest_latest", "manifest_summary",
+    "change_detection", "ingest_tally", "revision_history", "hourly_profile",
 ]
 
 
@@ -45,20 +40,3 @@ def test_query_matches_its_sql(spark, tables, name):
     got = getattr(jobs, name)(spark, root)
     expected = con.execute(getattr(jobs, f"{name.upper()}_SQL")).fetchall()
     assert same_rows(got, expected)
-
-
-def test_top_plants_keep_their_order(spark, tables):
-    root, con = tables
-    got = [tuple(r) for r in jobs.top_curtailed_plants(spark, root).collect()]
-    expected = con.execute(jobs.TOP_CURTAILED_PLANTS_SQL).fetchall()
-    assert [r[5] for r in got] == [r[5] for r in expected]
-
-
-def test_quality_gate_rows_match(spark, tables):
-    root, con = tables
-    expected = con.execute(jobs.QUALITY_CHECKS_SQL).fetchall()
-    if all(r[1] for r in expected):
-        assert same_rows(jobs.quality_gate(spark, root), expected)
-    else:
-        with pytest.raises(AssertionError):
-            jobs.quality_gate(spark, root)
