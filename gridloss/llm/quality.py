@@ -81,7 +81,9 @@ class QualityModel:
     reject_share: float
 
     def preference(self, features: np.ndarray) -> np.ndarray:
-        """The Bradley-Terry score."""
+        """The Bradley-Terry score; 0 for all where there was nothing to learn."""
+        if not self.weights.any():
+            return np.zeros(len(features))
         return np.clip((features - self.mean) / self.scale, -8, 8) @ self.weights
 
     def probability(self, features: np.ndarray) -> np.ndarray:
