@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloss.llm.components import components
-from gridloss.llm.repeats import PACKED, joined, packed_rows, packed_table
+from gridloss.llm.repeats import joined, packed_rows, packed_table
 from gridloss.llm.textbytes import Texts, find_words, lower_ascii, mix, prefix_sums, slices, span_hash, window_owner, word_hashes
 from gridloss.plans.workspace import new_run_folder
 from gridloss.sources.tables import read_table
@@ -36,6 +36,8 @@ BLOCK_COLUMNS = 4096
 # Rows of small candidate groups that one task group multiplies.
 ROWS_PER_GROUP = 512
 
+_DESCRIBED = "bucket int, key binary, doc binary, at binary"
+
 # Up to so many parts, agreement in an empty part is followed up too.  With more of them,
 # documents similar enough agree in several parts, and the odds that none of those holds an
 # n-gram are those of a hash collision.
@@ -82,8 +84,17 @@ class Parts:
         return np.floor(np.log(np.maximum(sizes, 1)) / self._step + 1e-9).astype(np.int64)
 
     def parts(self, bands: np.ndarray) -> np.ndarray:
+        """One part more than there can be differences, or fewer for large documents.
+
+        There, differences often share a part: dealt at random over k parts, d of them leave
+        k exp(-d / k) parts alone on average.  With 28 of those, the odds that none is left
+        are those of a hash collision.
+        """
         largest = np.exp((bands + 1) * self._step) * 1.0001 + 1
-        return np.floor(2 * largest * (100 - self.percent) / (100 + self.percent)).astype(np.int64) + 1
+        differences = np.floor(2 * largest * (100 - self.percent) / (100 + self.percent))
+        some = np.geomspace(28, 1e12, 4000)
+        enough = np.interp(differences, some * np.log(some / 28), some) * 1.001 + 1
+        return np.minimum(differences + 1, np.ceil(enough)).astype(np.int64)
 
     def keys(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """For both bands of every document: keys of its parts, documents, part names, and which are filled or count as empty."""
@@ -104,7 +115,7 @@ class Parts:
             yield mix(sums ^ mix(names.astype(np.uint64))), docs, names, filled, ~filled & (counts[docs] <= FEW_PARTS)
 
 
-def _stars(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _stars(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links of equal keys to the first document of each, and which entries are first."""
     order = np.lexsort((docs, keys))
     keys, docs = keys[order], docs[order]
@@ -112,7 +123,10 @@ def _stars(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     new[1:] = keys[1:] != keys[:-1]
     hubs = docs[np.flatnonzero(new)][np.cumsum(new) - 1] if len(docs) else docs
     links = np.unique(np.column_stack([hubs, docs])[hubs != docs], axis=0)
-    return links, keys[new], docs[new]
+    once = order[new]
+    # In the order of their documents, ids compress well.
+    once.sort()
+    return links, once
 
 
 def _describe(texts: Texts, ids: np.ndarray, size: int, parts: Parts, buckets: int) -> pa.Table:
@@ -125,14 +139,20 @@ def _describe(texts: Texts, ids: np.ndarray, size: int, parts: Parts, buckets: i
         np.add.at(whole[i], owner, mix(hashes ^ np.uint64(salt)))
     keys, docs, names, filled, empty = map(np.concatenate, zip(*parts.keys(hashes, first)))
     docs = ids[docs]
-    links, keys_once, docs_once = _stars(keys[filled], docs[filled])
+    links, once = _stars(keys[filled], docs[filled])
+    keys_once, docs_once = keys[filled][once], docs[filled][once]
     to = np.concatenate([(keys_once % np.uint64(buckets)).astype(np.int32), np.full(len(links), buckets, np.int32),
                          np.full(int(empty.sum()), _EMPTY, np.int32), np.full(2 * len(ids), _INFO, np.int32)])
     info = np.concatenate([whole[0], whole[1]])
-    key = np.concatenate([keys_once, links[:, 1].astype(np.uint64), names[empty].astype(np.uint64), info])
+    # Half of a part's key is enough to find candidates, which are compared in any case.
+    key = np.concatenate([keys_once >> np.uint64(32), links[:, 1].astype(np.uint64), names[empty].astype(np.uint64), info])
     doc = np.concatenate([docs_once, links[:, 0], docs[empty], ids, ids])
     at = np.concatenate([np.zeros(len(to) - 2 * len(ids), np.int32), sizes, sizes]).astype(np.int32)
-    return packed_table("bucket", to, {"key": key, "doc": doc, "at": at, "weight": np.zeros(len(to), np.uint8)})
+    parts_only = to >= 0
+    parts_only &= to < buckets
+    halves = packed_table("bucket", to[parts_only], {"half": key[parts_only], "doc": doc[parts_only]})
+    others = packed_table("bucket", to[~parts_only], {"key": key[~parts_only], "doc": doc[~parts_only], "at": at[~parts_only]})
+    return pa.concat_tables([halves.rename_columns(["bucket", "key", "doc"]).append_column("at", pa.array([b""] * len(halves))), others])
 
 
 def _multiply(rows: list[np.ndarray], percent: int) -> np.ndarray:
@@ -183,8 +203,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             for t in slices(batch.column("text")):
                 yield from _describe(t, ids[t.row : t.row + len(t.offsets) - 1], size, parts, buckets).to_batches()
 
-    texts.where("doc_id is not null").mapInArrow(describe, PACKED).write.parquet(f"{path}/described")
-    described = spark.read.schema(PACKED).parquet(f"{path}/described")
+    texts.where("doc_id is not null").mapInArrow(describe, _DESCRIBED).write.parquet(f"{path}/described")
+    described = spark.read.schema(_DESCRIBED).parquet(f"{path}/described")
 
     def info(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in packed_rows(batches):
@@ -201,7 +221,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, group in groupby(packed_rows(batches), lambda r: r["bucket"]):
             rows = list(group)
-            found = _stars(joined(rows, "key"), joined(rows, "doc"))[0]
+            found = _stars(joined(rows, "key", np.uint32), joined(rows, "doc"))[0]
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
     def ready(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
