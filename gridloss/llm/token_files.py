@@ -29,7 +29,7 @@ from gridloss.sources.tables import read_table
 SHARD_TOKENS = 1 << 21
 END_ID = 1
 # Distinct words whose ids a worker remembers, in each of two generations.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 800_000
 
 _SHARDS = "part int, seq int, doc_ids array<long>, n_tokens array<int>, n long, planes array<binary>"
 
