@@ -22,7 +22,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloss.llm.components import components
@@ -83,6 +83,10 @@ class Parts:
     def bands(self, sizes: np.ndarray) -> np.ndarray:
         return np.floor(np.log(np.maximum(sizes, 1)) / self._step + 1e-9).astype(np.int64)
 
+    def band(self, size: Column) -> Column:
+        """:meth:`bands` of a column."""
+        return F.floor(F.log(size.cast("double")) / self._step + 1e-9)
+
     def parts(self, bands: np.ndarray) -> np.ndarray:
         """One part more than there can be differences, or fewer for large documents.
 
@@ -243,7 +247,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     agreed = described.where(F.col("bucket") == _EMPTY).mapInArrow(empties, "cluster long, doc_id long")
     members = (
         candidates.select(F.col("component").alias("cluster"), F.col("node").alias("doc_id")).union(agreed)
-        .join(owners.select(F.col("owner").alias("doc_id")), "doc_id").distinct()
+        .join(owners.select(F.col("owner").alias("doc_id"), "n_ngrams"), "doc_id")
+        # Only neighbouring size bands can be linked, so a group falls into one for each pair.
+        .select(F.explode(F.array(parts.band(F.col("n_ngrams")), parts.band(F.col("n_ngrams")) + 1)).alias("band"), "cluster", "doc_id")
+        .select(F.xxhash64("cluster", "band").alias("cluster"), "doc_id").distinct()
     )
     members.write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
