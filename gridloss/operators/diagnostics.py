@@ -21,19 +21,20 @@ UNKNOWN = "?"
 def duplicate_samples(samples: DataFrame) -> DataFrame:
     """Per (source, id_ons, month): rows beyond the first of each exact repeat.
 
-    Rows are compared on every column, NULL equal to NULL.  First each distinct row is
-    counted (hashed on all columns, so a hot plant spreads over many tasks), then
-    the counts are rolled up to the plant-month.
+    Rows are compared on every column, NULL equal to NULL but not to ''.  First equal rows
+    are counted by a SHA-256 of the whole row, so long notes are not shuffled and a hot
+    plant spreads over many tasks; then the counts are rolled up to the plant-month.
     """
+    # JSON leaves NULL fields out and writes '' as text.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*UNION_COLUMNS)), 256))
     counted = (
-        samples.select(*UNION_COLUMNS)
-        .groupBy(*UNION_COLUMNS)
+        samples.select("source", "id_ons", month_bucket("din_instante").alias("month"), digest.alias("digest"))
+        .groupBy("source", "id_ons", "month", "digest")
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") > 1)
     )
     return (
-        counted.select("source", "id_ons", month_bucket("din_instante").alias("month"), "n")
-        .groupBy("source", "id_ons", "month")
+        counted.groupBy("source", "id_ons", "month")
         .agg(
             F.sum(F.col("n") - F.lit(1)).cast("long").alias("duplicate_rows"),
             F.count(F.lit(1)).cast("long").alias("duplicated_samples"),

@@ -30,10 +30,24 @@ def newest_version(versions: DataFrame, keys: tuple[str, ...] = ("source", "peri
     )
 
 
+# Up to so many ids (a few MB) are sent to every executor to pick files with.
+MAX_SENT_IDS = 200_000
+
+
+def pick_versions(files: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The landed versions whose ``file_id`` is in ``ids``, which should be stored.
+
+    The ids are counted first.  While they are few they go to the files, whose bytes then
+    stay where they were read; beyond that the join shuffles both sides.
+    """
+    few = ids.limit(MAX_SENT_IDS + 1).count() <= MAX_SENT_IDS
+    return files.join(F.broadcast(ids) if few else ids, "file_id", how)
+
+
 def contract_report(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """schema_contract rows for every version, plus its landed_at (metadata only)."""
-    contract = rawfiles.schema_contract(files, catalog, delimiter_of(catalog))
-    return contract.join(files.select("file_id", "landed_at"), "file_id")
+    checked = rawfiles.with_contract(files, catalog, delimiter_of(catalog))
+    return checked.select("file_id", "source", "period", "missing", "valid", "landed_at")
 
 
 def staged_versions(contract: DataFrame) -> DataFrame:
@@ -44,10 +58,9 @@ def staged_versions(contract: DataFrame) -> DataFrame:
 def stage_rows(files: DataFrame, versions: DataFrame, catalog: DataFrame) -> DataFrame:
     """csv_scan rows of the chosen versions, with source and period.
 
-    ``versions`` holds one file_id per staged pair: at most feeds x periods rows, so it
-    is broadcast to pick the versions out of the landing table.
+    ``versions`` holds one file_id per staged pair.
     """
-    chosen = files.join(F.broadcast(versions.select("file_id")), "file_id", "left_semi")
+    chosen = pick_versions(files, versions.select("file_id"))
     rows = rawfiles.csv_scan(chosen.select("file_id", "source", "period", "content"), delimiter_of(catalog))
     return rows.select(*STAGE_COLUMNS)
 
@@ -59,17 +72,15 @@ def stage_write_rows(files: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def quarantine_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every version that breaks its feed's contract, with its bytes unchanged."""
-    contract = rawfiles.schema_contract(files, catalog, delimiter_of(catalog))
-    bad = contract.filter(~F.col("valid")).select("file_id", "missing")
-    return files.join(bad, "file_id").select("file_id", "source", "period", "file_name", "missing", "content")
+    checked = rawfiles.with_contract(files, catalog, delimiter_of(catalog))
+    return checked.filter(~F.col("valid")).select("file_id", "source", "period", "file_name", "missing", "content")
 
 
 def stage_report(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per version: 'staged' or 'quarantined', what it misses and its parsed row count."""
     contract = rawfiles.schema_contract(files, catalog, delimiter_of(catalog))
-    valid_files = files.join(contract.filter("valid").select("file_id"), "file_id", "left_semi")
     counts = (
-        rawfiles.csv_scan(valid_files.select("file_id", "content"), delimiter_of(catalog))
+        rawfiles.csv_scan(rawfiles.valid_files(files, catalog, delimiter_of(catalog)).select("file_id", "content"), delimiter_of(catalog))
         .groupBy("file_id")
         .agg(F.count(F.lit(1)).cast("long").alias("n"))
     )

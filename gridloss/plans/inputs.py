@@ -5,11 +5,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridloss.operators.feeds import flagged_intervals, union_sources
 from gridloss.operators.marts import plant_monthly_mart
-from gridloss.sources.catalog import FeedSpec, feed_by_label, feed_specs
+from gridloss.sources.catalog import FeedSpec, curtailment_hours, feed_by_label, feed_specs
 from gridloss.sources.tables import read_optional, read_table, table_path
 
 
@@ -77,11 +76,7 @@ class Inputs:
     @cached_property
     def curtailment_hours(self) -> float | Column:
         """Sample length of the curtailment feeds: one number, or a per-source column."""
-        wind, solar = self._spec("wind"), self._spec("solar")
-        hours = {s.source_label: s.interval_hours for s in (wind, solar) if s is not None}
-        if len(set(hours.values())) <= 1:
-            return next(iter(hours.values()), 0.5)
-        return F.when(F.col("source") == "wind", F.lit(hours["wind"])).otherwise(F.lit(hours["solar"]))
+        return curtailment_hours(self.specs)
 
     @cached_property
     def generation_hours(self) -> float:

@@ -342,18 +342,16 @@ def csv_scan(spark: SparkSession, root: str) -> DataFrame:
     """Records of every contract-valid version, bound by column name."""
     inputs = Inputs(spark, root)
     files, specs = inputs.raw_files, inputs.specs_table
-    valid = rawfiles.schema_contract(files, specs, staging.delimiter_of(specs)).filter("valid").select("file_id")
-    chosen = files.join(valid, "file_id", "left_semi").select("file_id", "content")
-    return rawfiles.csv_scan(chosen, staging.delimiter_of(specs))
+    delimiter = staging.delimiter_of(specs)
+    return rawfiles.csv_scan(rawfiles.valid_files(files, specs, delimiter).select("file_id", "content"), delimiter)
 
 
 def dropped_records(spark: SparkSession, root: str) -> DataFrame:
     """Records read, kept and dropped per contract-valid version."""
     inputs = Inputs(spark, root)
     files, specs = inputs.raw_files, inputs.specs_table
-    valid = rawfiles.schema_contract(files, specs, staging.delimiter_of(specs)).filter("valid").select("file_id")
-    chosen = files.join(valid, "file_id", "left_semi")
-    return rawfiles.dropped_records(chosen, staging.delimiter_of(specs))
+    delimiter = staging.delimiter_of(specs)
+    return rawfiles.dropped_records(rawfiles.valid_files(files, specs, delimiter), delimiter)
 
 
 def header_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -376,13 +374,23 @@ def quarantine_files(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stage_landed(files: DataFrame, specs: DataFrame, folder: str) -> None:
+    """Stage every pair's newest valid version in ``folder``/staging.
+
+    Pairs without a valid version keep what was staged before.
+    """
+    spark = files.sparkSession
+    chosen = new_run_folder(spark, "staged_versions")
+    staging.staged_versions(staging.contract_report(files, specs)).write.parquet(chosen)
+    wh.write_staging(files, spark.read.parquet(chosen), specs, f"{folder}/staging")
+
+
 def stage_write(spark: SparkSession, root: str) -> DataFrame:
     """Stage every pair's newest valid version into a staging table; return its rows."""
     inputs = Inputs(spark, root)
-    rows = staging.stage_write_rows(inputs.raw_files, inputs.specs_table)
-    path = new_run_folder(spark, "staging")
-    wh.write_partitions(rows, path, ["source", "period"])
-    return spark.read.schema(wh.STAGING_SCHEMA).parquet(path).select(*staging.STAGE_COLUMNS)
+    folder = new_run_folder(spark, "stage_write")
+    stage_landed(inputs.raw_files, inputs.specs_table, folder)
+    return wh.read_staging(spark, f"{folder}/staging").select(*staging.STAGE_COLUMNS)
 
 
 def stage_tally(spark: SparkSession, root: str) -> DataFrame:
@@ -397,7 +405,7 @@ def stage_feeds(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     files, specs = inputs.raw_files, inputs.specs_table
     folder = new_run_folder(spark, "stage_feeds")
-    wh.write_partitions(staging.stage_write_rows(files, specs), f"{folder}/staging", ["source", "period"])
+    stage_landed(files, specs, folder)
     staging.quarantine_files(files, specs).write.parquet(f"{folder}/quarantine")
     return staging.stage_report(files, specs)
 
@@ -434,16 +442,23 @@ def ingest_tally(spark: SparkSession, root: str) -> DataFrame:
 
 
 def manifest_append(spark: SparkSession, root: str) -> DataFrame:
-    """Append this run's provenance records to a copy of the manifest; return them."""
+    """Stage or quarantine the files landed by this run, then record them in a copy of the manifest.
+
+    Returns the records added.
+    """
     inputs = Inputs(spark, root)
-    plan = _plan(inputs)
-    decisions = ingest.change_detection(plan, inputs.raw_files, inputs.manifest_log)
+    plan, specs = _plan(inputs), inputs.specs_table
+    folder = new_run_folder(spark, "manifest_append")
+    ingest.change_detection(plan, inputs.raw_files, inputs.manifest_log).write.parquet(f"{folder}/decisions")
+    decisions = spark.read.parquet(f"{folder}/decisions")
+    landed = staging.pick_versions(inputs.raw_files, decisions.where("status = 'ok'").select("file_id"))
+    stage_landed(landed, specs, folder)
+    staging.quarantine_files(landed, specs).write.parquet(f"{folder}/quarantine")
+    manifest.append_manifest(inputs.manifest_log, f"{folder}/manifest")
     records = ingest.manifest_records(decisions, plan, inputs.raw_files, inputs.manifest_log, _clock())
-    path = f"{new_run_folder(spark, 'manifest')}/manifest"
-    manifest.append_manifest(inputs.manifest_log, path)
-    manifest.append_manifest(records, path)
-    written = manifest.read_manifest(spark, path)
-    return written.join(records.select("seq"), "seq", "left_semi").select(*manifest.RECORD_COLUMNS)
+    manifest.append_manifest(records, f"{folder}/manifest")
+    # Only records of this kind carry the version they describe.
+    return manifest.read_manifest(spark, f"{folder}/manifest").where("file_id is not null").select(*manifest.RECORD_COLUMNS)
 
 
 def manifest_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -467,7 +482,7 @@ def ingest_landing(spark: SparkSession, root: str) -> DataFrame:
     decisions.write.parquet(f"{folder}/decisions")
     decisions = spark.read.parquet(f"{folder}/decisions")
     ok = decisions.filter(F.col("status") == "ok").select("file_id", "source", "period")
-    landed = files.join(F.broadcast(ok.select("file_id")), "file_id", "left_semi").join(
+    landed = staging.pick_versions(files, ok.select("file_id")).join(
         plan.select("source", "period", "raw_path"), ["source", "period"]
     )
     wh.write_partitions(

@@ -6,6 +6,7 @@ Layout under one root folder:
 ``staging/``     staged string rows, partitioned by source and period
 ``quarantine/``  versions that broke their contract, with their bytes
 ``manifest/``    the append-only provenance log (JSON lines)
+``skipped/``     append-only log of versions found unchanged, so that no run hashes them again
 ``marts/``       one plant-month mart per run, partitioned by month
 ``reports/``     one report document per run (JSON)
 ``published/``   append-only log of published (mart, report) pairs; the newest wins
@@ -15,7 +16,8 @@ A refresh lands, stages and quarantines the versions that arrived since the last
 run, appends their provenance, rebuilds the mart as a whole (a sample's month can
 differ from its file's period), gates it and only then publishes.  Every write is
 either a replacement of exactly the partitions it owns or an append guarded against
-repeats, so a run stopped at any point can simply be started again.
+repeats, so a run stopped at any point can simply be started again.  What a killed write
+left behind holds no committed rows: folders are read by schema, never judged by being there.
 """
 
 from __future__ import annotations
@@ -33,10 +35,10 @@ from pyspark.sql import types as T
 from gridloss.operators import ingest, quality, reports
 from gridloss.operators.feeds import flagged_intervals, union_sources
 from gridloss.operators.marts import MART_COLUMNS, plant_monthly_mart
-from gridloss.operators.staging import STAGE_COLUMNS, newest_version, stage_rows
+from gridloss.operators.staging import STAGE_COLUMNS, newest_version, pick_versions, stage_rows
 from gridloss.plans.workspace import path_exists
 from gridloss.sources import rawfiles
-from gridloss.sources.catalog import FeedSpec, feed_by_label, feed_specs, load_plan, source_catalog
+from gridloss.sources.catalog import FeedSpec, curtailment_hours, feed_by_label, feed_specs, load_plan, source_catalog
 from gridloss.sources.manifest import append_manifest, conform, manifest_latest, read_manifest
 
 MART_SCHEMA = T.StructType(
@@ -56,6 +58,12 @@ STAGING_SCHEMA = T.StructType(
     [T.StructField(c, T.LongType() if c == "file_id" else T.IntegerType() if c == "line" else T.StringType()) for c in STAGE_COLUMNS]
 )
 
+QUARANTINE_SCHEMA = (
+    "file_id long, source string, period string, file_name string, missing array<string>, content binary, quarantined_at timestamp"
+)
+
+SKIPPED_SCHEMA = "file_id long, source string, period string, landed_at timestamp"
+
 # Staged partitions always hold one marker row (line 0), so that a header-only
 # version can replace a partition's rows with none; readers skip it.
 MARKER_LINE = 0
@@ -90,6 +98,10 @@ class Warehouse:
     def manifest(self) -> str:
         return self.path("manifest")
 
+    @property
+    def skipped(self) -> str:
+        return self.path("skipped")
+
     @property
     def published(self) -> str:
         return self.path("published")
@@ -108,11 +120,30 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
+def write_staging(files: DataFrame, versions: DataFrame, catalog: DataFrame, path: str) -> None:
+    """Replace the staged rows of each (source, period) in ``versions`` by those of its file.
+
+    ``versions`` (source, period, file_id) should be stored: it is read three times.  Each
+    partition gets a marker row, so a header-only version empties its own.
+    """
+    markers = versions.select(
+        *[
+            (F.col(c) if c in ("source", "period", "file_id") else F.lit(MARKER_LINE) if c == "line" else F.lit(None))
+            .cast(STAGING_SCHEMA[c].dataType)
+            .alias(c)
+            for c in STAGE_COLUMNS
+        ]
+    )
+    write_partitions(stage_rows(files, versions, catalog).unionByName(markers), path, ["source", "period"])
+
+
 def write_mart(mart: DataFrame, path: str) -> int:
-    """Replace the mart at ``path`` as a whole, partitioned by month, each month's file
-    ordered by curtailed_mwh descending; returns the row count read back."""
+    """Replace the mart at ``path`` as a whole, partitioned by month; returns the row count read back.
+
+    A month is ordered by curtailed_mwh descending, over as many files as its size asks for.
+    """
     (
-        mart.repartition("month")
+        mart.repartitionByRange(F.asc_nulls_last("month"), F.desc("curtailed_mwh"))
         .sortWithinPartitions(F.asc_nulls_last("month"), F.desc("curtailed_mwh"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -159,8 +190,11 @@ def _feed(staged: DataFrame | None, spec: FeedSpec | None) -> DataFrame | None:
     return staged.filter(F.col("source") == F.lit(spec.source))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The committed rows of a Parquet folder; none when it is missing or unfinished."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _run_token(clock: dt.datetime, params: tuple) -> str:
@@ -169,7 +203,7 @@ def _run_token(clock: dt.datetime, params: tuple) -> str:
 
 
 def published_runs(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
-    if not _exists(spark, wh.published):
+    if not path_exists(spark, wh.published):
         return None
     return spark.read.schema(
         "token string, mart string, report string, manifest_seq long, published_at timestamp"
@@ -222,7 +256,8 @@ def refresh(
     rebuilt from staging, checked by :func:`gridloss.operators.quality.quality_gate`
     (a failure raises and leaves the previous publication in place) and published
     with its report.  A run with nothing new and nothing unpublished changes nothing.
-    ``seed_manifest`` initialises an empty warehouse manifest with earlier records.
+    ``seed_manifest`` initialises an empty warehouse manifest with earlier records.  A run
+    started again with the same ``clock`` continues the one that was stopped.
     """
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"unknown step {stop_after!r}; steps: {', '.join(STEPS)}")
@@ -233,20 +268,28 @@ def refresh(
     if len(delimiter) != 1:
         raise ValueError("requested feeds use different delimiters")
     delimiter = delimiter.pop()
+    # The log keeps whole seconds.
+    clock = clock.replace(microsecond=0)
     token = _run_token(clock, (end, months, wanted, force))
     # Each attempt writes its own folders; a restarted run never replaces an earlier
     # attempt's files, and the publication log names the exact folders published.
     attempt = f"{token}/{uuid.uuid4().hex}"
     runs = wh.path(f"runs/{attempt}")
 
-    if seed_manifest is not None and not _exists(spark, wh.manifest):
-        append_manifest(conform(seed_manifest).withColumn("file_id", F.lit(None).cast("long")), wh.manifest)
     manifest = read_manifest(spark, wh.manifest)
+    if seed_manifest is not None and manifest.where("file_id is not null").isEmpty():
+        # Nothing landed here yet: add the earlier records that a stopped run did not.
+        earlier = conform(seed_manifest).withColumn("file_id", F.lit(None).cast("long"))
+        earlier = earlier.join(manifest.select("seq"), "seq", "left_anti")
+        if not earlier.isEmpty():
+            append_manifest(earlier, wh.manifest)
+            manifest = read_manifest(spark, wh.manifest)
 
     plan = load_plan(spark, specs, end, months, wanted)
     latest = manifest_latest(manifest)
     own = manifest.filter(F.col("file_id").isNotNull())
-    seen = own.groupBy("source", "period").agg(F.max(F.struct("landed_at", "file_id")).alias("_mark"))
+    marks = own.select("source", "period", "landed_at", "file_id").unionByName(_stored(spark, wh.skipped, SKIPPED_SCHEMA))
+    seen = marks.groupBy("source", "period").agg(F.max(F.struct("landed_at", "file_id")).alias("_mark"))
 
     versions = landing.select("file_id", "source", "period", "file_name", "landed_at").join(
         plan.select("source", "period"), ["source", "period"], "left_semi"
@@ -256,10 +299,10 @@ def refresh(
     )
     if force:
         newest = newest_version(versions.select("source", "period", "file_id", "landed_at"))
-        new = new.select("file_id").union(newest.select("file_id")).distinct()
-    # The new versions grow with arrivals, so the join strategy is left to adaptive
-    # execution (it broadcasts the id list when its measured size is small).
-    candidates = landing.join(new.select("file_id"), "file_id", "left_semi")
+        # What this run recorded before it was stopped is not landed again.
+        recorded = own.where(F.col("fetched_at") == F.lit(clock)).select("file_id")
+        new = new.select("file_id").union(newest.select("file_id").join(recorded, "file_id", "left_anti")).distinct()
+    candidates = pick_versions(landing, new.select("file_id"))
     # One pass over the new versions' bytes: fingerprint and header, then the contract.
     scanned = candidates.select(
         "file_id",
@@ -279,8 +322,11 @@ def refresh(
     decided = ingest.chain_decisions(hashed, latest, own, force)
     # Per-run decisions are written once and read back: later steps reuse them and
     # they cut the lineage back to the file contents.
-    decided.write.parquet(f"{runs}/decisions")
-    decided = spark.read.parquet(f"{runs}/decisions")
+    if new.isEmpty():
+        decided = spark.createDataFrame([], decided.schema)
+    else:
+        decided.write.parquet(f"{runs}/decisions")
+        decided = spark.read.schema(decided.schema).parquet(f"{runs}/decisions")
     ok = decided.filter(F.col("status") == "ok")
     todo = ok.agg(
         F.count(F.lit(1)).alias("new"),
@@ -292,7 +338,7 @@ def refresh(
     if has_new:
         # Landing: the raw zone keeps, per pair, the bytes of its last landed version.
         last_ok = newest_version(ok.select("source", "period", "file_id", "landed_at"))
-        raw_rows = landing.join(F.broadcast(last_ok.select("file_id")), "file_id", "left_semi").select(
+        raw_rows = pick_versions(landing, last_ok.select("file_id")).select(
             "file_id",
             "file_name",
             "landed_at",
@@ -307,27 +353,16 @@ def refresh(
         # Staging: each pair with a new valid version gets that version's rows.
         restage = newest_version(ok.filter("valid").select("source", "period", "file_id", "landed_at"))
         if todo.restage > 0:
-            rows = stage_rows(landing, restage, catalog)
-            markers = restage.select(
-                *[
-                    (F.col(c) if c in ("source", "period", "file_id") else F.lit(MARKER_LINE) if c == "line" else F.lit(None))
-                    .cast(STAGING_SCHEMA[c].dataType)
-                    .alias(c)
-                    for c in STAGE_COLUMNS
-                ]
-            )
-            write_partitions(rows.unionByName(markers), wh.staging, ["source", "period"])
+            write_staging(landing, restage, catalog, wh.staging)
         _stop(stop_after, "staging")
 
         # Quarantine: every new invalid version, once.
         bad = ok.filter(~F.col("valid")).select("file_id", "missing")
         if todo.bad > 0:
-            entries = landing.join(bad, "file_id").select(
+            done = _stored(spark, wh.quarantine, QUARANTINE_SCHEMA).select("file_id")
+            entries = pick_versions(landing, bad.join(done, "file_id", "left_anti"), "inner").select(
                 "file_id", "source", "period", "file_name", "missing", "content"
             )
-            if _exists(spark, wh.quarantine):
-                done = spark.read.parquet(wh.quarantine).select("file_id")
-                entries = entries.join(done, "file_id", "left_anti")
             entries.withColumn("quarantined_at", F.lit(clock).cast("timestamp")).write.mode("append").parquet(
                 wh.quarantine
             )
@@ -338,6 +373,10 @@ def refresh(
         append_manifest(records, wh.manifest)
         _stop(stop_after, "manifest")
 
+    skipped = decided.where("status = 'skipped'").select("file_id", "source", "period", "landed_at")
+    if not skipped.isEmpty():
+        skipped.write.mode("append").parquet(wh.skipped)
+
     manifest = read_manifest(spark, wh.manifest)
     top_seq = manifest.agg(F.max("seq")).first()[0] or 0
     pub = latest_publication(spark, wh)
@@ -350,7 +389,7 @@ def refresh(
     generation_spec = feed_by_label(all_specs, None)
     generation = _feed(staged, generation_spec)
     samples = union_sources(wind, solar)
-    hours = feed_by_label(all_specs, "wind").interval_hours if feed_by_label(all_specs, "wind") else 0.5
+    hours = curtailment_hours(all_specs)
     mart = plant_monthly_mart(samples, generation, hours, generation_spec.interval_hours if generation_spec else 1.0)
     mart_path = wh.path(f"marts/plant_monthly/{attempt}")
     write_mart(mart, mart_path)

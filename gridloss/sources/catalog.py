@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CATALOG_COLUMNS = (
@@ -136,3 +136,12 @@ def load_plan(
         F.concat(F.lit("raw/"), F.col("source"), F.lit("/"), period, F.lit(".csv")).alias("raw_path"),
     )
     return plan.dropDuplicates(["source", "period"])
+
+
+def curtailment_hours(specs: dict[str, FeedSpec]) -> float | Column:
+    """Sample length of the curtailment feeds: one number, or a column by ``source`` if they differ."""
+    feeds = [feed_by_label(specs, label) for label in ("wind", "solar")]
+    hours = {f.source_label: f.interval_hours for f in feeds if f is not None}
+    if len(set(hours.values())) <= 1:
+        return next(iter(hours.values()), 0.5)
+    return F.when(F.col("source") == "wind", F.lit(hours["wind"])).otherwise(F.lit(hours["solar"]))

@@ -53,8 +53,11 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_manifest(records: DataFrame, path: str) -> None:
-    """Append records as one JSON-lines file; earlier files are never rewritten."""
-    conform(records).coalesce(1).write.mode("append").json(path)
+    """Append records as JSON lines; earlier files are never rewritten.
+
+    The records of a feed-month share a file, so a killed write leaves all of them or none.
+    """
+    conform(records).repartition("source", "period").write.mode("append").json(path)
 
 
 def manifest_latest(log: DataFrame) -> DataFrame:

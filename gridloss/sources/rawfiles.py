@@ -72,25 +72,27 @@ def missing_columns(required: Column, header: Column) -> Column:
     return F.filter(required, lambda r: ~F.array_contains(names, r))
 
 
-def schema_contract(files: DataFrame, catalog: DataFrame, delimiter: str = ";") -> DataFrame:
-    """Per version: the required columns of its feed missing from its header.
+def with_contract(files: DataFrame, catalog: DataFrame, delimiter: str = ";") -> DataFrame:
+    """Each version with ``missing``, the required columns its header lacks, and ``valid``.
 
-    ``catalog`` is the feed catalog (a handful of rows, broadcast).  A version of an
-    unknown feed misses everything: ``missing`` is NULL and ``valid`` false.
+    ``catalog`` is the feed catalog (a handful of rows, broadcast), so file bytes stay in
+    the task that read them.  A version of an unknown feed misses everything: ``missing``
+    is NULL and ``valid`` false.
     """
     contracts = F.broadcast(catalog.select("source", "required_columns"))
-    scanned = files.select(
-        "file_id", "source", "period", header_fields(F.col("content"), delimiter).alias("header")
-    )
-    joined = scanned.join(contracts, "source", "left")
-    missing = missing_columns(F.col("required_columns"), F.col("header"))
-    return joined.select(
-        "file_id",
-        "source",
-        "period",
-        missing.alias("missing"),
-        F.coalesce(F.size(missing) == 0, F.lit(False)).alias("valid"),
-    )
+    missing = missing_columns(F.col("required_columns"), header_fields(F.col("content"), delimiter))
+    checked = files.join(contracts, "source", "left").select(*files.columns, missing.alias("missing"))
+    return checked.withColumn("valid", F.coalesce(F.size("missing") == 0, F.lit(False)))
+
+
+def valid_files(files: DataFrame, catalog: DataFrame, delimiter: str = ";") -> DataFrame:
+    """The versions that keep their feed's contract, as they are."""
+    return with_contract(files, catalog, delimiter).filter("valid").select(*files.columns)
+
+
+def schema_contract(files: DataFrame, catalog: DataFrame, delimiter: str = ";") -> DataFrame:
+    """Per version: the required columns of its feed missing from its header."""
+    return with_contract(files, catalog, delimiter).select("file_id", "source", "period", "missing", "valid")
 
 
 def _column_positions(header: Column) -> list[Column]:

@@ -1,6 +1,7 @@
 """The refresh run: arrival order, reruns, restarts, revisions, quarantine and the gate."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from gridloss.operators.marts import plant_monthly_mart
 from gridloss.operators.quality import DataQualityError
 from gridloss.operators.staging import stage_write_rows
 from gridloss.plans import warehouse as W
-from gridloss.sources.manifest import read_manifest
+from gridloss.sources.manifest import append_manifest, read_manifest
 from tests import landing as L
 from tests.helpers import same_rows
 
@@ -97,12 +98,18 @@ def test_one_batch_equals_one_run_per_arrival(spark, scratch):
     assert seqs == sorted(seqs) and len(set(seqs)) == len(seqs)
 
 
-def test_rerun_without_new_versions_changes_nothing(spark, wh):
+def _files(wh):
+    return sorted(str(p) for p in Path(wh.root).rglob("*"))
+
+
+def test_rerun_without_new_versions_writes_nothing(spark, wh):
     first = _refresh(spark, wh, _landing(spark))
     before = (_manifest(spark, wh), W.published_runs(spark, wh).count())
+    files = _files(wh)
     again = _refresh(spark, wh, _landing(spark), clock=CLOCK + dt.timedelta(days=1))
     assert (_manifest(spark, wh), W.published_runs(spark, wh).count()) == before
     assert same_rows(first, again)
+    assert _files(wh) == files
 
 
 @pytest.fixture(scope="module")
@@ -124,6 +131,42 @@ def test_restart_after_any_step_ends_as_one_run(spark, scratch, step, uninterrup
     assert sorted(r.file_id for r in spark.read.parquet(wh.quarantine).collect()) == [5, 10]
 
 
+def _earlier_log(spark):
+    rows = [(i, L.WIND, f"2024-{i:02d}", f"{L.BASE}/{i}", "00", 10, 1, "ok", CLOCK) for i in range(1, 12)]
+    return spark.createDataFrame(rows, "seq long, source string, period string, url string, sha256 string, bytes long, rows long, status string, fetched_at timestamp")
+
+
+def test_leftovers_of_killed_writes_do_not_count(spark, scratch, uninterrupted):
+    expected, manifest_rows = uninterrupted
+    wh = W.Warehouse(f"{scratch}/killed")
+    for folder in ("raw", "staging", "quarantine", "manifest", "skipped", "published", "marts", "reports", "runs"):
+        Path(wh.path(folder), "_temporary", "0").mkdir(parents=True)
+    got = _refresh(spark, wh, _landing(spark), seed_manifest=_earlier_log(spark))
+    assert same_rows(got, expected)
+    log = read_manifest(spark, wh.manifest)
+    assert log.where("file_id is null").count() == 11
+    assert log.where("file_id is not null").count() == len(manifest_rows)
+
+
+def test_half_written_earlier_records_are_completed(spark, scratch):
+    wh = W.Warehouse(f"{scratch}/seed")
+    append_manifest(_earlier_log(spark).where("seq < 5"), wh.manifest)
+    _refresh(spark, wh, _landing(spark, upto=2), seed_manifest=_earlier_log(spark))
+    log = read_manifest(spark, wh.manifest).where("file_id is null")
+    assert sorted(r.seq for r in log.collect()) == list(range(1, 12))
+
+
+def test_forced_run_started_again_records_nothing_twice(spark, wh):
+    _refresh(spark, wh, _landing(spark))
+    later = CLOCK + dt.timedelta(days=2)
+    with pytest.raises(W.RefreshStopped):
+        _refresh(spark, wh, _landing(spark), clock=later, force=True, stop_after="manifest")
+    before = _manifest(spark, wh)
+    _refresh(spark, wh, _landing(spark), clock=later, force=True)
+    assert _manifest(spark, wh) == before
+    assert W.latest_publication(spark, wh).published_at is not None
+
+
 def test_stopped_run_keeps_the_previous_report(spark, wh):
     _refresh(spark, wh, _landing(spark, upto=4))
     before = W.latest_publication(spark, wh)
