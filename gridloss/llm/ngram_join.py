@@ -6,7 +6,9 @@ these are found first:
 
 Columns are dealt into so many parts that two similar documents cannot differ in all of
 them.  Documents that agree in a whole part are candidates for each other; everything else
-has too little overlap for its sizes.  Candidate groups are multiplied block by block: a
+has too little overlap for its sizes.  N-grams that very many documents hold are left out of
+the parts where a document has enough others, or all documents with a well-known passage
+would become candidates.  Candidate groups are multiplied block by block: a
 block of rows meets another one, overlap counts are added up over blocks of columns, and
 pairs below the bound that follows from their sizes are discarded.
 
@@ -17,6 +19,7 @@ each row's linked group, not its pairs, so large groups of near copies stay smal
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -36,20 +39,32 @@ BLOCK_COLUMNS = 4096
 # Rows of small candidate groups that one task group multiplies.
 ROWS_PER_GROUP = 512
 
+# Joined sides with at most so many small rows are broadcast; larger ones are shuffled.
+BROADCAST_ROWS = 1_000_000
+
+# N-grams are counted in so many slots, which travel in blocks.  A slot is common if it
+# is filled once in so many documents beyond the average, and at least so often.
+SLOT_BITS = 22
+SLOT_BLOCKS = 64
+COMMON_ONE_IN = 2500
+COMMON_LEAST = 8
+
 _DESCRIBED = "bucket int, key binary, doc binary, at binary"
 
-# Up to so many parts, agreement in an empty part is followed up too.  With more of them,
-# documents similar enough agree in several parts, and the odds that none of those holds an
-# n-gram are those of a hash collision.
+# Up to so many parts, agreement in an empty part is followed up too: documents with the same
+# empty part are dealt anew among themselves, up to so many times.  With more parts,
+# documents similar enough agree in several, and the odds that none of those holds an n-gram
+# are those of a hash collision.
 FEW_PARTS = 32
+DEALT_ANEW = 4
 
 # Besides part keys by bucket, rows with these bucket numbers (or the number of buckets,
 # for links found inside a slice) describe documents.
-_EMPTY, _INFO = -1, -2
+_INFO = -1
 
 
-def ngram_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each text's distinct n-grams with A-Z in lower case, and where each text's begin.
+def ngrams(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all n-grams with A-Z in lower case, and the text each stands in.
 
     A text with fewer than ``size`` words has one n-gram, all its words; without words, none.
     """
@@ -59,12 +74,86 @@ def ngram_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(words.first)
     short = np.flatnonzero((counts > 0) & (counts < size))
     hashes = np.concatenate([span_hash(sums, starts, starts + size), span_hash(sums, words.first[short], words.first[short + 1])])
-    owner = np.concatenate([owner, short])
+    return hashes, np.concatenate([owner, short])
+
+
+def ngram_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's distinct :func:`ngrams`, and where each text's begin."""
+    hashes, owner = ngrams(texts, size)
     order = np.lexsort((hashes, owner))
     hashes, owner = hashes[order], owner[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    return hashes[new], np.searchsorted(owner[new], np.arange(len(counts) + 1))
+    return hashes[new], np.searchsorted(owner[new], np.arange(len(texts.offsets)))
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (mix(hashes + np.uint64(0x51ED27)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def common_slots(texts: DataFrame, size: int) -> np.ndarray:
+    """Which slots hold n-grams of very many documents, as packed bits.
+
+    The counts have a fixed size for each task, and the result has one for all of them.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, docs = np.zeros(1 << SLOT_BITS, np.int32), 0
+        for batch in batches:
+            docs += len(batch)
+            for t in slices(batch.column("text")):
+                np.add.at(seen, _slots(ngrams(t, size)[0]), 1)
+        if docs:
+            kind = np.min_scalar_type(seen.max())
+            counts = [zlib.compress(block.tobytes(), 1) for block in seen.astype(kind).reshape(SLOT_BLOCKS, -1)]
+            yield pa.RecordBatch.from_pydict(
+                {"block": pa.array(range(SLOT_BLOCKS), pa.int32()), "docs": pa.array([docs] * SLOT_BLOCKS, pa.int64()),
+                 "kind": [kind.str] * SLOT_BLOCKS, "counts": pa.array(counts, pa.binary())}
+            )
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        docs: dict[int, int] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                counts = np.frombuffer(zlib.decompress(row["counts"]), row["kind"]).astype(np.int64)
+                sums[row["block"]] = sums.get(row["block"], 0) + counts
+                docs[row["block"]] = docs.get(row["block"], 0) + row["docs"]
+        bits = [np.packbits(c >= c.mean() + max(docs[b] / COMMON_ONE_IN, COMMON_LEAST)).tobytes() for b, c in sums.items()]
+        yield pa.RecordBatch.from_pydict({"block": pa.array(list(sums), pa.int32()), "bits": pa.array(bits, pa.binary())})
+
+    counted = texts.select("text").mapInArrow(count, "block int, docs long, kind string, counts binary")
+    common = np.zeros((SLOT_BLOCKS, (1 << SLOT_BITS) // SLOT_BLOCKS // 8), np.uint8)
+    for block, bits in counted.repartition("block").mapInArrow(choose, "block int, bits binary").collect():
+        common[block] = np.frombuffer(bits, np.uint8)
+    return common.ravel()
+
+
+def _part_keys(
+    hashes: np.ndarray, first: np.ndarray, docs: np.ndarray, counts: np.ndarray, names: np.ndarray, times: int = 0
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys of ``docs`` for the parts that their n-grams are dealt into, and whose they are.
+
+    Each document has its own number of parts and the name of the group it is compared in.
+    """
+    sizes = np.diff(first)[docs]
+    owner = np.repeat(np.arange(len(docs)), sizes)
+    held = hashes[np.arange(len(owner)) + np.repeat(first[docs] - np.cumsum(sizes) + sizes, sizes)]
+    offset = np.cumsum(counts) - counts
+    salt = np.uint64(0xD6E8FEB86659FD93 >> times)
+    at = offset[owner] + (mix(held ^ salt) % counts[owner].astype(np.uint64)).astype(np.int64)
+    sums = np.zeros(int(counts.sum()), np.uint64)
+    filled = np.zeros(len(sums), bool)
+    np.add.at(sums, at, mix(held + np.uint64(0xA5A5)))
+    filled[at] = True
+    owner = np.repeat(np.arange(len(docs)), counts)
+    names = mix(names[owner] + (np.arange(len(sums)) - offset[owner]).astype(np.uint64))
+    empty = ~filled & (counts[owner] <= FEW_PARTS)
+    used = filled | empty if times == DEALT_ANEW else filled
+    yield mix(sums ^ names)[used], docs[owner[used]]
+    if times < DEALT_ANEW and empty.any():
+        owner = owner[empty]
+        yield from _part_keys(hashes, first, docs[owner], counts[owner], names[empty], times + 1)
 
 
 class Parts:
@@ -100,23 +189,27 @@ class Parts:
         enough = np.interp(differences, some * np.log(some / 28), some) * 1.001 + 1
         return np.minimum(differences + 1, np.ceil(enough)).astype(np.int64)
 
-    def keys(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For both bands of every document: keys of its parts, documents, part names, and which are filled or count as empty."""
+    def keys(self, hashes: np.ndarray, first: np.ndarray, common: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Keys of parts for both bands of every document, and whose they are.
+
+        ``common`` marks n-grams to leave out.  Documents made of them for the most part
+        are keyed with all n-grams instead.  Shares of linked documents differ by less than
+        1 - percent / 100, so documents within half of that around the middle get both kinds
+        of keys, and linked ones always have one kind in common.  Few parts hold all n-grams.
+        """
         sizes = np.diff(first)
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        spread, content = mix(hashes ^ np.uint64(0xD6E8FEB86659FD93)), mix(hashes + np.uint64(0xA5A5))
+        held = np.concatenate([[0], np.cumsum(common)])[first]
+        share = np.diff(held) / np.maximum(sizes, 1)
+        margin = (1 - self.percent / 100) / 2 + 1e-6
         for shift in (0, 1):
             bands = self.bands(sizes) + shift
-            counts = np.where(sizes > 0, self.parts(bands), 0)
-            offset = np.cumsum(counts) - counts
-            part = (spread % counts[owner].astype(np.uint64)).astype(np.int64)
-            sums = np.zeros(int(counts.sum()), np.uint64)
-            filled = np.zeros(len(sums), bool)
-            np.add.at(sums, offset[owner] + part, content)
-            filled[offset[owner] + part] = True
-            docs = np.repeat(np.arange(len(sizes)), counts)
-            names = (bands[docs] << 40) + np.arange(len(sums)) - offset[docs]
-            yield mix(sums ^ mix(names.astype(np.uint64))), docs, names, filled, ~filled & (counts[docs] <= FEW_PARTS)
+            parts = self.parts(bands)
+            few = parts <= FEW_PARTS
+            names = mix(2 * bands.astype(np.uint64))
+            docs = np.flatnonzero((sizes > 0) & (few | (share >= 0.5 - margin)))
+            yield from _part_keys(hashes, first, docs, parts[docs], names[docs])
+            docs = np.flatnonzero((sizes > 0) & ~few & (share <= 0.5 + margin))
+            yield from _part_keys(hashes[~common], first - held, docs, parts[docs], ~names[docs])
 
 
 def _stars(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +226,7 @@ def _stars(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return links, once
 
 
-def _describe(texts: Texts, ids: np.ndarray, size: int, parts: Parts, buckets: int) -> pa.Table:
+def _describe(texts: Texts, ids: np.ndarray, size: int, parts: Parts, buckets: int, common: np.ndarray) -> pa.Table:
     """Everything the join needs to know of a slice: sizes, set hashes, part keys and links inside it."""
     hashes, first = ngram_sets(texts, size)
     sizes = np.diff(first)
@@ -141,16 +234,16 @@ def _describe(texts: Texts, ids: np.ndarray, size: int, parts: Parts, buckets: i
     whole = np.zeros((2, len(sizes)), np.uint64)
     for i, salt in enumerate((0x1234567, 0x89ABCDE)):
         np.add.at(whole[i], owner, mix(hashes ^ np.uint64(salt)))
-    keys, docs, names, filled, empty = map(np.concatenate, zip(*parts.keys(hashes, first)))
+    keys, docs = map(np.concatenate, zip(*parts.keys(hashes, first, common[_slots(hashes)])))
     docs = ids[docs]
-    links, once = _stars(keys[filled], docs[filled])
-    keys_once, docs_once = keys[filled][once], docs[filled][once]
-    to = np.concatenate([(keys_once % np.uint64(buckets)).astype(np.int32), np.full(len(links), buckets, np.int32),
-                         np.full(int(empty.sum()), _EMPTY, np.int32), np.full(2 * len(ids), _INFO, np.int32)])
+    links, once = _stars(keys, docs)
+    keys, docs = keys[once], docs[once]
+    to = np.concatenate([(keys % np.uint64(buckets)).astype(np.int32), np.full(len(links), buckets, np.int32),
+                         np.full(2 * len(ids), _INFO, np.int32)])
     info = np.concatenate([whole[0], whole[1]])
     # Half of a part's key is enough to find candidates, which are compared in any case.
-    key = np.concatenate([keys_once >> np.uint64(32), links[:, 1].astype(np.uint64), names[empty].astype(np.uint64), info])
-    doc = np.concatenate([docs_once, links[:, 0], docs[empty], ids, ids])
+    key = np.concatenate([keys >> np.uint64(32), links[:, 1].astype(np.uint64), info])
+    doc = np.concatenate([docs, links[:, 0], ids, ids])
     at = np.concatenate([np.zeros(len(to) - 2 * len(ids), np.int32), sizes, sizes]).astype(np.int32)
     parts_only = to >= 0
     parts_only &= to < buckets
@@ -201,11 +294,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
+    common_bits = spark.sparkContext.broadcast(common_slots(texts, size))
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = np.unpackbits(common_bits.value).astype(bool)
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for t in slices(batch.column("text")):
-                yield from _describe(t, ids[t.row : t.row + len(t.offsets) - 1], size, parts, buckets).to_batches()
+                yield from _describe(t, ids[t.row : t.row + len(t.offsets) - 1], size, parts, buckets, common).to_batches()
 
     texts.where("doc_id is not null").mapInArrow(describe, _DESCRIBED).write.parquet(f"{path}/described")
     described = spark.read.schema(_DESCRIBED).parquet(f"{path}/described")
@@ -238,19 +334,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     met = described.where(f"bucket >= 0 and bucket < {buckets}").repartition("bucket").sortWithinPartitions("bucket")
     candidates = components(local.union(met.mapInArrow(links, "a long, b long")))
 
-    def empties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in packed_rows(batches):
-            names, ids = joined([row], "key").view(np.int64), joined([row], "doc")
-            yield pa.RecordBatch.from_arrays([pa.array(-1 - names), pa.array(ids)], ["cluster", "doc_id"])
-
-    # Documents that agree in an empty part are a candidate group of their own.
-    agreed = described.where(F.col("bucket") == _EMPTY).mapInArrow(empties, "cluster long, doc_id long")
     members = (
-        candidates.select(F.col("component").alias("cluster"), F.col("node").alias("doc_id")).union(agreed)
+        candidates.select(F.col("component").alias("cluster"), F.col("node").alias("doc_id"))
         .join(owners.select(F.col("owner").alias("doc_id"), "n_ngrams"), "doc_id")
         # Only neighbouring size bands can be linked, so a group falls into one for each pair.
         .select(F.explode(F.array(parts.band(F.col("n_ngrams")), parts.band(F.col("n_ngrams")) + 1)).alias("band"), "cluster", "doc_id")
-        .select(F.xxhash64("cluster", "band").alias("cluster"), "doc_id").distinct()
+        .select(F.xxhash64("cluster", "band").alias("cluster"), "doc_id")
     )
     members.write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
@@ -263,7 +352,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     dealt = (
         members.join(clusters, "cluster").select("cluster", "doc_id", blocks.alias("blocks"))
         .select("cluster", "doc_id", "blocks", own.alias("own"), other)
-        .select("cluster", "doc_id", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "blocks")
+        .select("cluster", "doc_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "blocks")
         .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(groups)))
                     .otherwise(F.xxhash64("cluster", "i", "j")))
     )
@@ -273,16 +362,27 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             for t in slices(batch.column("text")):
                 hashes, first = ngram_sets(t, size)
                 sets = [hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
+                some = batch.slice(t.row, len(sets))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(t.row, len(sets)), pa.array(sets, pa.binary())], ["doc_id", "ngrams"]
+                    [some.column("doc_id"), some.column("places"), pa.array(sets, pa.binary())], ["doc_id", "places", "ngrams"]
                 )
 
-    wanted = dealt.select("doc_id").distinct()
-    row_sets = texts.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(shingled, "doc_id long, ngrams binary")
+    place = "struct<task:long,cluster:long,i:int,j:int>"
+    dealt.groupBy("doc_id").agg(
+        F.collect_list(F.struct("task", "cluster", "i", "j").cast(place)).alias("places")
+    ).write.parquet(f"{path}/places")
+    places = spark.read.parquet(f"{path}/places")
+    n_places = places.select(F.sum(F.size("places"))).first()[0] or 0
+    row_sets = (
+        texts.join(F.broadcast(places) if n_places <= BROADCAST_ROWS else places, "doc_id").select("doc_id", "places", "text")
+        .mapInArrow(shingled, f"doc_id long, places array<{place}>, ngrams binary")
+        .select("doc_id", "ngrams", F.explode("places").alias("place"))
+        .select("place.*", "doc_id", "ngrams")
+    )
 
     def product(table: pa.Table) -> pa.Table:
         found = [np.zeros((0, 2), np.int64)]
-        rows = sorted(table.select(["cluster", "i", "j", "doc_id", "own", "ngrams"]).to_pylist(),
+        rows = sorted(table.select(["cluster", "i", "j", "doc_id", "ngrams"]).to_pylist(),
                       key=lambda r: (r["cluster"], r["i"], r["j"], r["doc_id"]))
         for _, group in groupby(rows, lambda r: (r["cluster"], r["i"], r["j"])):
             group = list(group)
@@ -294,10 +394,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         links = np.concatenate(found)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
-    similar = components(
-        dealt.join(row_sets, "doc_id").select("task", "cluster", "i", "j", "doc_id", "own", "ngrams")
-        .groupBy("task").applyInArrow(product, "a long, b long")
-    )
+    similar = components(row_sets.groupBy("task").applyInArrow(product, "a long, b long"))
     classes = (
         owners.join(similar.select(F.col("node").alias("owner"), "component"), "owner", "left")
         .select("h1", "h2", "n_ngrams", F.coalesce("component", "owner").alias("component_id"))

@@ -71,16 +71,25 @@ def test_similar_documents_are_linked(documents, odd_texts, size, percent):
     for i in range(30):
         text[i * 4] = f"changed{i}"
         rows.append((100 + i, " ".join(text)))
+    # A passage that many texts hold, as a small or a large part of them, each with a near copy.
+    for i in range(24):
+        text = [*prose(3, 150).split(), *prose(50 + i, 40 + 15 * i).split()]
+        rows.append((200 + 2 * i, " ".join(text)))
+        text[170:172] = ["other", "words"]
+        rows.append((201 + 2 * i, " ".join(text)))
+    # Short texts, whose parts are often empty, each with a near copy.
+    for i in range(60):
+        text = prose(100 + i, 5 + 2 * i)
+        rows += [(300 + 2 * i, text), (301 + 2 * i, text + " more")]
     sets = {}
     for i, t in rows:
         w = _words((t or "").translate(LOWER))
         sets[i] = {tuple(w[j : j + size]) for j in range(max(1, len(w) - size + 1))} if w else set()
     group = {i: i for i in sets}
+    linked = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+        for a, b in linked:
+            group[a] = group[b] = min(group[a], group[b])
     assert _by_id(similar_documents(documents(rows), size, percent)) == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
