@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloss.functions.energy import curtailed_energy, month_bucket, rnd, round_exact
+from gridloss.functions.energy import curtailed_energy, is_flagged, month_bucket, rnd, round_exact
 from gridloss.operators import sqltext as sql
 from gridloss.operators.feeds import HALF_HOUR, UNION_COLUMNS, has_plant_id
 from gridloss.operators.marts import curtailment_rate
@@ -102,6 +102,31 @@ def state_monthly_breakdown(mart: DataFrame) -> DataFrame:
     )
 
 
+def reason_share_by_region(samples: DataFrame, code_labels: DataFrame, hours: float | Column = HALF_HOUR) -> DataFrame:
+    """Curtailed GWh per (grid region, month, reason code) and its share of the region's month.
+
+    A region without a label is named by its code.  ``share`` is NULL where nothing was
+    curtailed in the region's month.
+    """
+    totals = (
+        samples.filter(is_flagged("cod_razaorestricao")).select(
+            F.col("id_subsistema").alias("region"),
+            month_bucket("din_instante").alias("month"),
+            F.col("cod_razaorestricao").alias("code"),
+            curtailed_energy(hours, gated=False, exact=True).alias("mwh"),
+        )
+        .groupBy("region", "month", "code")
+        .agg(F.sum("mwh").cast("double").alias("mwh"))
+    )
+    names = code_labels.where("kind = 'subsystem'").groupBy(F.col("code").alias("region")).agg(F.min("label").alias("name"))
+    # A handful of codes per region and month: the window runs over a tiny result.
+    total = F.sum("mwh").over(Window.partitionBy("region", "month"))
+    return totals.withColumn("share", F.when(total > 0, F.col("mwh") / total)).join(names, "region", "left").select(
+        "region", F.coalesce("name", "region").alias("region_name"), "month", "code",
+        (F.col("mwh") / 1000).alias("curtailed_gwh"), "share",
+    )
+
+
 def hourly_profile(flagged: DataFrame, hours: float | Column = HALF_HOUR) -> DataFrame:
     """Curtailment by hour of day: flagged samples and curtailed MWh per (source, hour).
 

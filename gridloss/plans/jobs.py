@@ -263,6 +263,12 @@ def state_monthly_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics.state_monthly_breakdown(Inputs(spark, root).mart)
 
 
+def reason_share_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each restriction reason in the curtailed energy of every grid region and month."""
+    inputs = Inputs(spark, root)
+    return diagnostics.reason_share_by_region(inputs.samples, inputs.code_labels, inputs.curtailment_hours)
+
+
 def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
     """Curtailed MWh and flagged samples per source and hour of day."""
     inputs = Inputs(spark, root)
