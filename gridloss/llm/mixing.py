@@ -13,7 +13,7 @@ from the totals of earlier steps instead of being stored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,8 @@ SLACK = 0.05
 # Shares of tokens wanted from sound, low-quality and toxic text.
 DOMAINS = ("sound", "junk", "toxic")
 WEIGHTS = {"sound": 0.99, "junk": 0.005, "toxic": 0.005}
+# Domains whose share may also be smaller: a lack of them never costs other text.
+LIMITED = frozenset({"junk", "toxic"})
 
 
 def label_domain() -> Column:
@@ -84,7 +86,7 @@ class DomainModel:
         self.mean, self.scale = (x.mean(0), x.std(0) + 1e-3) if len(x) else (np.float32(0), np.float32(1))
         width = x.shape[1] if len(x) else 1
         self.weights = np.zeros((width + 1, len(domains)))
-        self.seen = len(x) > 0
+        self.seen = len(set(y.tolist())) > 1
         if self.seen:
             self._fit(self._standard(x), np.eye(len(domains))[y])
 
@@ -105,7 +107,7 @@ class DomainModel:
         self.weights = w
 
     def probabilities(self, texts: Texts) -> np.ndarray:
-        """One row per text; with nothing learned, every domain is equally likely."""
+        """One row per text; where fewer than two domains were seen, all are equally likely."""
         if not self.seen:
             return np.full((len(texts.offsets) - 1, len(self.domains)), 1 / len(self.domains))
         return _softmax(self._standard(_inputs(texts, self.vocabulary)) @ self.weights)
@@ -184,10 +186,14 @@ def _rate(steps: list[list[float]], size: float, pull: float) -> Column:
     return F.aggregate(history, F.lit(1.0), lambda r, g: F.greatest(F.lit(0.0), r - size * (along(g) + pull * (r - 1))))
 
 
-def fit_rates(members: DataFrame, weights: list[float], rounds: int = ROUNDS, pull: float = PULL) -> Column:
+def fit_rates(
+    members: DataFrame, weights: list[float], limited: list[bool], rounds: int = ROUNDS, pull: float = PULL
+) -> Column:
     """Rates over ``members`` (``n_words``, ``posterior``) whose domain totals have shares ``weights``.
 
     The budget is the largest at which no domain has to be repeated to meet its share.
+    ``limited`` marks the domains whose weight is an upper limit: they do not lower the
+    budget, and only what they have beyond their share counts as an error.
     Every step aggregates all documents into one total per domain.
     """
     k = len(weights)
@@ -201,13 +207,14 @@ def fit_rates(members: DataFrame, weights: list[float], rounds: int = ROUNDS, pu
     if not words:
         return F.lit(1.0)
     wanted = np.array(weights, float) / sum(weights)
-    budget = min(there[i] / wanted[i] for i in range(k) if wanted[i] and there[i])
+    budget = min((there[i] / wanted[i] for i in range(k) if wanted[i] and there[i] and not limited[i]), default=words)
     # In units of each domain's own size, so that small domains are met as closely as large ones.
     own = np.maximum(there, 1e-6 * words)
     target, size, steps = wanted * budget / own, 1 / (k + pull), []
     now = there / own
     for _ in range(rounds):
-        steps.append([float(g) for g in now - target])
+        error = now - target
+        steps.append([float(g) for g in np.where(limited, np.maximum(error, 0), error)])
         after = totals(_rate(steps, size, pull)) / own
         done = np.abs(after - now).max() < 1e-4
         now = after
@@ -216,25 +223,30 @@ def fit_rates(members: DataFrame, weights: list[float], rounds: int = ROUNDS, pu
     return _rate(steps, size, pull)
 
 
-def mix_to_weights(docs: DataFrame, labels: DataFrame, weights: Mapping[str, float] = WEIGHTS) -> DataFrame:
+def mix_to_weights(
+    docs: DataFrame, labels: DataFrame, weights: Mapping[str, float] = WEIGHTS, limited: Collection[str] = LIMITED
+) -> DataFrame:
     """Per row of ``docs``: its domain memberships, its rate and the copies to take.
 
     ``labels`` needs ``doc_id`` and ``domain``.  Returns ``doc_id``, ``n_words``,
     ``posterior`` (in the order of ``weights``), ``rate`` and ``copies``: the rate's whole
     part, plus one for a share of documents that equals its fraction, picked by a hash of
     the id.  NULL and empty texts have no words and count for nothing, but get a rate like
-    all others.  Without labels every rate is the same.  An empty table gives an empty one.
+    all others.  The weights of ``limited`` domains are upper limits.  Labels of fewer than
+    two domains tell nothing apart: every rate is 1.  An empty table gives an empty one.
     """
     spark = docs.sparkSession
     path = new_run_folder(spark, "memberships")
-    domain_posteriors(docs, fit_domains(docs, labels, tuple(weights))).write.parquet(path)
+    model = fit_domains(docs, labels, tuple(weights))
+    domain_posteriors(docs, model).write.parquet(path)
     members = spark.read.parquet(path)
+    rate = fit_rates(members, list(weights.values()), [d in limited for d in weights]) if model.seen else F.lit(1.0)
     near = F.round("rate")
     drawn = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1_000_000)) / 1_000_000
     copies = F.when(F.abs(F.col("rate") - near) <= SLACK, near).otherwise(
         F.floor("rate") + (drawn < F.col("rate") - F.floor("rate")).cast("int")
     )
-    return members.withColumn("rate", fit_rates(members, list(weights.values()))).withColumn("copies", copies.cast("int"))
+    return members.withColumn("rate", rate).withColumn("copies", copies.cast("int"))
 
 
 def document_rates(spark: SparkSession, root: str) -> DataFrame:

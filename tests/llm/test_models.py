@@ -44,6 +44,14 @@ def test_rates_meet_the_weights(labelled):
     assert (rows[rows["doc_id"] % 4 > 0].query("doc_id < 200")["copies"] == 1).all()
 
 
+def test_clean_text_stays_where_unwanted_text_is_rare(documents, spark):
+    # Made-up prose; one row in a hundred is spoilt with symbols for the test.
+    rows = [(i, prose(i, 60) if i % 100 else prose(i, 20).replace(" ", "$$$ ")) for i in range(1000)]
+    domains = spark.createDataFrame([(i, "sound" if i % 100 else "junk") for i, _ in rows], "doc_id long, domain string")
+    found = {r.doc_id: r for r in mix_to_weights(documents(rows), domains, {"sound": 0.9, "junk": 0.1}).collect()}
+    assert all(r.copies == 1 for r in found.values())
+
+
 def test_rates_without_rows_or_labels(documents, labelled):
     docs, labels = labelled
     domains = labels.select("doc_id", F.lit("sound").alias("domain"))
