@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloss.llm.decontamination import find_contamination
-from gridloss.llm.mixing import label_domain, mix_to_weights
+from gridloss.llm.mixing import WEIGHTS, label_domain, mix_to_weights
 from gridloss.llm.ngram_join import similar_documents
 from gridloss.llm.quality import fit_quality, quality_cut, score_quality
 from gridloss.llm.token_files import store_tokens
@@ -43,9 +43,9 @@ def drop_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """As many copies of each document as its rate asks for; toxic text all but goes."""
+    """As many copies of each document as its rate asks for; toxic text goes."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", label_domain().alias("domain"))
-    copies = mix_to_weights(docs, labels).where("copies <> 1").select("doc_id", "copies")
+    copies = mix_to_weights(docs, labels, WEIGHTS | {"toxic": 0.0}).where("copies <> 1").select("doc_id", "copies")
     mixed = docs.join(copies.withColumnRenamed("copies", "__copies"), "doc_id", "left")
     times = F.array_repeat(F.lit(1), F.coalesce("__copies", F.lit(1)))
     return mixed.withColumn("__copy", F.explode(times)).select(docs.columns)

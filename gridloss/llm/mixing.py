@@ -193,7 +193,8 @@ def fit_rates(
 
     The budget is the largest at which no domain has to be repeated to meet its share.
     ``limited`` marks the domains whose weight is an upper limit: they do not lower the
-    budget, and only what they have beyond their share counts as an error.
+    budget, and only what they have beyond their share counts as an error.  Domains of
+    weight 0 have no say.
     Every step aggregates all documents into one total per domain.
     """
     k = len(weights)
@@ -214,7 +215,7 @@ def fit_rates(
     now = there / own
     for _ in range(rounds):
         error = now - target
-        steps.append([float(g) for g in np.where(limited, np.maximum(error, 0), error)])
+        steps.append([float(g) for g in np.where(limited, np.maximum(error, 0), error) * (wanted > 0)])
         after = totals(_rate(steps, size, pull)) / own
         done = np.abs(after - now).max() < 1e-4
         now = after
@@ -234,13 +235,21 @@ def mix_to_weights(
     the id.  NULL and empty texts have no words and count for nothing, but get a rate like
     all others.  The weights of ``limited`` domains are upper limits.  Labels of fewer than
     two domains tell nothing apart: every rate is 1.  An empty table gives an empty one.
+
+    A weight of 0 removes a domain: a document that most likely belongs to it gets rate 0,
+    however rare the domain is.  The others' small doubts about it do not count.
     """
     spark = docs.sparkSession
     path = new_run_folder(spark, "memberships")
     model = fit_domains(docs, labels, tuple(weights))
     domain_posteriors(docs, model).write.parquet(path)
     members = spark.read.parquet(path)
-    rate = fit_rates(members, list(weights.values()), [d in limited for d in weights]) if model.seen else F.lit(1.0)
+    rate = F.lit(1.0)
+    if model.seen:
+        likeliest = F.array_position("posterior", F.array_max("posterior"))
+        removed = likeliest.isin([i + 1 for i, w in enumerate(weights.values()) if not w])
+        fitted = fit_rates(members.where(~removed), list(weights.values()), [d in limited for d in weights])
+        rate = F.when(removed, 0.0).otherwise(fitted)
     near = F.round("rate")
     drawn = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1_000_000)) / 1_000_000
     copies = F.when(F.abs(F.col("rate") - near) <= SLACK, near).otherwise(
