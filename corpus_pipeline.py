@@ -12,21 +12,20 @@ from pyspark.sql import functions as F
 from gridloss.llm.decontamination import find_contamination
 from gridloss.llm.mixing import WEIGHTS, label_domain, mix_to_weights
 from gridloss.llm.ngram_join import similar_documents
-from gridloss.llm.quality import fit_quality, quality_cut, score_quality
+from gridloss.llm.quality import fit_quality, score_quality
 from gridloss.llm.token_files import store_tokens
 from gridloss.plans.workspace import new_run_folder
 from gridloss.sources.tables import read_table
 
-# Scores at or above this are never rejected, however many documents lie below them.
+# Scores at or above this are never rejected, wherever the labelled rows set the cut.
 SURE_SCORE = 0.3
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose quality score lies above the share of low quality among the labels."""
+    """Documents that score as high as the labelled rows worth keeping, however many do not."""
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
-    scored = score_quality(docs, model)
-    cut = min(quality_cut(scored.select("quality_score"), model.reject_share), SURE_SCORE)
-    return scored.where(F.col("quality_score") >= cut).select(docs.columns)
+    cut = min(model.cut, SURE_SCORE)
+    return score_quality(docs, model).where(F.col("quality_score") >= cut).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -71,14 +71,17 @@ def text_features(texts: Texts) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Weights over standardised features, and the curve from scores to probabilities."""
+    """Weights over standardised features, and the curve from scores to probabilities.
+
+    As many labelled rows have a probability under ``cut`` as have label 0.
+    """
 
     mean: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
     slope: float
     intercept: float
-    reject_share: float
+    cut: float
 
     def preference(self, features: np.ndarray) -> np.ndarray:
         """The Bradley-Terry score; 0 for all where there was nothing to learn."""
@@ -114,7 +117,7 @@ def fit_preferences(features: np.ndarray, good: np.ndarray, seed: int = 0) -> Qu
     if not len(features) or good.all() or not good.any():
         share = float(good.mean()) if len(features) else 0.5
         level = float(np.log((share + 1e-3) / (1 - share + 1e-3)))
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0, level, 1 - share)
+        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0, level, 0.0)
     mean, scale = features.mean(0), features.std(0) + 1e-6
     x = np.clip((features - mean) / scale, -8, 8)
     rng = np.random.default_rng(seed)
@@ -124,7 +127,8 @@ def fit_preferences(features: np.ndarray, good: np.ndarray, seed: int = 0) -> Qu
     weights = _newton(differences * signs[:, None], (signs > 0).astype(float), 1e-3)
     scores = x @ weights
     slope, intercept = _newton(np.column_stack([scores, np.ones(len(scores))]), good.astype(float), 1e-4)
-    return QualityModel(mean, scale, weights, float(slope), float(intercept), float(1 - good.mean()))
+    cut = np.sort(_sigmoid(slope * scores + intercept))[np.count_nonzero(~good)]
+    return QualityModel(mean, scale, weights, float(slope), float(intercept), float(cut))
 
 
 def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,12 +184,6 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.select(*others).mapInArrow(scored, schema)
 
 
-def quality_cut(scores: DataFrame, reject_share: float) -> float:
-    """The score below which ``reject_share`` of the rows lie."""
-    cuts = scores.approxQuantile("quality_score", [min(max(reject_share, 0.0), 1.0)], 0.001)
-    return cuts[0] if cuts else 0.0
-
-
 def held_out(doc_id: Column, folds: int = 5) -> Column:
     """True for the fold kept from learning: crc32 of the id as text, modulo ``folds``, is 0."""
     return F.crc32(doc_id.cast("string")) % folds == 0

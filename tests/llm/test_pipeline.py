@@ -34,3 +34,11 @@ def test_clean_documents_survive_all_stages_and_toxic_ones_do_not(spark, folder)
     kept = {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()}
     assert kept >= {i for i in range(1000) if i % 50 != 7 and i % 100 != 3}
     assert not any(i % 100 == 3 for i in kept)
+
+
+def test_low_quality_goes_where_it_is_commoner_than_among_the_labels(spark, documents, folder):
+    # Of the labelled rows one in fifty is spoilt; of these made-up ones, every second.
+    more = [(i, prose(i, 60).replace(" ", "$$$ ") if i % 2 else prose(i, 60)) for i in range(2000, 2400)]
+    docs = documents([*((i, _text(i)) for i in range(1000)), *more])
+    kept = {r.doc_id for r in corpus_pipeline.keep_quality(spark, docs, folder).collect()}
+    assert kept == {i for i in range(1000) if i % 50 != 7} | set(range(2000, 2400, 2))
