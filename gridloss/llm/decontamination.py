@@ -30,19 +30,39 @@ UNITS = (
 PUNCTUATION = ".,;:!?\"'()[]“”‘’«»¿¡"
 SLOTS = ("<name>", "<number>", "<unit>")
 
+# Words that are no names when a sentence opens with them.
+COMMON_WORDS = (
+    "the this that these those there then what which who whom whose when where why how if in on at by for from to of"
+    " with without and or but so as an it its he she they we you his her their our your my is are was were do does did"
+    " has have had can could would should not no some any each every all both after before during between while because"
+    " since until der die das ein eine wie wer wo wann warum wenn im le la les un une que qui quel quelle comment"
+    " combien el los las una qué cuál cuánto cuántos cómo os um uma qual quantos quando como se si"
+).split()
+_NAME = (
+    rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?!(?:{'|'.join(w.capitalize() for w in COMMON_WORDS)})(?!\p{{L}}))"
+    r"\p{Lu}\p{Ll}\p{L}*(?:-\p{L}+)*"
+)
+# Stands for the space between the words of one name.
+JOINER = "\u00a0"
+
+
+def _units(text: Column) -> Column:
+    """``text`` with each name of several words as one word."""
+    return F.regexp_replace(text, rf"({_NAME}) +(?={_NAME})", f"$1{JOINER}")
+
 
 def _words(text: Column) -> Column:
     return F.split(F.btrim(text, F.lit(" \t\n\x0b\x0c\r")), "[ \\t-\\r]+", -1)
 
 
 def template(text: Column) -> Column:
-    """``text`` with one template word for each of its words.
+    """``text``, in which names are joined, with one template word for each of its words.
 
-    A name is a capitalised word inside a sentence; digits with their separators and signs
-    are a number; a unit follows a number.  Other words are in lower case, without
-    punctuation.
+    A name is one or more capitalised words other than ``COMMON_WORDS``; digits with their
+    separators and signs are a number; a unit follows a number.  Other words are in lower
+    case, without punctuation.
     """
-    named = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll},;] .)\p{Ll}\p{L}*", "<name>")
+    named = F.regexp_replace(text, rf"{_NAME}(?:{JOINER}{_NAME})*", "<name>")
     plain = F.translate(F.lower(named), PUNCTUATION, "")
     numbers = F.regexp_replace(plain, r"[$€£+-]*\p{Nd}[\p{Nd}/%-]*", "<number>")
     return F.regexp_replace(numbers, rf"(?<=<number>[ \t-\r])(?:{'|'.join(UNITS)})(?![^ \t-\r])", "<unit>")
@@ -75,8 +95,8 @@ def find_contamination(
     spark = docs.sparkSession
     path = new_run_folder(spark, "contamination")
     items = benchmark.where("item_id is not null and text is not null").select(
-        "item_id", F.col("text").alias("item_text"), _words(template(F.col("text"))).alias("words")
-    )
+        "item_id", _units(F.col("text")).alias("item_text")
+    ).withColumn("words", _words(template(F.col("item_text"))))
     items = items.where(F.size("words") >= window)
     items.select(
         "item_id", (F.size("words") - window + 1).alias("n_item"), F.posexplode(_windows("words", window)).alias("at", "hash")
@@ -84,7 +104,7 @@ def find_contamination(
     item_windows = spark.read.parquet(f"{path}/item_windows")
 
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    doc_windows = texts.select("doc_id", _words(template(F.col("text"))).alias("words")).select(
+    doc_windows = texts.select("doc_id", _words(template(_units(F.col("text")))).alias("words")).select(
         "doc_id", F.posexplode(_windows("words", window)).alias("doc_at", "hash")
     )
     offset = (F.col("doc_at") - F.col("at")).alias("offset")
@@ -106,15 +126,19 @@ def find_contamination(
         lambda i: F.struct(F.get("item_words", i).alias("item"), F.get("doc_words", i + F.col("offset")).alias("doc")),
     )
     bare = lambda text: _words(F.translate(text, PUNCTUATION, ""))
+    # A name may be given in full once and in part elsewhere.
+    parts = lambda value: F.split(value, JOINER)
+    same = lambda a, b: (a == b) | F.arrays_overlap(parts(a), parts(b))
+    consistent = F.forall("slots", lambda s: F.forall("slots", lambda t: (s["item"] != t["item"]) | same(s["doc"], t["doc"])))
     held = (
         texts.join(_joined_side(aligned, aligned.count()), "doc_id")
         .join(items, "item_id")
         .select("doc_id", "item_id", "n_item", "n_windows", "offset", "words",
-                bare(F.col("text")).alias("doc_words"), bare(F.col("item_text")).alias("item_words"))
+                bare(_units(F.col("text"))).alias("doc_words"), bare(F.col("item_text")).alias("item_words"))
         .select("doc_id", "item_id", "n_item", "n_windows", F.array_distinct(slots).alias("slots"))
-        .where(F.size(F.array_distinct(F.col("slots.item"))) == F.size("slots"))
+        .where(consistent)
         .select("doc_id", "item_id", "n_windows", (F.col("n_windows") / F.col("n_item")).alias("share"),
-                F.size(F.filter("slots", lambda s: s["item"] != s["doc"])).alias("n_changed"))
+                F.size(F.filter("slots", lambda s: ~same(s["item"], s["doc"]))).alias("n_changed"))
     )
     best = F.max(F.struct("n_windows", "share", (-F.col("n_changed")).alias("unchanged"))).alias("best")
     return held.groupBy("doc_id", "item_id").agg(best).select(

@@ -90,3 +90,18 @@ def test_questions_with_other_values_are_caught(spark, documents):
     assert found[1] == (7, 1.0, 0) and found[3][:2] == (7, 1.0) and found[3][2] > 0
     assert set(found) <= {1, 2, 3}
     assert find_contamination(docs.limit(0), items).count() == find_contamination(docs, items.limit(0)).count() == 0
+
+
+def _found(spark, documents, texts, item):
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    return {r.doc_id for r in find_contamination(documents(list(enumerate(texts))), items).collect()}
+
+
+def test_names_that_open_sentences_are_slots(spark, documents):
+    item = "Tom has 3 apples. Anna gives him 5 more. How many apples does Tom have now?"
+    again = "{0} has 4 apples. {1} gives him 6 more. How many apples does {2} have now?"
+    texts = [
+        again.format("Ben", "Lena", "Ben"), again.format("Ben Miller", "Lena", "Ben"), again.format("Ben", "Lena", "Lena"),
+        f"Question {item}", prose(1, 90),
+    ]
+    assert _found(spark, documents, texts, item) == {0, 1, 3}
