@@ -117,10 +117,13 @@ def find_contamination(
     )
     aligned = spark.read.parquet(f"{path}/aligned")
 
-    # Values in the slots of the part of the item that lies inside the document.
-    first = F.greatest(F.lit(0), -F.col("offset"))
-    last = F.least(F.size("words"), F.size("doc_words") - F.col("offset")) - 1
-    aligned_slots = F.filter(F.sequence(first, last), lambda i: F.get("words", i).isin(*SLOTS))
+    # Values in the slots of the item's windows that the document has at this offset.
+    starts = F.filter(
+        F.sequence(F.lit(0), F.col("n_item") - 1),
+        lambda a: F.get("item_hashes", a) == F.get("doc_hashes", a + F.col("offset")),
+    )
+    inside = F.array_distinct(F.flatten(F.transform(starts, lambda a: F.sequence(a, a + window - 1))))
+    aligned_slots = F.filter(inside, lambda i: F.get("words", i).isin(*SLOTS))
     slots = F.transform(
         aligned_slots,
         lambda i: F.struct(F.get("item_words", i).alias("item"), F.get("doc_words", i + F.col("offset")).alias("doc")),
@@ -133,8 +136,11 @@ def find_contamination(
     held = (
         texts.join(_joined_side(aligned, aligned.count()), "doc_id")
         .join(items, "item_id")
+        .withColumn("text", _units(F.col("text")))
+        .withColumn("doc_template", _words(template(F.col("text"))))
         .select("doc_id", "item_id", "n_item", "n_windows", "offset", "words",
-                bare(_units(F.col("text"))).alias("doc_words"), bare(F.col("item_text")).alias("item_words"))
+                _windows("words", window).alias("item_hashes"), _windows("doc_template", window).alias("doc_hashes"),
+                bare(F.col("text")).alias("doc_words"), bare(F.col("item_text")).alias("item_words"))
         .select("doc_id", "item_id", "n_item", "n_windows", F.array_distinct(slots).alias("slots"))
         .where(consistent)
         .select("doc_id", "item_id", "n_windows", (F.col("n_windows") / F.col("n_item")).alias("share"),

@@ -105,3 +105,10 @@ def test_names_that_open_sentences_are_slots(spark, documents):
         f"Question {item}", prose(1, 90),
     ]
     assert _found(spark, documents, texts, item) == {0, 1, 3}
+
+
+def test_only_the_copied_part_of_an_item_is_compared(spark, documents):
+    start = "A baker sells 12 loaves in the morning and walks past the old mill to the harbour where boats wait"
+    item = f"{start} and sells another 12 loaves there before noon"
+    texts = [f"{start} while rain falls on 7 grey roofs and nobody buys bread", item.replace("12", "15", 1)]
+    assert _found(spark, documents, texts, item) == {0}
