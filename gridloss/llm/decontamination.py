@@ -44,11 +44,13 @@ _NAME = (
 )
 # Stands for the space between the words of one name.
 JOINER = "\u00a0"
+# Characters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 
 
 def _units(text: Column) -> Column:
-    """``text`` with each name of several words as one word."""
-    return F.regexp_replace(text, rf"({_NAME}) +(?={_NAME})", f"$1{JOINER}")
+    """``text`` with a name of several words as one word, and each character of unspaced scripts as one."""
+    return F.regexp_replace(F.regexp_replace(text, _UNSPACED, " $0 "), rf"({_NAME}) +(?={_NAME})", f"$1{JOINER}")
 
 
 def _words(text: Column) -> Column:
@@ -68,7 +70,7 @@ def template(text: Column) -> Column:
     return F.regexp_replace(numbers, rf"(?<=<number>[ \t-\r])(?:{'|'.join(UNITS)})(?![^ \t-\r])", "<unit>")
 
 
-def _windows(words: str, size: int) -> Column:
+def _windows(words: str, size: int | Column) -> Column:
     starts = F.sequence(F.lit(1), F.size(words) - size + 1)
     hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size)))
     return F.when(F.size(words) >= size, hashes).otherwise(F.array().cast("array<long>"))
@@ -89,7 +91,9 @@ def find_contamination(
     than the item's), one row per pair.
 
     A pair needs ``min_share`` of the item's windows at one offset, with consistent slots.
-    NULL texts, texts shorter than ``window`` words, and rows without an id never match;
+    An item shorter than ``window`` words is one window of its own length; if half of its
+    words or more are slots, their values must be the same too.
+    NULL texts, texts without words, and rows without an id never match;
     rows that repeat an id give one pair.  Items with the same text are each reported.
     """
     spark = docs.sparkSession
@@ -97,15 +101,19 @@ def find_contamination(
     items = benchmark.where("item_id is not null and text is not null").select(
         "item_id", _units(F.col("text")).alias("item_text")
     ).withColumn("words", _words(template(F.col("item_text"))))
-    items = items.where(F.size("words") >= window)
+    items = items.where("array_join(words, '') <> ''").withColumn("size", F.least(F.lit(window), F.size("words")))
     items.select(
-        "item_id", (F.size("words") - window + 1).alias("n_item"), F.posexplode(_windows("words", window)).alias("at", "hash")
+        "item_id", "size", (F.size("words") - F.col("size") + 1).alias("n_item"),
+        F.posexplode(_windows("words", F.col("size"))).alias("at", "hash"),
     ).write.parquet(f"{path}/item_windows")
     item_windows = spark.read.parquet(f"{path}/item_windows")
+    sizes = sorted(r["size"] for r in item_windows.select("size").distinct().collect()) or [window]
 
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    doc_windows = texts.select("doc_id", _words(template(_units(F.col("text")))).alias("words")).select(
-        "doc_id", F.posexplode(_windows("words", window)).alias("doc_at", "hash")
+    doc_windows = texts.select("doc_id", _words(template(_units(F.col("text")))).alias("words"))
+    # Windows of each length that items have; most benchmarks have one.
+    doc_windows = doc_windows.withColumn("size", F.explode(F.array(*map(F.lit, sizes)))).select(
+        "doc_id", F.posexplode(_windows("words", F.col("size"))).alias("doc_at", "hash")
     )
     offset = (F.col("doc_at") - F.col("at")).alias("offset")
     (
@@ -122,7 +130,7 @@ def find_contamination(
         F.sequence(F.lit(0), F.col("n_item") - 1),
         lambda a: F.get("item_hashes", a) == F.get("doc_hashes", a + F.col("offset")),
     )
-    inside = F.array_distinct(F.flatten(F.transform(starts, lambda a: F.sequence(a, a + window - 1))))
+    inside = F.array_distinct(F.flatten(F.transform(starts, lambda a: F.sequence(a, a + F.col("size") - 1))))
     aligned_slots = F.filter(inside, lambda i: F.get("words", i).isin(*SLOTS))
     slots = F.transform(
         aligned_slots,
@@ -133,18 +141,22 @@ def find_contamination(
     parts = lambda value: F.split(value, JOINER)
     same = lambda a, b: (a == b) | F.arrays_overlap(parts(a), parts(b))
     consistent = F.forall("slots", lambda s: F.forall("slots", lambda t: (s["item"] != t["item"]) | same(s["doc"], t["doc"])))
+    telling = (F.size("words") >= window) | (2 * F.size(F.filter("words", lambda w: w.isin(*SLOTS))) < F.size("words"))
     held = (
         texts.join(_joined_side(aligned, aligned.count()), "doc_id")
         .join(items, "item_id")
         .withColumn("text", _units(F.col("text")))
         .withColumn("doc_template", _words(template(F.col("text"))))
-        .select("doc_id", "item_id", "n_item", "n_windows", "offset", "words",
-                _windows("words", window).alias("item_hashes"), _windows("doc_template", window).alias("doc_hashes"),
+        .select("doc_id", "item_id", "n_item", "n_windows", "offset", "words", "size",
+                _windows("words", F.col("size")).alias("item_hashes"),
+                _windows("doc_template", F.col("size")).alias("doc_hashes"),
                 bare(F.col("text")).alias("doc_words"), bare(F.col("item_text")).alias("item_words"))
-        .select("doc_id", "item_id", "n_item", "n_windows", F.array_distinct(slots).alias("slots"))
+        .select("doc_id", "item_id", "n_item", "n_windows", F.array_distinct(slots).alias("slots"), telling.alias("telling"))
         .where(consistent)
         .select("doc_id", "item_id", "n_windows", (F.col("n_windows") / F.col("n_item")).alias("share"),
-                F.size(F.filter("slots", lambda s: ~same(s["item"], s["doc"]))).alias("n_changed"))
+                F.size(F.filter("slots", lambda s: ~same(s["item"], s["doc"]))).alias("n_changed"),
+                "telling")
+        .where("telling or n_changed = 0")
     )
     best = F.max(F.struct("n_windows", "share", (-F.col("n_changed")).alias("unchanged"))).alias("best")
     return held.groupBy("doc_id", "item_id").agg(best).select(

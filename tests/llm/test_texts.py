@@ -112,3 +112,12 @@ def test_only_the_copied_part_of_an_item_is_compared(spark, documents):
     item = f"{start} and sells another 12 loaves there before noon"
     texts = [f"{start} while rain falls on 7 grey roofs and nobody buys bread", item.replace("12", "15", 1)]
     assert _found(spark, documents, texts, item) == {0}
+
+
+def test_short_items_and_unspaced_scripts_are_found(spark, documents):
+    texts = [f"{prose(1, 20)}. What is the capital of France? {prose(2, 20)}", "What is the capital", prose(3, 60)]
+    assert _found(spark, documents, texts, "What is the capital of France?") == {0}
+    assert _found(spark, documents, ["She met Tom Miller.", "She met Anna."], "Tom Miller") == {0}
+    texts = ["请回答法国的首都是哪一个城市谢谢", "法国的河流很多", "ฝรั่งเศส"]
+    assert _found(spark, documents, texts, "法国的首都是哪一个城市") == {0}
+    assert _found(spark, documents, texts, "法国的首都") == {0}
