@@ -9,6 +9,8 @@ A passage that merely has the same shape fails that test.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +72,12 @@ def template(text: Column) -> Column:
     return F.regexp_replace(numbers, rf"(?<=<number>[ \t-\r])(?:{'|'.join(UNITS)})(?![^ \t-\r])", "<unit>")
 
 
-def _windows(words: str, size: int | Column) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of ``value``, worked out once per row and not again in each step of inner loops."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _windows(words: str | Column, size: int | Column) -> Column:
     starts = F.sequence(F.lit(1), F.size(words) - size + 1)
     hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size)))
     return F.when(F.size(words) >= size, hashes).otherwise(F.array().cast("array<long>"))
@@ -125,38 +132,43 @@ def find_contamination(
     )
     aligned = spark.read.parquet(f"{path}/aligned")
 
-    # Values in the slots of the item's windows that the document has at this offset.
-    starts = F.filter(
-        F.sequence(F.lit(0), F.col("n_item") - 1),
-        lambda a: F.get("item_hashes", a) == F.get("doc_hashes", a + F.col("offset")),
-    )
-    inside = F.array_distinct(F.flatten(F.transform(starts, lambda a: F.sequence(a, a + F.col("size") - 1))))
-    aligned_slots = F.filter(inside, lambda i: F.get("words", i).isin(*SLOTS))
-    slots = F.transform(
-        aligned_slots,
-        lambda i: F.struct(F.get("item_words", i).alias("item"), F.get("doc_words", i + F.col("offset")).alias("doc")),
-    )
     bare = lambda text: _words(F.translate(text, PUNCTUATION, ""))
     # A name may be given in full once and in part elsewhere.
     parts = lambda value: F.split(value, JOINER)
     same = lambda a, b: (a == b) | F.arrays_overlap(parts(a), parts(b))
-    consistent = F.forall("slots", lambda s: F.forall("slots", lambda t: (s["item"] != t["item"]) | same(s["doc"], t["doc"])))
+
+    def slots(r: Column) -> Column:
+        """Values in the slots of the item's windows that the document has at this offset."""
+        starts = F.filter(
+            F.sequence(F.lit(0), F.col("n_item") - 1),
+            lambda a: F.get(r["item_hashes"], a) == F.get(r["doc_hashes"], a + F.col("offset")),
+        )
+        inside = F.array_distinct(F.flatten(F.transform(starts, lambda a: F.sequence(a, a + F.col("size") - 1))))
+        return F.array_distinct(F.transform(
+            F.filter(inside, lambda i: F.get("words", i).isin(*SLOTS)),
+            lambda i: F.struct(F.get(r["item_words"], i).alias("item"), F.get(r["doc_words"], i + F.col("offset")).alias("doc")),
+        ))
+
+    def compared(pairs: Column) -> Column:
+        agree = lambda s, t: (s["item"] != t["item"]) | same(s["doc"], t["doc"])
+        return F.struct(
+            F.forall(pairs, lambda s: F.forall(pairs, lambda t: agree(s, t))).alias("consistent"),
+            F.size(F.filter(pairs, lambda s: ~same(s["item"], s["doc"]))).alias("n_changed"),
+        )
+
+    units = _units(F.col("text"))
+    both = F.struct(
+        _windows("words", F.col("size")).alias("item_hashes"), bare(F.col("item_text")).alias("item_words"),
+        _once(_words(template(units)), lambda w: _windows(w, F.col("size"))).alias("doc_hashes"), bare(units).alias("doc_words"),
+    )
     telling = (F.size("words") >= window) | (2 * F.size(F.filter("words", lambda w: w.isin(*SLOTS))) < F.size("words"))
     held = (
         texts.join(_joined_side(aligned, aligned.count()), "doc_id")
         .join(items, "item_id")
-        .withColumn("text", _units(F.col("text")))
-        .withColumn("doc_template", _words(template(F.col("text"))))
-        .select("doc_id", "item_id", "n_item", "n_windows", "offset", "words", "size",
-                _windows("words", F.col("size")).alias("item_hashes"),
-                _windows("doc_template", F.col("size")).alias("doc_hashes"),
-                bare(F.col("text")).alias("doc_words"), bare(F.col("item_text")).alias("item_words"))
-        .select("doc_id", "item_id", "n_item", "n_windows", F.array_distinct(slots).alias("slots"), telling.alias("telling"))
-        .where(consistent)
         .select("doc_id", "item_id", "n_windows", (F.col("n_windows") / F.col("n_item")).alias("share"),
-                F.size(F.filter("slots", lambda s: ~same(s["item"], s["doc"]))).alias("n_changed"),
-                "telling")
-        .where("telling or n_changed = 0")
+                telling.alias("telling"), _once(_once(both, slots), compared).alias("values"))
+        .where("values.consistent and (telling or values.n_changed = 0)")
+        .select("doc_id", "item_id", "n_windows", "share", "values.n_changed")
     )
     best = F.max(F.struct("n_windows", "share", (-F.col("n_changed")).alias("unchanged"))).alias("best")
     return held.groupBy("doc_id", "item_id").agg(best).select(
