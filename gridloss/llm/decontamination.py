@@ -41,8 +41,9 @@ COMMON_WORDS = (
     " combien el los las una qué cuál cuánto cuántos cómo os um uma qual quantos quando como se si"
 ).split()
 _NAME = (
-    rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?!(?:{'|'.join(w.capitalize() for w in COMMON_WORDS)})(?!\p{{L}}))"
-    r"\p{Lu}\p{Ll}\p{L}*(?:-\p{L}+)*"
+    rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?<!\p{{L}}-)(?!(?:{'|'.join(w.capitalize() for w in COMMON_WORDS)})(?!\p{{L}}))"
+    # Possessive loops: others would need stack for every part of a very long run.
+    r"\p{Lu}\p{Ll}\p{L}*+(?:-\p{L}++)*+"
 )
 # Stands for the space between the words of one name.
 JOINER = "\u00a0"
@@ -66,7 +67,7 @@ def template(text: Column) -> Column:
     separators and signs are a number; a unit follows a number.  Other words are in lower
     case, without punctuation.
     """
-    named = F.regexp_replace(text, rf"{_NAME}(?:{JOINER}{_NAME})*", "<name>")
+    named = F.regexp_replace(text, rf"{_NAME}(?:{JOINER}{_NAME})*+", "<name>")
     plain = F.translate(F.lower(named), PUNCTUATION, "")
     numbers = F.regexp_replace(plain, r"[$€£+-]*\p{Nd}[\p{Nd}/%-]*", "<number>")
     return F.regexp_replace(numbers, rf"(?<=<number>[ \t-\r])(?:{'|'.join(UNITS)})(?![^ \t-\r])", "<unit>")
@@ -98,6 +99,7 @@ def find_contamination(
     than the item's), one row per pair.
 
     A pair needs ``min_share`` of the item's windows at one offset, with consistent slots.
+    Upper and lower case make no difference in the values, nor for copies all in one case.
     An item shorter than ``window`` words is one window of its own length; if half of its
     words or more are slots, their values must be the same too.
     NULL texts, texts without words, and rows without an id never match;
@@ -106,11 +108,18 @@ def find_contamination(
     spark = docs.sparkSession
     path = new_run_folder(spark, "contamination")
     items = benchmark.where("item_id is not null and text is not null").select(
-        "item_id", _units(F.col("text")).alias("item_text")
+        "item_id", F.lit(False).alias("small"), _units(F.col("text")).alias("item_text")
     ).withColumn("words", _words(template(F.col("item_text"))))
+    telling = (F.size("words") >= window) | (2 * F.size(F.filter("words", lambda w: w.isin(*SLOTS))) < F.size("words"))
+    items = items.withColumn("telling", telling)
+    # A copy in small or capital letters shows no names: it has the template of the item in small letters.
+    small = items.where("telling and array_contains(words, '<name>')").select(
+        "item_id", F.lit(True).alias("small"), F.lower(F.replace("item_text", F.lit(JOINER), F.lit(" "))).alias("item_text"), "telling"
+    )
+    items = items.unionByName(small.withColumn("words", _words(template(F.col("item_text")))))
     items = items.where("array_join(words, '') <> ''").withColumn("size", F.least(F.lit(window), F.size("words")))
     items.select(
-        "item_id", "size", (F.size("words") - F.col("size") + 1).alias("n_item"),
+        "item_id", "small", "size", (F.size("words") - F.col("size") + 1).alias("n_item"),
         F.posexplode(_windows("words", F.col("size"))).alias("at", "hash"),
     ).write.parquet(f"{path}/item_windows")
     item_windows = spark.read.parquet(f"{path}/item_windows")
@@ -125,14 +134,14 @@ def find_contamination(
     offset = (F.col("doc_at") - F.col("at")).alias("offset")
     (
         doc_windows.join(_joined_side(item_windows, item_windows.count()), "hash")
-        .groupBy("doc_id", "item_id", "n_item", offset)
+        .groupBy("doc_id", "item_id", "small", "n_item", offset)
         .agg(F.count_distinct("at").alias("n_windows"))
         .where(F.col("n_windows") >= min_share * F.col("n_item"))
         .write.parquet(f"{path}/aligned")
     )
     aligned = spark.read.parquet(f"{path}/aligned")
 
-    bare = lambda text: _words(F.translate(text, PUNCTUATION, ""))
+    bare = lambda text: _words(F.lower(F.translate(text, PUNCTUATION, "")))
     # A name may be given in full once and in part elsewhere.
     parts = lambda value: F.split(value, JOINER)
     same = lambda a, b: (a == b) | F.arrays_overlap(parts(a), parts(b))
@@ -161,12 +170,11 @@ def find_contamination(
         _windows("words", F.col("size")).alias("item_hashes"), bare(F.col("item_text")).alias("item_words"),
         _once(_words(template(units)), lambda w: _windows(w, F.col("size"))).alias("doc_hashes"), bare(units).alias("doc_words"),
     )
-    telling = (F.size("words") >= window) | (2 * F.size(F.filter("words", lambda w: w.isin(*SLOTS))) < F.size("words"))
     held = (
         texts.join(_joined_side(aligned, aligned.count()), "doc_id")
-        .join(items, "item_id")
+        .join(items, ["item_id", "small"])
         .select("doc_id", "item_id", "n_windows", (F.col("n_windows") / F.col("n_item")).alias("share"),
-                telling.alias("telling"), _once(_once(both, slots), compared).alias("values"))
+                "telling", _once(_once(both, slots), compared).alias("values"))
         .where("values.consistent and (telling or values.n_changed = 0)")
         .select("doc_id", "item_id", "n_windows", "share", "values.n_changed")
     )

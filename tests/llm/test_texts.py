@@ -75,6 +75,34 @@ def test_articles_are_found_without_a_wrapper():
     assert main_text("<p>a<!-- b --><table><tr><td>c<td>d</table>") == "a\n\nc\n\nd"
 
 
+def test_articles_with_names_of_their_own_are_aligned(spark):
+    page = (
+        "<body class='page-{0}'><div class='by'>By author {0} on day 33</div><article id='post-{0}' class='post-{0} tag-{1}'>"
+        "<h1>Title {0}</h1><p>{2}</p><section id='related-work'><p class='notice-period'>Earlier {2}</p></section>"
+        "<figure><figcaption>Mill {0}</figcaption></figure><div class='related-posts'>More</div></article></body>"
+    )
+    rows = [(i, f"http://blog.example/{i}", page.format(i, "abc"[i % 3], prose(i, 30))) for i in range(6)]
+    found = {r.page_id: r.text for r in extract_text(_pages(spark, rows)).collect()}
+    assert found == {i: f"Title {i}\n\n{prose(i, 30)}\n\nEarlier {prose(i, 30)}\n\nMill {i}" for i in range(6)}
+
+
+def test_title_and_lead_stay_without_an_article_element(spark):
+    page = (
+        "<body><ul class='site-menu'><li>Home</li></ul><div class='content'><h1>Title {0}</h1><p class='lead'>Lead {0}</p>"
+        "<div class='text'><p>{1}</p></div></div><div class='foot'>Imprint</div></body>"
+    )
+    rows = [(i, f"http://news.example/{i}", page.format(i, prose(i, 60))) for i in range(5)]
+    found = {r.page_id: r.text for r in extract_text(_pages(spark, rows)).collect()}
+    assert found == {i: f"Title {i}\n\nLead {i}\n\n{prose(i, 60)}" for i in range(5)}
+
+
+def test_deeply_nested_pages_are_read(spark):
+    deep = lambda tag, i: f"<body><article>{f'<{tag}>' * 5000}{prose(i, 20)}</article></body>"
+    rows = [(i, f"http://deep.example/{i}", deep("div" if i < 3 else "b", i)) for i in range(6)]
+    found = {r.page_id: r.text for r in extract_text(_pages(spark, rows)).collect()}
+    assert found == {i: prose(i, 20) for i in range(6)}
+
+
 QUESTION = "A train with 40 cars leaves the yard at noon and Maria counts 40 cars while it rolls past 3 km of fence"
 
 
@@ -121,3 +149,15 @@ def test_short_items_and_unspaced_scripts_are_found(spark, documents):
     texts = ["请回答法国的首都是哪一个城市谢谢", "法国的河流很多", "ฝรั่งเศส"]
     assert _found(spark, documents, texts, "法国的首都是哪一个城市") == {0}
     assert _found(spark, documents, texts, "法国的首都") == {0}
+
+
+def test_copies_in_one_case_are_found(spark, documents):
+    item = "Tom Miller has 3 apples and Anna gives him 5 more before Lena counts them all again"
+    texts = [item.lower(), item.upper(), f"{prose(1, 30)} {item.lower()} {prose(2, 30)}", prose(3, 90), "tom may go"]
+    assert _found(spark, documents, texts, item) == {0, 1, 2}
+    assert _found(spark, documents, texts, "May") == set()
+
+
+def test_very_long_runs_of_names_are_read(spark, documents):
+    texts = ["Anna " * 100_000, "Anna" + "-Lena" * 100_000, f"{QUESTION} {'Tom Miller ' * 50_000}"]
+    assert _found(spark, documents, texts, QUESTION) == {2}
