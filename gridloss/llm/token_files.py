@@ -11,6 +11,7 @@ document, the end id included), ``n`` (ids in the shard) and ``planes``.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,14 +30,41 @@ from gridloss.sources.tables import read_table
 
 SHARD_TOKENS = 1 << 21
 END_ID = 1
-# Distinct words whose ids a worker remembers, in each of two generations.
-REMEMBERED_WORDS = 800_000
+# Distinct words whose ids a worker remembers, in each of two generations, and parts of words.
+REMEMBERED_WORDS = 600_000
+REMEMBERED_PARTS = 600_000
 
 _SHARDS = "part int, seq int, doc_ids array<long>, n_tokens array<int>, n long, planes array<binary>"
 
 
+def plain_word_splitter(definition: str) -> regex.Pattern | None:
+    """How the tokenizer of this definition splits a lower-case word of Latin letters.
+
+    None unless it lower-cases, splits by one pattern and then spells each part in bytes;
+    only then can parts be looked up one by one.
+    """
+    parts = json.loads(definition)
+    normal = (parts["normalizer"] or {}).get("normalizers", [])
+    split = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if [n["type"] for n in normal] != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in split] != ["Split", "ByteLevel"]:
+        return None
+    if split[0]["behavior"] != "Removed" or not split[0]["invert"] or split[1]["use_regex"] or split[1]["add_prefix_space"]:
+        return None
+    return regex.compile(split[0]["pattern"]["Regex"])
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in vocabularies spelled in bytes.
+
+    Visible Latin-1 characters stand for themselves, all others for letters from U+0100 on.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(0x100 + i) for i, b in enumerate(hidden)}
+
+
 class WordTokenizer:
-    """Encodes texts word by word, remembering the ids of recent words.
+    """Encodes texts word by word, remembering the ids of recent words and of their parts.
 
     Splitting at spaces and line breaks is only right for tokenizers that never join
     characters across white space; others encode each text as a whole.
@@ -46,12 +75,16 @@ class WordTokenizer:
 
         tokenizer = Tokenizer.from_str(definition)
         self._encode = tokenizer.encode_batch_fast
-        vocabulary = tokenizer.get_vocab()
-        largest = max(vocabulary.values(), default=0)
+        self._model = tokenizer.model
+        largest = max(tokenizer.get_vocab().values(), default=0)
         #: Ids are held in 16 bits where they fit.
         self.kind = "<u2" if largest < 1 << 16 else "<u4"
-        self._ends = np.zeros(largest + 1, bool)
-        self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._splitter = plain_word_splitter(definition)
+        self._letters = byte_letters()
+        added = [regex.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+        # Words of other characters, or with a token that is no ordinary text, are encoded as a whole.
+        self._other = regex.compile("|".join([r"[^ -~\u00A1-\u012F\u0131-\u017F\u2010-\u2027]", *added]))
+        self._parts: dict[str, bytes] = {}
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         whole, *words = self._ids(["Ab, c'd 12", "Ab,", "c'd", "12"])
@@ -60,28 +93,27 @@ class WordTokenizer:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.kind).tobytes() for e in self._encode(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of ``words``.
+    def _part(self, part: str) -> bytes:
+        """The ids of one part of a word, as the tokenizer's model gives them."""
+        spelled = part if part.isascii() else part.encode().decode("latin-1").translate(self._letters)
+        width = int(self.kind[-1])
+        ids = self._parts[part] = b"".join([t.id.to_bytes(width, "little") for t in self._model.tokenize(spelled)])
+        return ids
 
-        Words of letters, with a mark behind them or not, are encoded in one go where the
-        vocabulary marks word ends: each has one end, or two, and their sum is checked.
-        """
-        new = []
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of ``words``."""
+        whole, parts, split = [], self._parts, self._splitter
+        if len(parts) > REMEMBERED_PARTS:
+            parts.clear()
+        all_plain = split is not None and not self._other.search(" ".join(words))
         for word in words:
-            if (ids := self._older.get(word)) is None:
-                new.append(word)
-            else:
+            if (ids := self._older.get(word)) is not None:
                 self._recent[word] = ids
-        plain = [w for w in new if w.isalpha() or (w[:-1].isalpha() and w[-1] in ".,;:!?")]
-        if plain and self._ends.any():
-            ids = np.array(self._encode([" ".join(plain)], add_special_tokens=False)[0].ids, self.kind)
-            ends = np.flatnonzero(self._ends[ids]) + 1
-            counts = np.array([1 if w[-1].isalpha() else 2 for w in plain])
-            if counts.sum() == len(ends):
-                cuts = [0, *ends[np.cumsum(counts) - 1].tolist()]
-                self._recent.update((w, ids[a:b].tobytes()) for w, a, b in zip(plain, cuts, cuts[1:]))
-                new = [w for w in new if w not in self._recent]
-        self._recent.update(zip(new, self._ids(new)))
+            elif all_plain or (split is not None and not self._other.search(word)):
+                self._recent[word] = b"".join([parts.get(p) or self._part(p) for p in split.findall(word.lower())])
+            else:
+                whole.append(word)
+        self._recent.update(zip(whole, self._ids(whole)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian numbers of the type ``kind``."""
