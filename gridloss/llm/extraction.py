@@ -2,7 +2,7 @@
 
 Pages of one host share a template.  Their trees are aligned by simple tree matching:
 aligned nodes whose text is the same belong to the template, those whose text differs are
-slots.  The element that holds most of the varying text is the host's content region; its
+slots.  The innermost element that holds all varying text is the host's content region; its
 text is taken from every page of the host, unchanging lines included.
 
 Pages are aligned with the previous page of their host in the same task; each task passes
@@ -13,9 +13,11 @@ is therefore never gathered in one place.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,51 +27,81 @@ from pyspark.sql import functions as F
 from gridloss.llm.html_tree import INLINE, Node, parse_html
 from gridloss.sources.tables import read_table
 
-# Elements, and words in class, id or role, that mark text beside the article.
-ASIDE_TAGS = frozenset(
-    "head header footer nav aside form button select menu dialog audio video canvas svg object figcaption".split()
-)
+# Elements that stand beside the article.
+ASIDE_TAGS = frozenset("head header footer nav aside form button select menu dialog audio video canvas svg object".split())
+# Words that mark a part beside the article when they make up its whole class, id or role ...
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie"
     " cookies disqus footer header menu nav navbar navigation newsletter notice notices pagination popup promo related"
     " search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# ... alone or with these: 'related-posts' is such a part, 'related-work' is not.
+FILL_NAMES = frozenset(
+    "and area articles bar block bottom box buttons container content form global group icons inner item items left links"
+    " list main page post posts primary reader right secondary section side signup site slot thread top user wrap wrapper".split()
+)
 _REGION_TAGS = frozenset("article main section div body td".split())
-_NAME_WORDS = re.compile(r"[a-z]+")
+_NAME_PARTS = re.compile(r"[a-z]+")
+# Elements nested deeper are aligned as part of their ancestor at this depth.
+ALIGNED_DEPTH = 100
+
+
+@lru_cache(100_000)
+def _marks_aside(name: str) -> bool:
+    parts = set(_NAME_PARTS.findall(name))
+    return not ASIDE_NAMES.isdisjoint(parts) and parts <= ASIDE_NAMES | FILL_NAMES
 
 
 def beside_article(node: Node) -> bool:
     return node.tag in ASIDE_TAGS or (
-        node.tag not in ("html", "body", "article", "main") and not ASIDE_NAMES.isdisjoint(_NAME_WORDS.findall(node.names))
+        node.tag not in ("html", "body", "article", "main") and any(map(_marks_aside, node.names))
     )
 
 
 class Shape:
     """A node for alignment: siblings with the same key are one repeated node."""
 
-    __slots__ = ("texts", "children")
+    __slots__ = ("texts", "children", "size")
 
-    def __init__(self, nodes: list[Node]):
+    def __init__(self, nodes: list[Node], depth: int = 0):
         self.texts: list[str] = []
         groups: dict[str, list[Node]] = {}
-        for child in chain.from_iterable(n.children for n in nodes):
+        queue = deque(chain.from_iterable(n.children for n in nodes))
+        while queue:
+            child = queue.popleft()
             if isinstance(child, str):
                 if child.strip():
                     self.texts.append(child.strip())
             elif not beside_article(child):
-                groups.setdefault(child.key, []).append(child)
-        self.children = {key: Shape(group) for key, group in groups.items()}
-
-
-def match_trees(a: Shape, b: Shape) -> tuple[int, list[tuple[str, Shape, Shape]]]:
-    """Simple tree matching: the size of the largest ordered alignment, and its pairs of children."""
-    left, right = list(a.children.items()), list(b.children.items())
-    inner = {key: match_trees(x, b.children[key])[0] for key, x in left if key in b.children}
+                if depth < ALIGNED_DEPTH:
+                    groups.setdefault(child.key, []).append(child)
+                else:
+                    queue.extend(child.children)
+        self.children = {key: Shape(group, depth + 1) for key, group in groups.items()}
+        #: Characters of text in the node and below.
+        self.size = sum(map(len, self.texts)) + sum(c.size for c in self.children.values())
+
+
+class Match(NamedTuple):
+    """The largest ordered alignment of two nodes: aligned nodes in all, and the aligned children."""
+
+    size: int
+    left: Shape
+    right: Shape
+    children: dict[str, Match]
+
+
+def match_trees(a: Shape, b: Shape) -> Match:
+    """Simple tree matching: children align in order, nodes only with nodes of the same key."""
+    left, right = list(a.children), list(b.children)
+    inner = {key: match_trees(a.children[key], b.children[key]) for key in left if key in b.children}
+    if list(inner) == [key for key in right if key in inner]:
+        return Match(1 + sum(m.size for m in inner.values()), a, b, inner)
     best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, (key, _) in enumerate(left):
-        for j, (other, _) in enumerate(right):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + (inner[key] if key == other else 0))
-    pairs, i, j = [], len(left), len(right)
+    for i, key in enumerate(left):
+        for j, other in enumerate(right):
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + (inner[key].size if key == other else 0))
+    pairs, i, j = {}, len(left), len(right)
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1
@@ -77,59 +109,71 @@ def match_trees(a: Shape, b: Shape) -> tuple[int, list[tuple[str, Shape, Shape]]
             j -= 1
         else:
             i, j = i - 1, j - 1
-            pairs.append((left[i][0], left[i][1], right[j][1]))
-    return best[-1][-1] + 1, pairs[::-1]
+            pairs[left[i]] = inner[left[i]]
+    return Match(best[-1][-1] + 1, a, b, pairs)
+
 
+def varying_text(match: Match, path: str, found: dict[str, int]) -> int:
+    """Characters of the left page that the right one lacks at their place, added up by element path.
 
-def varying_text(a: Shape, b: Shape, path: str, found: dict[str, int]) -> int:
-    """Characters of ``a`` that differ from the aligned text of ``b``, added up by element path."""
-    same = set(b.texts)
-    total = sum(len(t) for t in a.texts if t not in same)
-    for key, x, y in match_trees(a, b)[1]:
-        total += varying_text(x, y, f"{path}/{key}", found)
+    Text in elements without a partner varies too; it counts for the element around them.
+    """
+    same = set(match.right.texts)
+    total = sum(len(t) for t in match.left.texts if t not in same)
+    for key, child in match.left.children.items():
+        aligned = match.children.get(key)
+        total += varying_text(aligned, f"{path}/{key}", found) if aligned else child.size
     if path.rpartition("/")[2].partition(".")[0] in _REGION_TAGS:
         found[path] += total
     return total
 
 
 def content_region(varying: dict[str, int]) -> str | None:
-    """The innermost element with most of the varying text; an article or main element goes first."""
+    """The innermost element with all of the varying text; an article or main element with most of it goes first."""
     most = max(varying.values(), default=0)
     if not most:
         return None
-    inside = [p for p, n in varying.items() if n >= 0.8 * most]
-    named = [p for p in inside if re.search(r"/(article|main)(\.[^/]*)?$", p)]
-    return min(named, key=lambda p: (p.count("/"), p)) if named else max(inside, key=lambda p: (p.count("/"), p))
+    named = [p for p, n in varying.items() if n >= 0.5 * most and re.search(r"/(article|main)\Z", p)]
+    return max(named or [p for p, n in varying.items() if n == most], key=lambda p: (p.count("/"), p))
 
 
-def _find(node: Node, path: list[str]) -> list[Node]:
-    if not path:
-        return [node]
-    return [x for c in node.children if isinstance(c, Node) and c.key == path[0] for x in _find(c, path[1:])]
+def _find(root: Node, path: list[str]) -> list[Node]:
+    nodes = [root]
+    for key in path:
+        nodes = [c for n in nodes for c in n.children if isinstance(c, Node) and c.key == key]
+    return nodes
 
 
-def _first(node: Node, tags: tuple[str, ...]) -> list[Node]:
-    """The outermost elements with one of ``tags``, outside the parts beside the article."""
-    found = []
-    for child in node.children:
-        if isinstance(child, Node) and not beside_article(child):
-            found += [child] if child.tag in tags else _first(child, tags)
+def _first(root: Node, tag: str) -> list[Node]:
+    """The outermost elements ``tag``, outside the parts beside the article."""
+    found, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        if node.tag == tag:
+            found.append(node)
+        else:
+            stack.extend(c for c in reversed(node.children) if isinstance(c, Node) and not beside_article(c))
     return found
 
 
-def _blocks(node: Node, blocks: list[list[str]]) -> None:
-    for child in node.children:
-        if isinstance(child, str):
-            blocks[-1].append(child)
+def _blocks(node: Node) -> Iterator[str]:
+    """The texts of the blocks in ``node``, in page order, empty ones included."""
+    block: list[str] = []
+    stack: list[Node | str | None] = [None, *reversed(node.children)]
+    while stack:
+        child = stack.pop()
+        if child is None:
+            yield " ".join("".join(block).split())
+            block = []
+        elif isinstance(child, str):
+            block.append(child)
         elif child.tag == "br":
-            blocks[-1].append(" ")
+            block.append(" ")
         elif not beside_article(child):
             if child.tag in INLINE:
-                _blocks(child, blocks)
+                stack.extend(reversed(child.children))
             else:
-                blocks.append([])
-                _blocks(child, blocks)
-                blocks.append([])
+                stack += [None, *reversed(child.children), None]
 
 
 def main_text(page: str | None, region: str | None = None) -> str:
@@ -140,14 +184,12 @@ def main_text(page: str | None, region: str | None = None) -> str:
     """
     root = parse_html(page or "")
     nodes = _find(root, region.split("/")[1:]) if region else []
-    nodes = nodes or _first(root, ("article",)) or _first(root, ("main",)) or [root]
-    blocks: list[list[str]] = [[]]
-    for node in nodes:
-        blocks.append([])
-        _blocks(node, blocks)
-    return "\n\n".join(t for t in (" ".join("".join(b).split()) for b in blocks) if t)
+    nodes = nodes or _first(root, "article") or _first(root, "main") or [root]
+    return "\n\n".join(text for node in nodes for text in _blocks(node) if text)
 
 
+# Page text that a task keeps to align later pages with, one page per host.
+HELD_CHARACTERS = 1 << 25
 _VOTES = "host string, path string, chars long, html string"
 
 
@@ -162,16 +204,19 @@ def _rows(rows, names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
 
 def _align_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names, types = ["host", "path", "chars", "html"], [pa.string(), pa.string(), pa.int64(), pa.string()]
-    last: dict[str, tuple[Shape, str]] = {}
+    held, last = 0, {}
     varying: dict[str, dict[str, int]] = defaultdict(lambda: defaultdict(int))
     for batch in batches:
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
             page = page.as_py()
             shape = Shape([parse_html(page)])
             if host in last:
-                varying_text(shape, last[host][0], "", varying[host])
+                varying_text(match_trees(shape, last[host][0]), "", varying[host])
+                held -= len(last[host][1])
             last[host] = (shape, page)
-            if len(last) > 5_000:  # hosts a task keeps in memory
+            held += len(page)
+            if held > HELD_CHARACTERS:
+                held = 0
                 yield _rows([r for h in last for r in [*_votes(h, varying[h]), (h, None, 0, last[h][1])]], names, types)
                 last.clear()
                 varying.clear()
@@ -196,7 +241,7 @@ def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         elif row["html"] is not None:
             shape = Shape([parse_html(row["html"])])
             if last is not None:
-                varying_text(shape, last, "", varying)
+                varying_text(match_trees(shape, last), "", varying)
             last = shape
     if host is not None:
         yield region()
