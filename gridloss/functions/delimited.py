@@ -1,6 +1,6 @@
 """Splitting one line of delimited text into fields, as Spark column expressions.
 
-Feed files are ';'-delimited with optional double quotes: a quoted field may hold the
+Feed files are delimited by one character, with optional double quotes: a quoted field may hold the
 delimiter, and a doubled quote inside it stands for one quote.  Records never span
 lines, so a line is parsed on its own with a regular expression; no per-row Python.
 """
@@ -13,11 +13,7 @@ from pyspark.sql import functions as F
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def _java_quote(text: str) -> str:
-    return "".join(f"\\{ch}" if not ch.isalnum() else ch for ch in text)
-
-
-def field_pattern(delimiter: str) -> str:
+def field_pattern(delimiter: str | Column) -> Column:
     """Regex matching one delimiter followed by one field (group 1).
 
     A field is either a quoted run ending right before the next delimiter or the end
@@ -25,18 +21,21 @@ def field_pattern(delimiter: str) -> str:
     to the end of the line.  Quoted runs are matched without backtracking, so their length
     is not limited by the stack.
     """
-    if len(delimiter) != 1:
+    if isinstance(delimiter, str) and len(delimiter) != 1:
         raise ValueError(f"delimiter must be one character, got {delimiter!r}")
-    d = _java_quote(delimiter)
-    return rf'{d}("[^"]*+(?:""[^"]*+)*+(?:"(?={d}|\z)|\z)|[^{d}]*)'
+    pattern = r'<d>("[^"]*+(?:""[^"]*+)*+(?:"(?=<d>|\z)|\z)|[^<d>]*)'
+    if isinstance(delimiter, str):
+        return F.lit(pattern.replace("<d>", rf"\Q{delimiter}\E"))
+    return F.replace(F.lit(pattern), F.lit("<d>"), F.concat(F.lit("\\Q"), delimiter, F.lit("\\E")))
 
 
-def split_fields(line: Column, delimiter: str = ";") -> Column:
+def split_fields(line: Column, delimiter: str | Column = ";") -> Column:
     """array<string> of the fields of ``line``, quotes removed and doubled quotes undone.
 
-    Values are not trimmed.  A NULL line gives NULL.
+    The delimiter may differ from row to row.  Values are not trimmed.  A NULL line gives NULL.
     """
-    raw = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(field_pattern(delimiter)), 1)
+    first = F.lit(delimiter) if isinstance(delimiter, str) else delimiter
+    raw = F.regexp_extract_all(F.concat(first, line), field_pattern(delimiter), 1)
     return F.transform(
         raw,
         lambda f: F.when(

@@ -61,41 +61,58 @@ MART_COLUMNS = (
 )
 
 
-def _keyed_samples(samples: DataFrame, hours: float | Column, with_attributes: bool) -> DataFrame:
-    """Valid samples with their mart key and exact energies; each value is parsed once."""
-    attrs = [raw for raw, _, _ in ATTRIBUTES] if with_attributes else []
-    parsed = valid_plant_filter(samples).select(
-        "id_ons",
-        "source",
-        month_bucket("din_instante").alias("month"),
-        *attrs,
-        "cod_razaorestricao",
-        num("val_geracao", exact=True).alias("_g"),
-        num("val_geracaoreferencia", exact=True).alias("_r"),
-        num("val_geracaoreferenciafinal", exact=True).alias("_f"),
-    )
-    g, r, f = F.col("_g"), F.col("_r"), F.col("_f")
+def sample_energies(samples: DataFrame, hours: float | Column, *keep: Column | str) -> DataFrame:
+    """``keep`` and the energies of each sample, ready to be summed; each value is parsed once.
+
+    ``curtailed_mwh`` and ``gen_observed_mwh`` are exact decimals.  A sample with a value
+    beyond their range counts in ``curtailed_mwh_large`` and ``gen_observed_mwh_large``
+    instead, as doubles; these are NULL for all others.
+    """
+    names = {"g": "val_geracao", "r": "val_geracaoreferencia", "f": "val_geracaoreferenciafinal"}
+    parsed = samples.select(*keep, F.col("cod_razaorestricao").alias("_reason"), F.col("source").alias("_source"),
+                            *names.values(), *[num(c, exact=True).alias(f"_{k}") for k, c in names.items()])
+    parsed = parsed.withColumns({f"_{k}_large": F.when(F.col(f"_{k}").isNull(), num(c)) for k, c in names.items()})
+    g, r, f = (F.col(f"_{k}") for k in names)
+    any_large = F.coalesce(*[F.col(f"_{k}_large") for k in names]).isNotNull()
+    large = [F.coalesce(F.col(f"_{k}_large"), F.col(f"_{k}").cast("double")) for k in names]
+    kept = [c for c in parsed.columns if not c.startswith("_") and c not in names.values()]
+    if isinstance(hours, Column):
+        parsed = parsed.withColumn("source", F.col("_source"))
     return parsed.select(
-        "id_ons",
-        "source",
-        "month",
-        *attrs,
-        curtailed_from_numbers(g, r, f, "cod_razaorestricao", hours, exact=True).alias("curtailed"),
-        energy_from_number(g, hours, exact=True).alias("observed"),
+        *kept,
+        F.when(~any_large, curtailed_from_numbers(g, r, f, "_reason", hours, exact=True)).alias("curtailed_mwh"),
+        F.when(~any_large, energy_from_number(g, hours, exact=True)).alias("gen_observed_mwh"),
+        F.when(any_large, curtailed_from_numbers(*large, "_reason", hours)).alias("curtailed_mwh_large"),
+        F.when(any_large, energy_from_number(large[0], hours)).alias("gen_observed_mwh_large"),
     )
 
 
+def add_up(*names: str) -> list[Column]:
+    """Sums of energies, their exact and their large parts apart."""
+    return [F.sum(c).alias(c) for name in names for c in (name, f"{name}_large")]
+
+
+def total(name: str, digits: int | None = None) -> Column:
+    """A summed energy as one double, rounded to ``digits`` decimals if given."""
+    exact, large = F.col(name), F.col(f"{name}_large")
+    whole = F.coalesce(exact.cast("double"), F.lit(0.0)) + large
+    if digits is None:
+        return F.coalesce(whole, exact.cast("double"))
+    # Doubles have no decimals left to round from about 1e15 on.
+    return F.when(large.isNull(), round_exact(exact, digits)).when(F.abs(whole) < 1e15, rnd(whole, digits)).otherwise(whole)
+
+
+ENERGIES = ("curtailed_mwh", "gen_observed_mwh")
+
+
 def curtailment_monthly(samples: DataFrame, hours: float | Column = HALF_HOUR) -> DataFrame:
-    """Unrounded curtailed and observed MWh per (id_ons, source, month), as exact decimals.
+    """Unrounded curtailed and observed MWh per (id_ons, source, month); :func:`total` reads them.
 
     ``samples`` is the stacked feed (source + staged columns).  Rows without a plant id
     are dropped; repeats count each time; a NULL timestamp forms a NULL-month group.
     """
-    return (
-        _keyed_samples(samples, hours, with_attributes=False)
-        .groupBy(*KEY)
-        .agg(F.sum("curtailed").alias("curtailed_mwh"), F.sum("observed").alias("gen_observed_mwh"))
-    )
+    month = month_bucket("din_instante").alias("month")
+    return sample_energies(valid_plant_filter(samples), hours, "id_ons", "source", month).groupBy(*KEY).agg(*add_up(*ENERGIES))
 
 
 def plant_attributes(samples: DataFrame) -> DataFrame:
@@ -109,31 +126,32 @@ def plant_attributes(samples: DataFrame) -> DataFrame:
     return distinct_values.groupBy(*KEY).agg(*[pick(r).alias(name) for r, name, pick in ATTRIBUTES])
 
 
-def plant_monthly_groups(samples: DataFrame, hours: float | Column = HALF_HOUR) -> DataFrame:
-    """Energies (unrounded) and attributes per mart key, in two hash aggregations."""
+def sample_sums(samples: DataFrame, hours: float | Column = HALF_HOUR, *more: str) -> DataFrame:
+    """Energies per mart key, attribute values and ``more`` columns: the feed reduced once for several uses."""
     raw = [raw for raw, _, _ in ATTRIBUTES]
-    partial = (
-        _keyed_samples(samples, hours, with_attributes=True)
-        .groupBy(*KEY, *raw)
-        .agg(F.sum("curtailed").alias("curtailed"), F.sum("observed").alias("observed"))
-    )
-    return partial.groupBy(*KEY).agg(
-        F.sum("curtailed").alias("curtailed_mwh"),
-        F.sum("observed").alias("gen_observed_mwh"),
-        *[pick(r).alias(name) for r, name, pick in ATTRIBUTES],
-    )
+    keys = [*KEY, *raw, *more]
+    columns = [month_bucket("din_instante").alias("month") if c == "month" else c for c in keys]
+    return sample_energies(samples, hours, *columns).groupBy(*keys).agg(*add_up(*ENERGIES))
+
+
+def plant_groups(sums: DataFrame) -> DataFrame:
+    """Energies (unrounded) and attributes per mart key, from :func:`sample_sums`."""
+    return valid_plant_filter(sums).groupBy(*KEY).agg(*add_up(*ENERGIES), *[pick(r).alias(name) for r, name, pick in ATTRIBUTES])
 
 
-def generation_monthly(generation: DataFrame, hours: float = ONE_HOUR) -> DataFrame:
-    """Generated MWh per (id_ons, month) from the hourly feed; no id filter, unrounded."""
+def generation_monthly(generation: DataFrame, hours: float = ONE_HOUR, *more: str) -> DataFrame:
+    """Generated MWh per (id_ons, month) and ``more`` columns from the hourly feed; no id filter, unrounded."""
+    exact = num("val_geracao", exact=True)
     return (
         generation.select(
             "id_ons",
             month_bucket("din_instante").alias("month"),
-            energy_from_number(num("val_geracao", exact=True), hours, exact=True).alias("generation"),
+            *more,
+            energy_from_number(exact, hours, exact=True).alias("generation_mwh"),
+            (F.when(exact.isNull(), num("val_geracao")) * hours).alias("generation_mwh_large"),
         )
-        .groupBy("id_ons", "month")
-        .agg(F.sum("generation").alias("generation_mwh"))
+        .groupBy("id_ons", "month", *more)
+        .agg(*add_up("generation_mwh"))
     )
 
 
@@ -144,7 +162,8 @@ def attach_generation(monthly: DataFrame, generation_by_month: DataFrame | None)
     is all NULL.
     """
     if generation_by_month is None:
-        return monthly.withColumn("generation_mwh", F.lit(None).cast("double"))
+        absent = F.lit(None).cast("double")
+        return monthly.withColumns({"generation_mwh": absent, "generation_mwh_large": absent})
     return monthly.join(generation_by_month, ["id_ons", "month"], "left")
 
 
@@ -159,7 +178,7 @@ def curtailment_rate(curtailed: Column | str, observed: Column | str) -> Column:
 
 
 def as_double(columns: tuple[str, ...]) -> list[Column]:
-    return [F.col(c).cast("double").alias(c) for c in columns]
+    return [total(c).alias(c) for c in columns]
 
 
 def finish_mart(groups: DataFrame) -> DataFrame:
@@ -174,13 +193,16 @@ def finish_mart(groups: DataFrame) -> DataFrame:
         "uf",
         "uf_name",
         "month",
-        round_exact("curtailed_mwh", 3).alias("curtailed_mwh"),
-        round_exact("gen_observed_mwh", 3).alias("gen_observed_mwh"),
-        round_exact("generation_mwh", 3).alias("generation_mwh"),
-        curtailment_rate("curtailed_mwh", "gen_observed_mwh").alias("curtailment_rate"),
+        *[total(c, 3).alias(c) for c in (*ENERGIES, "generation_mwh")],
+        curtailment_rate(*map(total, ENERGIES)).alias("curtailment_rate"),
     )
 
 
+def mart_of_sums(sums: DataFrame, generation_by_month: DataFrame | None) -> DataFrame:
+    """The mart from :func:`sample_sums` and, if there is any, :func:`generation_monthly`."""
+    return finish_mart(attach_generation(plant_groups(sums), generation_by_month))
+
+
 def plant_monthly_mart(
     samples: DataFrame,
     generation: DataFrame | None,
@@ -188,6 +210,5 @@ def plant_monthly_mart(
     generation_hours: float = ONE_HOUR,
 ) -> DataFrame:
     """Stacked curtailment samples (+ optional hourly generation) -> the 13-column mart."""
-    groups = plant_monthly_groups(samples, hours)
     gen = generation_monthly(generation, generation_hours) if generation is not None else None
-    return finish_mart(attach_generation(groups, gen))
+    return mart_of_sums(sample_sums(valid_plant_filter(samples), hours), gen)

@@ -6,7 +6,7 @@ read in the scans of :mod:`gridloss.sources.rawfiles`, never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloss.sources import rawfiles
@@ -15,12 +15,15 @@ from gridloss.sources.rawfiles import STAGED_COLUMNS
 STAGE_COLUMNS = ("source", "period", "file_id", "line") + STAGED_COLUMNS
 
 
-def delimiter_of(catalog: DataFrame) -> str:
-    """The catalog's delimiter; every registered feed shares one."""
-    delimiters = {r.delimiter for r in catalog.select("delimiter").distinct().collect()}
-    if len(delimiters) != 1:
-        raise ValueError(f"feeds use different delimiters {sorted(delimiters)}; stage them separately")
-    return delimiters.pop()
+def delimiter_of(catalog: DataFrame) -> str | Column:
+    """The delimiter of the registered feeds, or a column that picks each row's by its ``source``."""
+    delimiters = {r.source: r.delimiter for r in catalog.select("source", "delimiter").collect()}
+    if len(set(delimiters.values())) == 1:
+        return next(iter(delimiters.values()))
+    by_source = F.lit(None).cast("string")
+    for source, delimiter in delimiters.items():
+        by_source = F.when(F.col("source") == source, F.lit(delimiter)).otherwise(by_source)
+    return by_source
 
 
 def newest_version(versions: DataFrame, keys: tuple[str, ...] = ("source", "period")) -> DataFrame:
@@ -80,7 +83,7 @@ def stage_report(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per version: 'staged' or 'quarantined', what it misses and its parsed row count."""
     contract = rawfiles.schema_contract(files, catalog, delimiter_of(catalog))
     counts = (
-        rawfiles.csv_scan(rawfiles.valid_files(files, catalog, delimiter_of(catalog)).select("file_id", "content"), delimiter_of(catalog))
+        rawfiles.csv_scan(rawfiles.valid_files(files, catalog, delimiter_of(catalog)).select("file_id", "source", "content"), delimiter_of(catalog))
         .groupBy("file_id")
         .agg(F.count(F.lit(1)).cast("long").alias("n"))
     )

@@ -19,8 +19,10 @@ from gridloss.operators import diagnostics, feeds, ingest, marts, quality, repor
 from gridloss.operators import sqltext as sql
 from gridloss.plans import warehouse as wh
 from gridloss.plans.inputs import Inputs
+from gridloss.plans.restage import restage_report, stage_raw_zone
 from gridloss.plans.workspace import new_run_folder
 from gridloss.sources import catalog, manifest, rawfiles
+from gridloss.sources.rawzone import write_files
 from gridloss.sources.tables import CURTAILMENT_COLUMNS, read_optional, string_schema, table_path
 
 
@@ -133,7 +135,7 @@ def curtailment_rate(spark: SparkSession, root: str) -> DataFrame:
     """Curtailment rate per plant, source and month from unrounded sums."""
     inputs = Inputs(spark, root)
     monthly = marts.curtailment_monthly(inputs.samples, inputs.curtailment_hours)
-    return monthly.select(*marts.KEY, marts.curtailment_rate("curtailed_mwh", "gen_observed_mwh").alias("curtailment_rate"))
+    return monthly.select(*marts.KEY, marts.curtailment_rate(*map(marts.total, marts.ENERGIES)).alias("curtailment_rate"))
 
 
 def plant_monthly_mart(spark: SparkSession, root: str) -> DataFrame:
@@ -349,7 +351,7 @@ def csv_scan(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     files, specs = inputs.raw_files, inputs.specs_table
     delimiter = staging.delimiter_of(specs)
-    return rawfiles.csv_scan(rawfiles.valid_files(files, specs, delimiter).select("file_id", "content"), delimiter)
+    return rawfiles.csv_scan(rawfiles.valid_files(files, specs, delimiter).select("file_id", "source", "content"), delimiter).drop("source")
 
 
 def dropped_records(spark: SparkSession, root: str) -> DataFrame:
@@ -467,6 +469,17 @@ def manifest_append(spark: SparkSession, root: str) -> DataFrame:
     return manifest.read_manifest(spark, f"{folder}/manifest").where("file_id is not null").select(*manifest.RECORD_COLUMNS)
 
 
+def rebuild_from_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Land the newest version of every feed-month as a file and stage from these files alone."""
+    inputs = Inputs(spark, root)
+    folder, files = new_run_folder(spark, "rebuild_from_raw"), inputs.raw_files
+    newest = staging.newest_version(files.select("source", "period", "file_id", "landed_at"))
+    newest.write.parquet(f"{folder}/newest")
+    landed = staging.pick_versions(files, spark.read.parquet(f"{folder}/newest").select("file_id"))
+    write_files(landed.withColumn("raw_path", catalog.raw_path("source", "period")), folder)
+    return restage_report(stage_raw_zone(spark, folder, inputs.specs_table))
+
+
 def manifest_latest(spark: SparkSession, root: str) -> DataFrame:
     """Latest provenance record per feed-month."""
     latest = manifest.manifest_latest(Inputs(spark, root).manifest_log)
@@ -491,11 +504,7 @@ def ingest_landing(spark: SparkSession, root: str) -> DataFrame:
     landed = staging.pick_versions(files, ok.select("file_id")).join(
         plan.select("source", "period", "raw_path"), ["source", "period"]
     )
-    wh.write_partitions(
-        landed.select("file_id", "file_name", "landed_at", "raw_path", "content", "source", "period"),
-        f"{folder}/raw",
-        ["source", "period"],
-    )
+    write_files(landed, folder)
     manifest.append_manifest(inputs.manifest_log, f"{folder}/manifest")
     manifest.append_manifest(
         ingest.manifest_records(decisions, plan, files, inputs.manifest_log, _clock()), f"{folder}/manifest"
@@ -516,12 +525,14 @@ def mart_write(spark: SparkSession, root: str) -> DataFrame:
 def report_payload(spark: SparkSession, root: str) -> DataFrame:
     """The nested report document, stamped with the current time.
 
-    The mart is stored once and every rollup reads the stored copy, as in a refresh.
+    The samples are read once: their sums are stored, and the mart and the reasons come from these.
     """
-    inputs = Inputs(spark, root)
-    path = f"{new_run_folder(spark, 'report_payload')}/mart"
-    wh.write_mart(inputs.mart, path)
-    return reports.report_payload(wh.read_mart(spark, path), inputs.flagged, _clock(), inputs.curtailment_hours)
+    inputs, folder = Inputs(spark, root), new_run_folder(spark, "report_payload")
+    marts.sample_sums(inputs.samples, inputs.curtailment_hours, "cod_razaorestricao").write.parquet(f"{folder}/sums")
+    sums = spark.read.parquet(f"{folder}/sums")
+    generation = marts.generation_monthly(inputs.generation_or_empty, inputs.generation_hours)
+    wh.write_mart(marts.mart_of_sums(sums, generation), f"{folder}/mart")
+    return reports.report_document(wh.read_mart(spark, f"{folder}/mart"), sums, _clock())
 
 
 def report_json_sink(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Layout under one root folder:
 
-``raw/``         landed bytes, one row per (source, period): the last landed version
+``raw/``         landed files, one per (source, period): the bytes of the last landed version
 ``staging/``     staged string rows, partitioned by source and period
+``sums/``        energies of each staged feed-month, summed by plant, month and reason
 ``quarantine/``  versions that broke their contract, with their bytes
 ``manifest/``    the append-only provenance log (JSON lines)
 ``skipped/``     append-only log of versions found unchanged, so that no run hashes them again
@@ -13,8 +14,9 @@ Layout under one root folder:
 ``runs/``        per-run decision tables
 
 A refresh lands, stages and quarantines the versions that arrived since the last
-run, appends their provenance, rebuilds the mart as a whole (a sample's month can
-differ from its file's period), gates it and only then publishes.  Every write is
+run, sums up their feed-months anew and appends their provenance.  The mart comes from
+the sums of all feed-months (a sample's month can differ from its file's period), so that
+unchanged samples are not read again.  It is gated and only then published.  Every write is
 either a replacement of exactly the partitions it owns or an append guarded against
 repeats, so a run stopped at any point can simply be started again.  What a killed write
 left behind holds no committed rows: folders are read by schema, never judged by being there.
@@ -33,13 +35,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridloss.operators import ingest, quality, reports
-from gridloss.operators.feeds import flagged_intervals, union_sources
-from gridloss.operators.marts import MART_COLUMNS, plant_monthly_mart
-from gridloss.operators.staging import STAGE_COLUMNS, newest_version, pick_versions, stage_rows
+from gridloss.operators.feeds import union_sources
+from gridloss.operators.marts import MART_COLUMNS, add_up, generation_monthly, mart_of_sums, sample_sums
+from gridloss.operators.staging import STAGE_COLUMNS, delimiter_of, newest_version, pick_versions, stage_rows
 from gridloss.plans.workspace import path_exists
 from gridloss.sources import rawfiles
-from gridloss.sources.catalog import FeedSpec, curtailment_hours, feed_by_label, feed_specs, load_plan, source_catalog
+from gridloss.sources.catalog import FeedSpec, curtailment_hours, feed_by_label, feed_specs, load_plan, raw_path, source_catalog
 from gridloss.sources.manifest import append_manifest, conform, manifest_latest, read_manifest
+from gridloss.sources.rawzone import write_files
 
 MART_SCHEMA = T.StructType(
     [T.StructField(c, T.DoubleType() if c.endswith(("_mwh", "_rate")) else T.StringType()) for c in MART_COLUMNS]
@@ -82,10 +85,6 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    @property
-    def raw(self) -> str:
-        return self.path("raw")
-
     @property
     def staging(self) -> str:
         return self.path("staging")
@@ -181,6 +180,52 @@ def read_staging(spark: SparkSession, path: str) -> DataFrame | None:
     return staged.filter(F.col("line") > F.lit(MARKER_LINE))
 
 
+# ---------------------------------------------------------------- stored sums
+
+
+def _reduced(staged: DataFrame, specs: dict[str, FeedSpec]) -> dict[str, DataFrame]:
+    """Staged rows summed per ``feed`` and ``period``: the curtailment samples, and the generation."""
+    wind, solar, generation = (feed_by_label(specs, label) for label in ("wind", "solar", None))
+    samples = union_sources(_feed(staged, wind), _feed(staged, solar))
+    sums = sample_sums(samples, curtailment_hours(specs), "cod_razaorestricao", "period")
+    feed = F.when(F.col("source") == "wind", wind.source if wind else None).otherwise(solar.source if solar else None)
+    tables = {"curtailment": sums.withColumn("feed", feed)}
+    if generation is not None:
+        monthly = generation_monthly(_feed(staged, generation), generation.interval_hours, "period")
+        tables["generation"] = monthly.withColumn("feed", F.lit(generation.source))
+    return tables
+
+
+def update_sums(spark: SparkSession, wh: Warehouse, specs: dict[str, FeedSpec], pairs: list[tuple[str, str]]) -> None:
+    """Sum up the staged rows of the given feed-months anew; the sums of all others stay.
+
+    Each feed-month gets a marker row, so one without samples replaces its earlier sums too.
+    """
+    periods: dict[str, list[str]] = {}
+    for source, period in pairs:
+        periods.setdefault(source, []).append(period)
+    chosen = F.lit(False)
+    for source, some in periods.items():
+        chosen = chosen | ((F.col("source") == source) & F.col("period").isin(some))
+    generation = feed_by_label(specs, None)
+    for name, sums in _reduced(read_staging(spark, wh.staging).where(chosen), specs).items():
+        mine = [p for p in pairs if (name == "generation") == (generation is not None and p[0] == generation.source)]
+        if mine:
+            markers = spark.createDataFrame([(*p, True) for p in mine], "feed string, period string, marker boolean")
+            write_partitions(sums.unionByName(markers, allowMissingColumns=True), wh.path(f"sums/{name}"), ["feed", "period"])
+
+
+def read_sums(spark: SparkSession, wh: Warehouse, specs: dict[str, FeedSpec]) -> dict[str, DataFrame]:
+    """The stored sums by table; a table that no feed has filled yet is empty."""
+    found = {}
+    for name, planned in _reduced(spark.createDataFrame([], STAGING_SCHEMA), specs).items():
+        schema = T.StructType([*planned.schema.fields, T.StructField("marker", T.BooleanType())])
+        path = wh.path(f"sums/{name}")
+        stored = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+        found[name] = stored.where("marker is null").drop("marker")
+    return found
+
+
 # ---------------------------------------------------------------- the refresh run
 
 
@@ -263,11 +308,7 @@ def refresh(
         raise ValueError(f"unknown step {stop_after!r}; steps: {', '.join(STEPS)}")
     wanted = sorted(set(sources)) if sources is not None else None
     catalog = source_catalog(specs, wanted)
-    spec_map = feed_specs(specs, wanted)
-    delimiter = {s.delimiter for s in spec_map.values()}
-    if len(delimiter) != 1:
-        raise ValueError("requested feeds use different delimiters")
-    delimiter = delimiter.pop()
+    all_specs, delimiter = feed_specs(specs), delimiter_of(catalog)
     # The log keeps whole seconds.
     clock = clock.replace(microsecond=0)
     token = _run_token(clock, (end, months, wanted, force))
@@ -338,22 +379,15 @@ def refresh(
     if has_new:
         # Landing: the raw zone keeps, per pair, the bytes of its last landed version.
         last_ok = newest_version(ok.select("source", "period", "file_id", "landed_at"))
-        raw_rows = pick_versions(landing, last_ok.select("file_id")).select(
-            "file_id",
-            "file_name",
-            "landed_at",
-            F.concat(F.lit("raw/"), F.col("source"), F.lit("/"), F.col("period"), F.lit(".csv")).alias("raw_path"),
-            "content",
-            "source",
-            "period",
-        )
-        write_partitions(raw_rows, wh.raw, ["source", "period"])
+        landed = pick_versions(landing, last_ok.select("file_id"))
+        write_files(landed.withColumn("raw_path", raw_path("source", "period")), wh.root)
         _stop(stop_after, "landing")
 
         # Staging: each pair with a new valid version gets that version's rows.
         restage = newest_version(ok.filter("valid").select("source", "period", "file_id", "landed_at"))
         if todo.restage > 0:
             write_staging(landing, restage, catalog, wh.staging)
+            update_sums(spark, wh, all_specs, [(r.source, r.period) for r in restage.select("source", "period").collect()])
         _stop(stop_after, "staging")
 
         # Quarantine: every new invalid version, once.
@@ -383,14 +417,11 @@ def refresh(
     if pub is not None and pub.manifest_seq is not None and pub.manifest_seq >= top_seq:
         return read_mart(spark, pub.mart)
 
-    staged = read_staging(spark, wh.staging)
-    all_specs = feed_specs(specs)
-    wind, solar = _feed(staged, feed_by_label(all_specs, "wind")), _feed(staged, feed_by_label(all_specs, "solar"))
-    generation_spec = feed_by_label(all_specs, None)
-    generation = _feed(staged, generation_spec)
-    samples = union_sources(wind, solar)
-    hours = curtailment_hours(all_specs)
-    mart = plant_monthly_mart(samples, generation, hours, generation_spec.interval_hours if generation_spec else 1.0)
+    sums = read_sums(spark, wh, all_specs)
+    generation = sums.get("generation")
+    if generation is not None:
+        generation = generation.groupBy("id_ons", "month").agg(*add_up("generation_mwh"))
+    mart = mart_of_sums(sums["curtailment"], generation)
     mart_path = wh.path(f"marts/plant_monthly/{attempt}")
     write_mart(mart, mart_path)
     stored = read_mart(spark, mart_path)
@@ -400,7 +431,7 @@ def refresh(
     _stop(stop_after, "checks")
 
     report_path = wh.path(f"reports/{attempt}")
-    write_report(reports.report_payload(stored, flagged_intervals(samples), clock, hours), report_path)
+    write_report(reports.report_document(stored, sums["curtailment"], clock), report_path)
     _stop(stop_after, "report")
 
     spark.createDataFrame(

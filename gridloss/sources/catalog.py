@@ -101,6 +101,11 @@ def period_spine(spark: SparkSession, end: str = "2025-12", months: int = 3) ->
     )
 
 
+def raw_path(source: Column | str, period: Column | str) -> Column:
+    """Where a file stands in the raw zone, from the warehouse's root."""
+    return F.format_string("raw/%s/%s.csv", source, period)
+
+
 def load_plan(
     spark: SparkSession,
     specs: DataFrame,
@@ -133,7 +138,7 @@ def load_plan(
         "source",
         period.alias("period"),
         F.concat_ws("/", "base_url", "folder", stem).alias("url"),
-        F.concat(F.lit("raw/"), F.col("source"), F.lit("/"), period, F.lit(".csv")).alias("raw_path"),
+        raw_path("source", period).alias("raw_path"),
     )
     return plan.dropDuplicates(["source", "period"])
 

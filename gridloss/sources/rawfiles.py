@@ -46,7 +46,7 @@ def header_line(content: Column) -> Column:
     return drop_bom(strip_line(F.make_valid_utf8(first)))
 
 
-def header_fields(content: Column, delimiter: str = ";") -> Column:
+def header_fields(content: Column, delimiter: str | Column = ";") -> Column:
     """The header's fields in order, spaces kept; an empty file has none."""
     return F.when(F.octet_length(content) == 0, F.array().cast("array<string>")).otherwise(
         split_fields(header_line(content), delimiter)
@@ -57,7 +57,7 @@ def stem(file_name: Column) -> Column:
     return F.regexp_replace(file_name, r"\.csv\z", "")
 
 
-def header_scan(files: DataFrame, delimiter: str = ";") -> DataFrame:
+def header_scan(files: DataFrame, delimiter: str | Column = ";") -> DataFrame:
     """Per version: its file stem and header names."""
     return files.select("file_id", stem(F.col("file_name")).alias("stem"), header_fields(F.col("content"), delimiter).alias("header"))
 
@@ -72,7 +72,7 @@ def missing_columns(required: Column, header: Column) -> Column:
     return F.filter(required, lambda r: ~F.array_contains(names, r))
 
 
-def with_contract(files: DataFrame, catalog: DataFrame, delimiter: str = ";") -> DataFrame:
+def with_contract(files: DataFrame, catalog: DataFrame, delimiter: str | Column = ";") -> DataFrame:
     """Each version with ``missing``, the required columns its header lacks, and ``valid``.
 
     ``catalog`` is the feed catalog (a handful of rows, broadcast), so file bytes stay in
@@ -85,22 +85,23 @@ def with_contract(files: DataFrame, catalog: DataFrame, delimiter: str = ";") ->
     return checked.withColumn("valid", F.coalesce(F.size("missing") == 0, F.lit(False)))
 
 
-def valid_files(files: DataFrame, catalog: DataFrame, delimiter: str = ";") -> DataFrame:
+def valid_files(files: DataFrame, catalog: DataFrame, delimiter: str | Column = ";") -> DataFrame:
     """The versions that keep their feed's contract, as they are."""
     return with_contract(files, catalog, delimiter).filter("valid").select(*files.columns)
 
 
-def schema_contract(files: DataFrame, catalog: DataFrame, delimiter: str = ";") -> DataFrame:
+def schema_contract(files: DataFrame, catalog: DataFrame, delimiter: str | Column = ";") -> DataFrame:
     """Per version: the required columns of its feed missing from its header."""
     return with_contract(files, catalog, delimiter).select("file_id", "source", "period", "missing", "valid")
 
 
-def _column_positions(header: Column) -> list[Column]:
+def column_positions(header: Column, columns: tuple[str, ...] = STAGED_COLUMNS) -> list[Column]:
+    """Where each column stands in the header: one ``_pos_<column>`` from 1, or 0 where it is absent."""
     names = trimmed(header)
-    return [F.array_position(names, F.lit(c)).cast("int").alias(f"_pos_{c}") for c in STAGED_COLUMNS]
+    return [F.array_position(names, F.lit(c)).cast("int").alias(f"_pos_{c}") for c in columns]
 
 
-def file_lines(files: DataFrame, delimiter: str = ";") -> DataFrame:
+def file_lines(files: DataFrame, delimiter: str | Column = ";") -> DataFrame:
     """Every line after the header of each version, with the header's shape.
 
     Columns: the version's identifying columns, ``line`` (1-based line number),
@@ -114,7 +115,7 @@ def file_lines(files: DataFrame, delimiter: str = ";") -> DataFrame:
     per_file = files.select(
         *keep,
         F.size(header).alias("n_header"),
-        *_column_positions(header),
+        *column_positions(header),
         F.split(text, "\n").alias("_lines"),
     )
     positions = [f"_pos_{c}" for c in STAGED_COLUMNS]
@@ -128,23 +129,25 @@ def file_lines(files: DataFrame, delimiter: str = ";") -> DataFrame:
     )
 
 
-def parse_records(lines: DataFrame, delimiter: str = ";") -> DataFrame:
+def parse_records(
+    lines: DataFrame, delimiter: str | Column = ";", columns: tuple[str, ...] = STAGED_COLUMNS
+) -> DataFrame:
     """Non-empty lines -> records bound to header names; wrong field counts dropped.
 
     Adds ``fields_ok``: whether the record has exactly the header's field count.
-    Each staged column takes the field at its header position ('' -> NULL).
+    Each of ``columns`` takes the field at its header position ('' -> NULL).
     """
     keep = [c for c in lines.columns if c not in ("text", "n_header") and not c.startswith("_pos_")]
     records = lines.filter(F.col("text") != "").withColumn("_fields", split_fields(F.col("text"), delimiter))
     values = []
-    for c in STAGED_COLUMNS:
+    for c in columns:
         pos = F.col(f"_pos_{c}")
         value = F.when(pos > 0, F.element_at("_fields", pos))
         values.append(F.nullif(value, F.lit("")).alias(c))
     return records.select(*keep, (F.size("_fields") == F.col("n_header")).alias("fields_ok"), *values)
 
 
-def csv_scan(files: DataFrame, delimiter: str = ";") -> DataFrame:
+def csv_scan(files: DataFrame, delimiter: str | Column = ";") -> DataFrame:
     """Records of the given (contract-valid) versions as string rows bound by name.
 
     One row per kept record: the version's columns (content dropped), ``line`` and the
@@ -154,10 +157,10 @@ def csv_scan(files: DataFrame, delimiter: str = ";") -> DataFrame:
     return parsed.filter("fields_ok").drop("fields_ok")
 
 
-def dropped_records(files: DataFrame, delimiter: str = ";") -> DataFrame:
+def dropped_records(files: DataFrame, delimiter: str | Column = ";") -> DataFrame:
     """Per version: records read (non-empty lines after the header), kept and dropped."""
     ids = files.select("file_id", "source", "period")
-    parsed = parse_records(file_lines(files.select("file_id", "content"), delimiter), delimiter)
+    parsed = parse_records(file_lines(files.select("file_id", "source", "content"), delimiter), delimiter)
     counts = parsed.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("records"), F.count_if("fields_ok").alias("kept")
     )
@@ -174,7 +177,7 @@ def dropped_records(files: DataFrame, delimiter: str = ";") -> DataFrame:
     )
 
 
-def header_drift(files: DataFrame, catalog: DataFrame, delimiter: str = ";") -> DataFrame:
+def header_drift(files: DataFrame, catalog: DataFrame, delimiter: str | Column = ";") -> DataFrame:
     """Per (source, trimmed column name): versions carrying it and whether it is required."""
     names = files.select(
         "file_id", "source", F.explode(F.array_distinct(trimmed(header_fields(F.col("content"), delimiter)))).alias("name")

@@ -16,9 +16,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloss.functions.energy import curtailed_energy, interval_energy, month_bucket
+from gridloss.functions.energy import month_bucket
 from gridloss.operators.feeds import HALF_HOUR, flagged_intervals, has_plant_id, union_sources
-from gridloss.operators.marts import ATTRIBUTES, KEY, ONE_HOUR, attach_generation, finish_mart, generation_monthly
+from gridloss.operators.marts import (
+    ATTRIBUTES,
+    ENERGIES,
+    KEY,
+    ONE_HOUR,
+    add_up,
+    attach_generation,
+    finish_mart,
+    generation_monthly,
+    sample_energies,
+    total,
+)
 from gridloss.operators.reports import _gwh
 from gridloss.sources.manifest import MANIFEST_SCHEMA, RECORD_COLUMNS
 from gridloss.sources.tables import CURTAILMENT_COLUMNS, string_schema
@@ -73,17 +84,10 @@ def stream_plant_monthly(
     arrive continues from the checkpoint.
     """
     samples = union_sources(_read_feed(spark, wind_path, files_per_batch), _read_feed(spark, solar_path, files_per_batch))
-    keyed = samples.filter(has_plant_id()).select(
-        "id_ons",
-        "source",
-        month_bucket("din_instante").alias("month"),
-        *[F.col(raw) for raw, _, _ in ATTRIBUTES],
-        curtailed_energy(hours, exact=True).alias("curtailed"),
-        interval_energy("val_geracao", hours, exact=True).alias("observed"),
-    )
+    month = month_bucket("din_instante").alias("month")
+    keyed = sample_energies(samples.filter(has_plant_id()), hours, "id_ons", "source", month, *[raw for raw, _, _ in ATTRIBUTES])
     totals = keyed.groupBy(*KEY).agg(
-        F.sum("curtailed").alias("curtailed_mwh"),
-        F.sum("observed").alias("gen_observed_mwh"),
+        *add_up(*ENERGIES),
         *[pick(raw).alias(name) for raw, name, pick in ATTRIBUTES],
     )
     _run(totals, f"{work}/updates", f"{work}/checkpoint")
@@ -102,17 +106,14 @@ def stream_reason_breakdown(
 ) -> DataFrame:
     """Process every arrived curtailment file; return wind and solar GWh per reason code."""
     samples = union_sources(_read_feed(spark, wind_path, files_per_batch), _read_feed(spark, solar_path, files_per_batch))
-    energy = curtailed_energy(hours, gated=False, exact=True)
-    flagged = flagged_intervals(samples).select(
-        F.col("cod_razaorestricao").alias("code"),
-        F.when(F.col("source") == "wind", energy).alias("wind_mwh"),
-        F.when(F.col("source") == "solar", energy).alias("solar_mwh"),
-    )
-    totals = flagged.groupBy("code").agg(F.sum("wind_mwh").alias("wind_mwh"), F.sum("solar_mwh").alias("solar_mwh"))
+    flagged = sample_energies(flagged_intervals(samples), hours, "source", F.col("cod_razaorestricao").alias("code"))
+    totals = flagged.groupBy("code").agg(*[
+        F.sum(F.when(F.col("source") == source, F.col(energy))).alias(energy.replace("curtailed", source))
+        for source in ("wind", "solar") for energy in ("curtailed_mwh", "curtailed_mwh_large")
+    ])
     _run(totals, f"{work}/updates", f"{work}/checkpoint")
     newest = _newest(spark, f"{work}/updates", ["code"])
-    wind = F.coalesce(F.col("wind_mwh").cast("double"), F.lit(0.0))
-    solar = F.coalesce(F.col("solar_mwh").cast("double"), F.lit(0.0))
+    wind, solar = (F.coalesce(total(f"{source}_mwh"), F.lit(0.0)) for source in ("wind", "solar"))
     return (
         newest.select("code", _gwh(wind).alias("wind"), _gwh(solar).alias("solar"), (wind + solar).alias("_total"))
         .orderBy(F.desc("_total"), F.asc("code"))

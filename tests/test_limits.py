@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from gridloss.functions.delimited import split_fields
 from gridloss.functions.energy import percent
-from gridloss.operators.feeds import NoCurtailmentData, union_sources
-from gridloss.operators.marts import curtailment_monthly
+from gridloss.operators.feeds import NoCurtailmentData, flagged_intervals, union_sources
+from gridloss.operators.marts import curtailment_monthly, plant_monthly_mart
+from gridloss.operators.reports import overall_rate, reason_breakdown
 from gridloss.plans import jobs
 from tests.helpers import feed
 
@@ -32,6 +33,22 @@ def test_very_large_and_small_numbers_count_in_sums(spark):
     assert float(observed) == pytest.approx(1e12 + 2e-7, abs=1e-9) and str(observed).rstrip("0").endswith(".0000002")
 
 
+def test_numbers_beyond_the_exact_range_count_too(spark):
+    row = {"id_ons": "P", "din_instante": WHEN, "val_geracaoreferencia": "3e17", "cod_razaorestricao": "ENE"}
+    samples = union_sources(feed(spark, [row | {"val_geracao": v} for v in ("1e17", "4", "n/d")]), None)
+    generation = feed(spark, [{"id_ons": "P", "din_instante": WHEN, "val_geracao": v} for v in ("1e30", "1")])
+    (mart,) = plant_monthly_mart(samples, generation).collect()
+    assert (mart.curtailed_mwh, mart.gen_observed_mwh, mart.generation_mwh) == pytest.approx((4e17, 5e16, 1e30))
+    assert mart.curtailment_rate == 0.8889
+    (reason,) = reason_breakdown(flagged_intervals(samples)).collect()
+    assert tuple(reason) == ("ENE", pytest.approx(4e14), 0.0)
+
+
+def test_the_overall_rate_rounds_ties_up(spark):
+    mart = spark.createDataFrame([(51.0, 29.0)], "curtailed_mwh double, gen_observed_mwh double")
+    assert overall_rate(mart).first().rate_pct == 63.8
+
+
 def test_percentages_round_ties_up(spark):
     rates = spark.createDataFrame([(0.0055,), (0.0295,), (0.0515,), (None,)], "rate double")
     assert [r[0] for r in rates.select(percent("rate")).collect()] == [0.6, 3.0, 5.2, None]

@@ -80,8 +80,7 @@ def test_refresh_publishes_the_mart_of_the_staged_versions(spark, wh):
     assert report.unit == "GWh" and report.range.end == "2025-03"
     quarantined = sorted(r.file_id for r in spark.read.parquet(wh.quarantine).collect())
     assert quarantined == [5, 10]
-    raw = {(r.source, r.period): (r.file_id, bytes(r.content)) for r in spark.read.parquet(wh.raw).collect()}
-    assert raw[(L.WIND, "2025-01")] == (8, W01)
+    assert Path(f"{wh.root}/raw/{L.WIND}/2025-01.csv").read_bytes() == W01
 
 
 def test_one_batch_equals_one_run_per_arrival(spark, scratch):
@@ -218,3 +217,13 @@ def test_forced_rerun_lands_every_newest_version_again(spark, wh):
         newest[(source, period)] = i
     assert forced == sorted(newest.values())
     assert log.count() == before + len(newest)
+
+
+def test_a_refresh_sums_up_only_the_feed_months_that_changed(spark, wh):
+    _refresh(spark, wh, _landing(spark, upto=7))
+    before = {p: p.stat().st_mtime_ns for p in Path(wh.root, "sums").rglob("*.parquet")}
+    result = _refresh(spark, wh, _landing(spark, upto=8), clock=CLOCK + dt.timedelta(days=1))
+    after = {p: p.stat().st_mtime_ns for p in Path(wh.root, "sums").rglob("*.parquet")}
+    assert {p.parent.name for p in after.keys() - before.keys()} == {"period=2025-01"}
+    assert all(before[p] == t for p, t in after.items() if p in before) and before.keys() & after.keys()
+    assert same_rows(result, _refresh(spark, W.Warehouse(f"{wh.root}/new"), _landing(spark, upto=8)))
