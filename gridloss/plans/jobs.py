@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloss.operators import diagnostics, feeds, ingest, marts, quality, reports, staging
+from gridloss.operators import audits, diagnostics, feeds, ingest, marts, quality, reports, staging, timeline
 from gridloss.operators import sqltext as sql
 from gridloss.plans import warehouse as wh
 from gridloss.plans.inputs import Inputs
@@ -292,8 +292,57 @@ def approx_rate_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics.approx_rate_quantiles(Inputs(spark, root).mart)
 
 
+def sample_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of missing half-hourly samples, per plant."""
+    return timeline.sample_gaps(Inputs(spark, root).samples)
+
+
+def curtailment_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Longest unbroken restriction of every plant and month."""
+    return timeline.curtailment_streaks(Inputs(spark, root).samples)
+
+
+def plant_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """One descriptive row per plant over all feeds."""
+    inputs = Inputs(spark, root)
+    return audits.plant_dimension(inputs.samples, inputs.table("generation_hourly"))
+
+
+def staged_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Completeness of every staged curtailment file month."""
+    inputs = Inputs(spark, root)
+    return audits.staged_quality(inputs.samples, inputs.generation_or_empty)
+
+
+def plant_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Samples in which plants stood still, over the current feeds and the history."""
+    inputs = Inputs(spark, root)
+    return audits.plant_availability(inputs.samples.unionByName(inputs.table("curtailment_history")))
+
+
+def provenance_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The provenance log against the landed files."""
+    inputs = Inputs(spark, root)
+    return audits.provenance_audit(inputs.raw_files, inputs.manifest_log)
+
+
+def revision_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Records and energies that each republished file changed."""
+    inputs = Inputs(spark, root)
+    hours = F.lit(None).cast("double")
+    for spec in inputs.specs.values():
+        hours = F.when(F.col("source") == spec.source, F.lit(spec.interval_hours)).otherwise(hours)
+    return audits.revision_impact(inputs.raw_files, inputs.specs_table, hours)
+
+
 # ---------------------------------------------------------------- results stated in SQL
 
+SAMPLE_GAPS_SQL = timeline.SAMPLE_GAPS_SQL
+CURTAILMENT_STREAKS_SQL = timeline.CURTAILMENT_STREAKS_SQL
+PLANT_DIMENSION_SQL = audits.PLANT_DIMENSION_SQL
+STAGED_QUALITY_SQL = audits.STAGED_QUALITY_SQL
+PLANT_AVAILABILITY_SQL = audits.PLANT_AVAILABILITY_SQL
+PROVENANCE_AUDIT_SQL = audits.PROVENANCE_AUDIT_SQL
 REASON_BREAKDOWN_SQL = reports.REASON_BREAKDOWN_SQL
 REASON_TOTALS_SQL = reports.REASON_TOTALS_SQL
 LABEL_CODES_SQL = reports.LABEL_CODES_SQL
@@ -522,6 +571,18 @@ def mart_write(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([(rows,)], "rows long")
 
 
+def bootstrap_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Load a new warehouse feed by feed; the mart after each load, with the number of the step."""
+    inputs, folder = Inputs(spark, root), new_run_folder(spark, "bootstrap_warehouse")
+    for step, name in enumerate(("curtailment_solar", "curtailment_wind", "generation_hourly"), 1):
+        inputs.table(name).write.parquet(table_path(folder, name))
+        loaded = Inputs(spark, folder)
+        mart = marts.plant_monthly_mart(loaded.samples, loaded.generation, inputs.curtailment_hours, inputs.generation_hours)
+        wh.write_mart(mart, f"{folder}/mart")
+        wh.read_mart(spark, f"{folder}/mart").withColumn("step", F.lit(step)).write.mode("append").parquet(f"{folder}/steps")
+    return spark.read.parquet(f"{folder}/steps").select("step", *marts.MART_COLUMNS)
+
+
 def report_payload(spark: SparkSession, root: str) -> DataFrame:
     """The nested report document, stamped with the current time.
 

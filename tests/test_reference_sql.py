@@ -13,7 +13,8 @@ from gridloss.plans import jobs
 from tests.conftest import data_dir
 from tests.helpers import same_rows
 
-TABLES = ("curtailment_wind", "curtailment_solar", "generation_hourly", "raw_files", "manifest_log", "dataset_specs", "code_labels")
+TABLES = ("curtailment_wind", "curtailment_solar", "generation_hourly", "raw_files", "manifest_log", "dataset_specs", "code_labels",
+          "curtailment_history")
 
 QUERIES = [
     "interval_energy", "reference_fallback", "curtailed_energy", "month_bucket", "valid_plant_filter",
@@ -21,6 +22,7 @@ QUERIES = [
     "duplicate_samples", "late_samples", "reason_monthly_breakdown", "approx_distinct_plants",
     "source_catalog", "load_plan", "file_fingerprint", "manifest_latest", "manifest_summary",
     "change_detection", "ingest_tally", "revision_history", "hourly_profile",
+    "sample_gaps", "curtailment_streaks", "plant_dimension", "staged_quality", "plant_availability", "provenance_audit",
 ]
 
 
