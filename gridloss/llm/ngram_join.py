@@ -266,7 +266,7 @@ def _multiply(rows: list[np.ndarray], percent: int) -> np.ndarray:
             at = np.searchsorted(block, some)
             incidence[i, at[block[at] == some]] = 1
         overlap += incidence @ incidence.T
-    linked = overlap * (100 + percent) >= percent * (sizes[:, None] + sizes[None, :]).astype(np.float64)
+    linked = overlap.astype(np.int64) * (100 + percent) >= percent * (sizes[:, None] + sizes[None, :])
     labels = np.arange(len(rows))
     while True:
         new = np.where(linked, labels[None, :], len(rows)).min(1)

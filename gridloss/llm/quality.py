@@ -166,21 +166,21 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
     return fit_preferences(features[order], rows["label"].to_numpy()[order] == 1)
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with a column ``quality_score``: the probability of label 1.
+def score_quality(docs: DataFrame, model: QualityModel, name: str = "quality_score") -> DataFrame:
+    """``docs`` with a column ``name``: the probability of label 1.
 
     Only ``text`` is read for it.  NULL and empty texts get the score of an empty text.  A
     column of that name in ``docs`` is replaced; all other columns and rows stay.
     """
-    others = [c for c in docs.columns if c != "quality_score"]
+    others = [c for c in docs.columns if c != name]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [model.probability(text_features(t)) for t in slices(batch.column("text"))]
             scores = np.concatenate(parts) if parts else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*others, "quality_score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*others, name])
 
-    schema = docs.select(*others).schema.add("quality_score", "double")
+    schema = docs.select(*others).schema.add(name, "double")
     return docs.select(*others).mapInArrow(scored, schema)
 
 

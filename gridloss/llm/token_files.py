@@ -241,13 +241,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def store_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Write ``docs`` to new token files in the session's work area and read them back."""
+def store_tokens(docs: DataFrame, tokenizer_file: str | None = None, path: str | None = None) -> DataFrame:
+    """Write ``docs`` to token files and read them back; the column ``files`` says where they are.
+
+    They go to ``path``, which must not exist, or to a new folder in the session's work area.
+    """
     spark = docs.sparkSession
-    path = new_run_folder(spark, "token_files")
+    path = path or new_run_folder(spark, "token_files")
     default = os.path.join(os.environ.get("TOKENIZER_DIR", "."), "word_bpe_49k.json")
     write_token_files(docs, path, tokenizer_file or default)
-    return read_token_files(spark, path)
+    return read_token_files(spark, path).withColumn("files", F.lit(path))
 
 
 def token_file_index(spark: SparkSession, root: str) -> DataFrame:

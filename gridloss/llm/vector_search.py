@@ -109,16 +109,21 @@ def _pack(key: str):
 
 def _unpack(table: pa.Table, row: int) -> tuple[np.ndarray, np.ndarray]:
     ids = np.frombuffer(table.column("ids")[row].as_py(), np.int64)
-    # Sums of products stay below 2**53 for components up to 2**20, so doubles are exact.
-    vectors = np.frombuffer(table.column("vectors")[row].as_py(), np.int64).reshape(len(ids), -1).astype(float)
-    return ids, vectors
+    return ids, np.frombuffer(table.column("vectors")[row].as_py(), np.int64).reshape(len(ids), -1)
+
+
+def exact_type(a: np.ndarray, b: np.ndarray) -> type:
+    """The fastest type that holds all inner products of rows of ``a`` and ``b`` exactly."""
+    largest = [max(-int(x.min(initial=0)), int(x.max(initial=0))) for x in (a, b)]
+    bound = 2 * largest[0] * largest[1] * a.shape[1]
+    return float if bound < 1 << 53 else np.int64 if bound < 1 << 63 else object
 
 
 def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, column: str = "embedding") -> DataFrame:
     """The ``k`` highest inner products of every query row with all other rows.
 
     ``vectors`` needs ``vec_id`` and ``column``, an array of numbers; ``is_query`` picks the
-    queries.  Components x become ``floor(1024 * x)`` and must lie within 1024 either way.
+    queries.  Components x become ``floor(1024 * x)``; scores are exact and must fit 64 bits.
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; equal scores go to the
     smaller ``vec_id``.
 
@@ -150,8 +155,10 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, column: str =
         found: dict[int, list] = {}
         queries = [_unpack(query_table, i) for i in range(query_table.num_rows)]
         for row in range(shard_table.num_rows if queries else 0):
-            tree = KdTree(*_unpack(shard_table, row))
-            for query_id, query in zip(*queries[0]):
+            ids, vectors = _unpack(shard_table, row)
+            kind = exact_type(vectors, queries[0][1])
+            tree = KdTree(ids, vectors.astype(kind))
+            for query_id, query in zip(queries[0][0], queries[0][1].astype(kind)):
                 tree.search(int(query_id), query, found.setdefault(int(query_id), []), k)
         rows = [(q, -i, s) for q, best in found.items() for s, i in best]
         return pa.table({n: pa.array(c, pa.int64()) for n, c in
