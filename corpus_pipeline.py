@@ -25,7 +25,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Documents that score as high as the labelled rows worth keeping, however many do not."""
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
     cut = min(model.cut, SURE_SCORE)
-    return score_quality(docs, model).where(F.col("quality_score") >= cut).select(docs.columns)
+    return score_quality(docs, model, "__quality").where(F.col("__quality") >= cut).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token files of the documents, read back: where each one's ids start, and how many."""
+    """Token files of the documents, read back: where they are, and where each document's ids start."""
     return store_tokens(docs)
 
 
