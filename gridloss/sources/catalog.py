@@ -85,22 +85,6 @@ def feed_by_label(specs: dict[str, FeedSpec], label: str | None) -> FeedSpec | N
     return None
 
 
-def period_spine(spark: SparkSession, end: str = "2025-12", months: int = 3) -> DataFrame:
-    """The ``months`` calendar months ending at ``end`` ('YYYY-MM'), newest first.
-
-    Columns: ``back`` (0 for ``end``), ``month_start`` (date), ``year``, ``month``.
-    Years wrap; ``months`` <= 0 gives no rows.
-    """
-    end_date = F.to_date(F.lit(f"{end}-01"))
-    start = F.add_months(end_date, -F.col("id").cast("int"))
-    return (
-        spark.range(max(int(months), 0))
-        .select(F.col("id").alias("back"), start.alias("month_start"))
-        .select("back", "month_start", F.year("month_start").alias("year"), F.month("month_start").alias("month"))
-        .orderBy("back")
-    )
-
-
 def raw_path(source: Column | str, period: Column | str) -> Column:
     """Where a file stands in the raw zone, from the warehouse's root."""
     return F.format_string("raw/%s/%s.csv", source, period)

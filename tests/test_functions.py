@@ -35,10 +35,10 @@ def test_energy_counts_flagged_gaps_only(spark):
 
 
 def test_rate_case(spark):
-    df = spark.createDataFrame([("20", "60", "", "ENE")], FORMULA)
+    df = spark.createDataFrame([("3", "9", "12", "CNF")], FORMULA)
     c, o = df.select(curtailed_energy(0.5, "g", "ref", "fin", "reason"), interval_energy("g", 0.5)).first()
-    assert (c, o) == (20.0, 10.0)
-    assert c / (o + c) == pytest.approx(2 / 3)
+    assert (c, o) == (4.5, 1.5)
+    assert c / (o + c) == pytest.approx(0.75)
 
 
 @pytest.mark.parametrize(
