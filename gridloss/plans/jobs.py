@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloss.operators import audits, diagnostics, feeds, ingest, marts, quality, reports, staging, timeline
+from gridloss.operators import audits, diagnostics, exposure, feeds, ingest, marts, quality, reports, staging, timeline
 from gridloss.operators import sqltext as sql
 from gridloss.plans import warehouse as wh
 from gridloss.plans.inputs import Inputs
@@ -320,6 +320,13 @@ def plant_availability(spark: SparkSession, root: str) -> DataFrame:
     return audits.plant_availability(inputs.samples.unionByName(inputs.table("curtailment_history")))
 
 
+def shared_restrictions(spark: SparkSession, root: str) -> DataFrame:
+    """For each plant the one most often restricted at the same times."""
+    path = f"{new_run_folder(spark, 'shared_restrictions')}/plants"
+    exposure.restricted_half_hours(Inputs(spark, root).samples).write.parquet(path)
+    return exposure.shared_restrictions(spark.read.parquet(path))
+
+
 def provenance_audit(spark: SparkSession, root: str) -> DataFrame:
     """The provenance log against the landed files."""
     inputs = Inputs(spark, root)
@@ -338,6 +345,7 @@ def revision_impact(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- results stated in SQL
 
 SAMPLE_GAPS_SQL = timeline.SAMPLE_GAPS_SQL
+SHARED_RESTRICTIONS_SQL = exposure.SHARED_RESTRICTIONS_SQL
 CURTAILMENT_STREAKS_SQL = timeline.CURTAILMENT_STREAKS_SQL
 PLANT_DIMENSION_SQL = audits.PLANT_DIMENSION_SQL
 STAGED_QUALITY_SQL = audits.STAGED_QUALITY_SQL

@@ -4,7 +4,8 @@ Each stream is a stateful aggregation in update mode: every micro-batch emits th
 groups it changed, with their new totals.  ``foreachBatch`` writes those rows to a
 folder named after the batch id, replacing it if the batch is replayed, so a restart
 from the checkpoint neither loses nor double-counts anything.  The current result is
-the newest row per key over all batches.
+the newest row per key.  Each call folds the batches since the last one into a new snapshot
+of these rows, so that earlier batches are not read again.
 
 Late samples have no bound (a file can be revised months later), so no watermark is
 set and state is kept for every group; state grows with plants x months, not with
@@ -31,6 +32,7 @@ from gridloss.operators.marts import (
     total,
 )
 from gridloss.operators.reports import _gwh
+from gridloss.plans.workspace import path_exists
 from gridloss.sources.manifest import MANIFEST_SCHEMA, RECORD_COLUMNS
 from gridloss.sources.tables import CURTAILMENT_COLUMNS, string_schema
 
@@ -59,11 +61,31 @@ def _run(updates: DataFrame, out: str, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _newest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    rows = spark.read.parquet(out)
-    value_cols = [c for c in rows.columns if c not in keys and c != "epoch"]
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), "epoch").alias("v"))
-    return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in value_cols])
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+    """Whole tables ``<prefix><number>`` in ``folder``, by number; those of a killed write are left out."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in store.listStatus(path)] if store.exists(path) else []
+    found = {int(name.removeprefix(prefix)): f"{folder}/{name}" for name in names if name.startswith(prefix)}
+    return {number: table for number, table in found.items() if path_exists(spark, f"{table}/_SUCCESS")}
+
+
+def _newest(spark: SparkSession, work: str, keys: list[str]) -> DataFrame:
+    """The newest row per key, from the last snapshot and the batches after it.
+
+    Stored as the next snapshot, named after its last batch.
+    """
+    snapshots = _numbered(spark, f"{work}/snapshots", "upto=")
+    last = max(snapshots, default=-1)
+    batches = {number: table for number, table in _numbered(spark, f"{work}/updates", "epoch=").items() if number > last}
+    if batches:
+        rows = spark.read.parquet(*([snapshots[last]] if snapshots else []), *batches.values())
+        value_cols = [c for c in rows.columns if c not in keys and c != "epoch"]
+        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols, "epoch"), "epoch").alias("v"))
+        last = max(batches)
+        snapshots[last] = f"{work}/snapshots/upto={last}"
+        newest.select(*keys, "v.*").write.mode("overwrite").parquet(snapshots[last])
+    return spark.read.parquet(snapshots[last]).drop("epoch")
 
 
 def stream_plant_monthly(
@@ -80,7 +102,7 @@ def stream_plant_monthly(
 
     ``wind_path`` / ``solar_path`` are folders that receive Parquet files of staged
     samples (append-only); ``generation`` is the static hourly feed; ``work`` holds
-    the checkpoint and the per-batch updates.  Calling it again after more files
+    the checkpoint, the per-batch updates and the snapshots.  Calling it again after more files
     arrive continues from the checkpoint.
     """
     samples = union_sources(_read_feed(spark, wind_path, files_per_batch), _read_feed(spark, solar_path, files_per_batch))
@@ -91,7 +113,7 @@ def stream_plant_monthly(
         *[pick(raw).alias(name) for raw, name, pick in ATTRIBUTES],
     )
     _run(totals, f"{work}/updates", f"{work}/checkpoint")
-    groups = _newest(spark, f"{work}/updates", list(KEY))
+    groups = _newest(spark, work, list(KEY))
     gen = generation_monthly(generation, generation_hours) if generation is not None else None
     return finish_mart(attach_generation(groups, gen))
 
@@ -112,7 +134,7 @@ def stream_reason_breakdown(
         for source in ("wind", "solar") for energy in ("curtailed_mwh", "curtailed_mwh_large")
     ])
     _run(totals, f"{work}/updates", f"{work}/checkpoint")
-    newest = _newest(spark, f"{work}/updates", ["code"])
+    newest = _newest(spark, work, ["code"])
     wind, solar = (F.coalesce(total(f"{source}_mwh"), F.lit(0.0)) for source in ("wind", "solar"))
     return (
         newest.select("code", _gwh(wind).alias("wind"), _gwh(solar).alias("solar"), (wind + solar).alias("_total"))
@@ -128,6 +150,5 @@ def stream_manifest_latest(spark: SparkSession, manifest_path: str, work: str, f
     latest = records.groupBy("source", "period").agg(F.max_by(F.struct(*fields), "seq").alias("r"))
     flat = latest.select("source", "period", *[F.col(f"r.{c}").alias(c) for c in fields])
     _run(flat, f"{work}/updates", f"{work}/checkpoint")
-    newest = _newest(spark, f"{work}/updates", ["source", "period"])
+    newest = _newest(spark, work, ["source", "period"])
     return newest.select("source", "period", *fields)
-

@@ -23,6 +23,7 @@ QUERIES = [
     "source_catalog", "load_plan", "file_fingerprint", "manifest_latest", "manifest_summary",
     "change_detection", "ingest_tally", "revision_history", "hourly_profile",
     "sample_gaps", "curtailment_streaks", "plant_dimension", "staged_quality", "plant_availability", "provenance_audit",
+    "shared_restrictions",
 ]
 
 

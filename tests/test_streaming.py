@@ -45,3 +45,20 @@ def test_stream_manifest_latest_ignores_arrival_order(spark, scratch):
     got = streams.stream_manifest_latest(spark, f"{scratch}/m", f"{scratch}/work")
     expected = manifest_latest(log).select(*got.columns)
     assert same_rows(got, expected)
+
+
+def test_a_call_reads_only_the_batches_since_the_last_snapshot(spark, scratch):
+    def batch(number, *updates):
+        rows = spark.createDataFrame([(*u, number) for u in updates], "code string, mwh double, epoch long")
+        rows.write.mode("overwrite").parquet(f"{scratch}/updates/epoch={number}")
+
+    newest = lambda: streams._newest(spark, scratch, ["code"])
+    batch(0, ("A", 1.0), (None, 2.0))
+    batch(1, ("A", 3.0))
+    assert same_rows(newest(), [("A", 3.0), (None, 2.0)])
+    # Made up for the test: an old batch that would show if it were read again.
+    batch(0, ("old", 9.0))
+    assert same_rows(newest(), [("A", 3.0), (None, 2.0)])
+    batch(9, ("B", 4.0), ("A", 5.0))
+    batch(10, ("B", 6.0))
+    assert same_rows(newest(), [("A", 5.0), ("B", 6.0), (None, 2.0)])
