@@ -13,8 +13,9 @@ def components(links: DataFrame) -> DataFrame:
 
     In each round every node joins the neighbour that is first in a random order, itself
     included, and links are redrawn between the nodes that were joined.  The order is new
-    each round, so long chains shrink as fast as stars.  Links are written after every
-    round; a lost executor costs a round at most, and nothing passes through the driver.
+    each round, so long chains shrink as fast as stars.  Links and what each
+    node joined are written after every round; a lost executor costs a round at most, and
+    nothing passes through the driver.
     """
     spark = links.sparkSession
     path = new_run_folder(spark, "components")
@@ -39,7 +40,8 @@ def components(links: DataFrame) -> DataFrame:
             joined = heads
         else:
             later = heads.select(F.col("node").alias("head"), F.col("head").alias("next"))
-            joined = joined.join(later, "head", "left").select("node", F.coalesce("next", "head").alias("head"))
+            moved = joined.join(later, "head", "left").select("node", F.coalesce("next", "head").alias("head"))
+            joined = stored(moved, f"joined{step}")
         step += 1
         links = stored(redrawn, f"links{step}")
     smallest = joined.groupBy("head").agg(F.min("node").alias("component"))

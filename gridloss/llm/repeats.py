@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from gridloss.llm.textbytes import mix, window_owner
 
+# A home holds so many documents, or so many bytes of text if they are long, on average.
 DOCS_PER_HOME = 400
+BYTES_PER_HOME = 1 << 24
 # Positions gathered before they are packed and passed on.
 GATHERED = 1_000_000
 
@@ -138,7 +140,8 @@ class Corpus:
         """``docs`` needs ``doc_id`` and ``text``.  Rows without an id are never announced."""
         session = docs.sparkSession
         self.buckets = buckets or 8 * int(session.conf.get("spark.sql.shuffle.partitions"))
-        self.homes = _prime(max(2, docs.count() // DOCS_PER_HOME))
+        count, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+        self.homes = _prime(max(2, count // DOCS_PER_HOME, size // BYTES_PER_HOME))
         self.docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def announce(self, positions: Callable[[pa.RecordBatch], Iterator[tuple]]) -> DataFrame:
