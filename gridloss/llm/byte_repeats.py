@@ -26,12 +26,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloss.llm.repeats import Corpus, joined, pack_answers, packed_rows, packed_table, sliding
-from gridloss.llm.textbytes import Texts, byte_sums, slices, span_hash, window_owner
+from gridloss.llm.repeats import GATHERED, Corpus, joined, pack_answers, packed_rows, packed_table, sliding
+from gridloss.llm.textbytes import SLICE_BYTES, Texts, byte_sums, slices, span_hash, window_owner
 from gridloss.sources.tables import read_table
 
 REPEAT_BYTES = 50
 SEED_BYTES = 20
+# Suffixes sorted at a time.
+SUFFIXES = 1 << 15
 
 _STRETCHES = "bucket int, doc binary, at binary, weight binary, text binary"
 _SPANS = "home int, doc binary, at binary, weight binary"
@@ -109,34 +111,136 @@ def maximal_repeats(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, begi
             yield order[first : last + 1], length
 
 
-def repeated_in_earlier(docs: np.ndarray, ats: np.ndarray, counts: np.ndarray, data: np.ndarray, size: int
-                        ) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Spans (documents, positions, lengths) of stretches that a document with a smaller id holds."""
-    lengths = counts + size - 1
+class Bucket(NamedTuple):
+    """Stretches that may share windows: where each stands and the hash of its bytes, and every distinct text once."""
+
+    docs: np.ndarray
+    ats: np.ndarray
+    whole: np.ndarray
+    texts: np.ndarray
+    keys: np.ndarray
+    counts: np.ndarray
+
+
+def _few(lengths: np.ndarray, most: int) -> Iterator[slice]:
+    """Consecutive items with about ``most`` bytes together."""
     ends = np.cumsum(lengths)
-    begins = ends - lengths
-    sums = byte_sums(data)
-    whole = span_hash(sums, begins, ends)
+    cuts = np.unique(np.r_[0, np.searchsorted(ends, np.arange(most, int(ends[-1]) if len(ends) else 0, most)), len(ends)])
+    return (slice(a, b) for a, b in zip(cuts[:-1], cuts[1:]))
+
+
+def gather_bucket(pieces: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]], size: int) -> Bucket:
+    """Stretches from pieces of (documents, positions, window counts, text); copies of a text are let go at once."""
+    seen = np.zeros(0, np.uint64)
+    places, texts, kept = [], [], []
+    for docs, ats, counts, data in pieces:
+        lengths = counts + size - 1
+        ends = np.cumsum(lengths)
+        whole = span_hash(byte_sums(data), ends - lengths, ends)
+        places.append((docs, ats, whole))
+        keys, first = np.unique(whole, return_index=True)
+        fresh = first[~np.isin(keys, seen, assume_unique=True)]
+        seen = np.concatenate([seen, whole[fresh]])
+        texts.append(_gather(data, (ends - lengths)[fresh], lengths[fresh]))
+        kept.append(counts[fresh])
+    return Bucket(*map(np.concatenate, zip(*places)), np.concatenate(texts), seen, np.concatenate(kept))
+
+
+def _repeated_windows(data: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Windows that occur more than once, equal ones together, and where each such group begins."""
+    lengths = counts + size - 1
+    hashes = []
+    for some in _few(lengths, SLICE_BYTES):
+        at = int(lengths[: some.start].sum())
+        part = data[at : at + int(lengths[some].sum())]
+        windows, _ = window_owner(np.r_[0, np.cumsum(lengths[some])], size)
+        hashes.append(span_hash(byte_sums(part), windows, windows + size))
+    hashes = np.concatenate(hashes)
+    order = np.argsort(hashes, kind="stable")
+    hashes = hashes[order]
+    same = hashes[1:] == hashes[:-1]
+    again = np.r_[False, same] | np.r_[same, False]
+    return order[again], np.flatnonzero(~np.r_[False, same][again])
+
+
+def _parts(edges: np.ndarray, most: int) -> Iterator[tuple[int, int, bool]]:
+    """Groups between ``edges`` in runs of up to ``most`` items; a larger group is cut (True)."""
+    at = 0
+    while at < len(edges) - 1:
+        begin = int(edges[at])
+        to = int(np.searchsorted(edges, begin + most, "right")) - 1
+        if to > at:
+            yield begin, int(edges[to]), False
+        else:
+            to = at + 1
+            yield begin, int(edges[to]), True
+        at = to
+
+
+def repeated_in_earlier(bucket: Bucket, size: int, most: int = SUFFIXES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans (documents, positions, lengths) of stretches that a document with a smaller id holds.
+
+    Suffixes are sorted up to ``most`` at a time.  Those that begin with the same window stay
+    together, and all repeats lie among them.  If they are too many, each part of them also
+    gets the suffix of the earliest document, from which the others lose their bytes.
+    """
+    docs, ats, whole, data, keys, counts = bucket
+    # Copies of a whole text: all but those in its earliest document go.
     order = np.lexsort((docs, whole))
-    new = np.r_[True, whole[order][1:] != whole[order][:-1]]
-    earliest = np.empty_like(docs)
-    earliest[order] = docs[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+    docs, ats, whole = docs[order], ats[order], whole[order]
+    first = np.flatnonzero(np.r_[True, whole[1:] != whole[:-1]])
+    text = np.argsort(keys)
+    earliest = np.repeat(docs[first], np.diff(np.r_[first, len(docs)]))
     copied = docs > earliest
-    found = [(docs[copied], ats[copied], lengths[copied])]
-
-    rest = np.flatnonzero(~copied)
-    owner = np.repeat(rest, counts[rest])
-    starts = begins[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(counts[rest]) - counts[rest], counts[rest])
-    hashes = span_hash(sums, starts, starts + size)
-    _, group, times = np.unique(hashes, return_inverse=True, return_counts=True)
-    again = times[group] > 1
-    starts, owner = starts[again], owner[again]
-    for at, length in maximal_repeats(data, starts, ends[owner], begins[owner], size):
-        held = docs[owner[at]]
-        at = at[held > held.min()]
-        if len(at):
-            found.append((docs[owner[at]], ats[owner[at]] + starts[at] - begins[owner[at]], np.full(len(at), length)))
-    return found
+    lengths = counts + size - 1
+    owner = np.repeat(text, np.diff(np.r_[first, len(docs)]))
+    found = [(docs[copied], ats[copied], lengths[owner[copied]])]
+
+    holder = np.empty(len(keys), np.int64)
+    holder[text] = docs[first]
+    begins = np.cumsum(lengths) - lengths
+    before = np.cumsum(counts) - counts
+    windows, groups = _repeated_windows(data, counts, size)
+    parts = list(_parts(np.r_[groups, len(windows)], most))
+    cut = np.zeros(int(counts.sum()) + 1, bool)
+    for a, b, large in parts:
+        cut[windows[a:b] + 1] = large
+    spans = []
+    for a, b, large in parts:
+        of = np.searchsorted(before, windows[a:b], "right") - 1
+        starts = begins[of] + windows[a:b] - before[of]
+        # A repeat that continues one among too many suffixes is reported from here on.
+        opens = np.where(cut[windows[a:b]], starts, begins[of])
+        pieces = [np.arange(b - a)]
+        if large:
+            least = int(np.argmin(holder[of]))
+            opens[least] = starts[least]
+            pieces = [np.r_[least, np.setdiff1d(np.arange(i, min(i + most, b - a)), least)] for i in range(0, b - a, most)]
+        for some in pieces:
+            s, o = starts[some], of[some]
+            for at, length in maximal_repeats(data, s, begins[o] + lengths[o], opens[some], size):
+                held = holder[o[at]]
+                at = at[held > held.min()]
+                if len(at):
+                    # One place more per text keeps spans of neighbours apart.
+                    spans.append((s[at] + o[at], s[at] + o[at] + length))
+    if spans:
+        starts, ends = map(np.concatenate, zip(*spans))
+        order = np.argsort(starts, kind="stable")
+        starts, ends = starts[order], np.maximum.accumulate(ends[order])
+        run = np.flatnonzero(np.r_[True, starts[1:] > ends[:-1]])
+        starts, ends = starts[run], ends[np.r_[run[1:], len(ends)] - 1]
+        apart = begins + np.arange(len(begins))
+        of = np.searchsorted(apart, starts, "right") - 1
+        # Each span counts wherever the earliest document has that text.
+        left = np.flatnonzero(~copied)
+        rank = np.empty(len(keys), np.int64)
+        rank[text] = np.arange(len(keys))
+        low, high = (np.searchsorted(left, np.r_[first, len(docs)][rank[of] + i]) for i in (0, 1))
+        times = high - low
+        place = left[np.arange(int(times.sum())) + np.repeat(low - np.cumsum(times) + times, times)]
+        found.append((docs[place], ats[place] + np.repeat(starts - apart[of], times), np.repeat(ends - starts, times)))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def earlier_spans(corpus: Corpus, size: int, seed: int) -> DataFrame:
@@ -174,15 +278,30 @@ def earlier_spans(corpus: Corpus, size: int, seed: int) -> DataFrame:
         empty = pa.table({"bucket": pa.array([], pa.int32()), **{n: pa.array([], pa.binary()) for n in ("doc", "at", "weight", "text")}})
         return pa.concat_tables([empty, *parts])
 
+    def unpacked(rows: Iterator[dict]) -> Iterator[tuple]:
+        held, bytes_held = [], 0
+        for row in rows:
+            counts = joined([row], "weight").astype(np.int64)
+            length = int(counts.sum()) + len(counts) * (size - 1)
+            text = np.frombuffer(pa.decompress(row["text"], length, "zstd", asbytes=True), np.uint8)
+            held.append((joined([row], "doc"), joined([row], "at").astype(np.int64), counts, text))
+            bytes_held += length
+            if bytes_held >= SLICE_BYTES:
+                yield tuple(map(np.concatenate, zip(*held)))
+                held, bytes_held = [], 0
+        if held:
+            yield tuple(map(np.concatenate, zip(*held)))
+
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, spans = [], 0
         for _, group in groupby(packed_rows(batches), lambda r: r["bucket"]):
-            rows = list(group)
-            docs, ats, counts = (joined(rows, n).astype(np.int64) for n in ("doc", "at", "weight"))
-            lengths = [int(joined([r], "weight").astype(np.int64).sum()) + len(r["weight"]) * (size - 1) for r in rows]
-            data = b"".join(pa.decompress(r["text"], n, "zstd", asbytes=True) for r, n in zip(rows, lengths))
-            found = repeated_in_earlier(docs, ats, counts, np.frombuffer(data, np.uint8), size)
-            docs, ats, lengths = map(np.concatenate, zip(*found))
-            yield from pack_answers(homes, docs, ats, lengths).to_batches()
+            held.append(repeated_in_earlier(gather_bucket(unpacked(group), size), size))
+            spans += len(held[-1][0])
+            if spans >= GATHERED:
+                yield from pack_answers(homes, *map(np.concatenate, zip(*held))).to_batches()
+                held, spans = [], 0
+        if spans:
+            yield from pack_answers(homes, *map(np.concatenate, zip(*held))).to_batches()
 
     near = corpus.revisit(corpus.settle(corpus.announce(seeds), screen=True), stretches, _STRETCHES)
     return near.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(settle, _SPANS)

@@ -1,12 +1,15 @@
 """Line, passage, byte and near-copy removal against brute force on rows with odd cases."""
 
+import random
 import re
 import string
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from gridloss.llm.byte_repeats import remove_earlier_bytes
+from gridloss.llm.byte_repeats import gather_bucket, remove_earlier_bytes, repeated_in_earlier
 from gridloss.llm.line_dedup import dedup_lines
 from gridloss.llm.ngram_join import similar_documents
 from gridloss.llm.window_dedup import remove_repeated_windows
@@ -99,3 +102,34 @@ def test_no_rows_and_rows_without_id(documents, operator):
     text = prose(7, 80)
     found = operator(documents([(None, text), (None, None), (1, text), (1, text)]))
     assert sorted((r[0] is None, r[0]) for r in found.collect()) == [(False, 1), (False, 1), (True, None), (True, None)]
+
+
+def _cover(spans):
+    return {(d, k) for d, at, n in zip(*(x.tolist() for x in spans)) for k in range(at, at + n)}
+
+
+def test_one_passage_in_very_many_documents_takes_little_memory():
+    # Made-up stretches: each shares its end, or a part of it, with all others and begins in its own way.
+    size, rng = 50, random.Random(7)
+    tail = "".join(rng.choice(string.ascii_lowercase) for _ in range(64))
+    texts = [("".join(rng.choice("xyz") for _ in range(16)) + tail[i % 3 :])[:80] for i in range(6000)]
+
+    def bucket(texts):
+        counts = np.array([len(t) - size + 1 for t in texts])
+        data = np.frombuffer("".join(texts).encode(), np.uint8)
+        docs = np.arange(len(texts))[::-1].copy()
+        return gather_bucket(iter([(docs, np.zeros(len(texts), np.int64), counts, data)]), size)
+
+    some, seen, expected = texts[:300], {}, set()
+    for doc, text in enumerate(reversed(some)):
+        for j in range(len(text) - size + 1):
+            if seen.setdefault(text[j : j + size], doc) < doc:
+                expected.update((doc, k) for k in range(j, j + size))
+    for most in (7, 64, 1000, 1 << 15):
+        assert _cover(repeated_in_earlier(bucket(some), size, most)) == expected
+
+    tracemalloc.start()
+    repeated_in_earlier(bucket(texts), size, 1000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6
