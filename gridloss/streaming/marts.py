@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridloss.functions.energy import month_bucket
 from gridloss.operators.feeds import HALF_HOUR, flagged_intervals, has_plant_id, union_sources
@@ -39,10 +40,18 @@ from gridloss.sources.tables import CURTAILMENT_COLUMNS, string_schema
 FEED_SCHEMA = string_schema(CURTAILMENT_COLUMNS)
 
 
-def _read_feed(spark: SparkSession, path: str | None, files_per_batch: int) -> DataFrame | None:
-    if path is None:
-        return None
-    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+# Every batch opens all state, so files are taken together up to this size.
+BATCH_BYTES = 1 << 30
+
+
+def _read_files(spark: SparkSession, schema: StructType, path: str, files_per_batch: int | None) -> DataFrame:
+    """Files that arrive in ``path``: in batches of so many files, or by default of :data:`BATCH_BYTES`."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*limit).parquet(path)
+
+
+def _read_feed(spark: SparkSession, path: str | None, files_per_batch: int | None) -> DataFrame | None:
+    return None if path is None else _read_files(spark, FEED_SCHEMA, path, files_per_batch)
 
 
 def _run(updates: DataFrame, out: str, checkpoint: str) -> None:
@@ -94,7 +103,7 @@ def stream_plant_monthly(
     solar_path: str | None,
     generation: DataFrame | None,
     work: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     hours: float = HALF_HOUR,
     generation_hours: float = ONE_HOUR,
 ) -> DataFrame:
@@ -123,7 +132,7 @@ def stream_reason_breakdown(
     wind_path: str | None,
     solar_path: str | None,
     work: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     hours: float = HALF_HOUR,
 ) -> DataFrame:
     """Process every arrived curtailment file; return wind and solar GWh per reason code."""

@@ -62,3 +62,12 @@ def test_a_call_reads_only_the_batches_since_the_last_snapshot(spark, scratch):
     batch(9, ("B", 4.0), ("A", 5.0))
     batch(10, ("B", 6.0))
     assert same_rows(newest(), [("A", 5.0), ("B", 6.0), (None, 2.0)])
+
+
+def test_many_small_files_are_taken_together(spark, scratch):
+    wind, solar, _ = fixtures.tables(spark)
+    _arrive(wind, f"{scratch}/wind", 6)
+    _arrive(solar, f"{scratch}/solar", 4)
+    got = streams.stream_plant_monthly(spark, f"{scratch}/wind", f"{scratch}/solar", None, f"{scratch}/work")
+    assert same_rows(got, plant_monthly_mart(union_sources(wind, solar), None))
+    assert len(streams._numbered(spark, f"{scratch}/work/updates", "epoch=")) == 1
