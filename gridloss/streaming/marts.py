@@ -152,9 +152,9 @@ def stream_reason_breakdown(
     )
 
 
-def stream_manifest_latest(spark: SparkSession, manifest_path: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def stream_manifest_latest(spark: SparkSession, manifest_path: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Process every arrived manifest file; return the greatest-seq record per feed-month."""
-    records = spark.readStream.schema(MANIFEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(manifest_path)
+    records = _read_files(spark, MANIFEST_SCHEMA, manifest_path, files_per_batch)
     fields = [c for c in RECORD_COLUMNS if c not in ("source", "period")]
     latest = records.groupBy("source", "period").agg(F.max_by(F.struct(*fields), "seq").alias("r"))
     flat = latest.select("source", "period", *[F.col(f"r.{c}").alias(c) for c in fields])

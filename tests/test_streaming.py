@@ -71,3 +71,11 @@ def test_many_small_files_are_taken_together(spark, scratch):
     got = streams.stream_plant_monthly(spark, f"{scratch}/wind", f"{scratch}/solar", None, f"{scratch}/work")
     assert same_rows(got, plant_monthly_mart(union_sources(wind, solar), None))
     assert len(streams._numbered(spark, f"{scratch}/work/updates", "epoch=")) == 1
+
+
+def test_small_manifest_files_are_taken_together(spark, scratch):
+    recs = [(s, "w", f"2026-0{s}", "u", f"h{s}", s, s, "ok", None) for s in range(1, 7)]
+    schema = "seq long, source string, period string, url string, sha256 string, bytes long, rows long, status string, fetched_at timestamp"
+    _arrive(spark.createDataFrame(recs, schema), f"{scratch}/m", 5)
+    assert streams.stream_manifest_latest(spark, f"{scratch}/m", f"{scratch}/work").count() == 6
+    assert len(streams._numbered(spark, f"{scratch}/work/updates", "epoch=")) == 1
