@@ -118,10 +118,13 @@ def curtailment_monthly(samples: DataFrame, hours: float | Column = HALF_HOUR) -
 def plant_attributes(samples: DataFrame) -> DataFrame:
     """Per (id_ons, source, month): greatest ceg and one non-NULL value of each name."""
     raw = [raw for raw, _, _ in ATTRIBUTES]
+    # Spark leaves out a plain distinct() before min and max, and then sorts all samples; a count keeps it.
     distinct_values = (
         valid_plant_filter(samples)
         .select("id_ons", "source", month_bucket("din_instante").alias("month"), *raw)
-        .distinct()
+        .groupBy(*KEY, *raw)
+        .agg(F.count(F.lit(1)).alias("samples"))
+        .where("samples > 0")
     )
     return distinct_values.groupBy(*KEY).agg(*[pick(r).alias(name) for r, name, pick in ATTRIBUTES])
 

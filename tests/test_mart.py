@@ -100,3 +100,9 @@ def test_energy_is_never_negative_and_rate_bounded_for_non_negative_generation(s
     mart = plant_monthly_mart(union_sources(feed(spark, recs), None), None)
     bad = mart.filter((F.col("curtailed_mwh") < 0) | (F.col("curtailment_rate") < 0) | (F.col("curtailment_rate") > 1))
     assert bad.count() == 0
+
+
+def test_attributes_are_picked_from_distinct_values_without_sorting_samples(spark):
+    wind, solar, _ = fixtures.tables(spark)
+    plan = plant_attributes(union_sources(wind, solar))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 2
