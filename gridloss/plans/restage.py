@@ -32,10 +32,10 @@ def stage_raw_zone(
 ) -> Restaged:
     """Stage all files under ``root``/raw anew and return what was written.
 
-    ``root``/staging holds the records by source and period.  A period is the file's own, or
+    ``root``/staging holds the records by kind, source and period.  A period is the file's own, or
     with ``by_month`` the month of each record's timestamp, which then has to be valid.  A
     file that lacks required columns is quarantined: it stages nothing and stops no other.
-    ``root``/rejected holds lines with a wrong number of fields or an invalid timestamp.
+    Lines with a wrong number of fields or an invalid timestamp are of the kind "rejected".
     Run it on a folder that holds no earlier staging.
     """
     delimiter = delimiter_of(catalog)
@@ -65,14 +65,16 @@ def stage_raw_zone(
                 time.rlike(TIMESTAMP_SHAPE) & F.try_to_timestamp(time, F.lit(TIMESTAMP_FORMAT)).isNotNull(), F.lit(False)
             )
             records = records.withColumn("period", F.when(good, F.substring("din_instante", 1, 7)))
-        staged = records.where(good).select("source", "period", "line", *columns)
-        staged.write.partitionBy("source", "period").parquet(f"{root}/staging")
-        rejected = records.where(~good).select("source", "path", "line", F.col("record").alias("text"))
-        rejected.write.parquet(f"{root}/rejected")
+        # Both kinds are written in one pass, since parsing costs most.
+        kind = F.when(good, "staged").otherwise("rejected").alias("kind")
+        aside = [F.when(~good, F.col(c)).alias(name) for c, name in (("path", "path"), ("record", "text"))]
+        parsed = records.select("line", *columns, *aside, kind, "source", "period")
+        parsed.write.partitionBy("kind", "source", "period").parquet(f"{root}/staging")
+    stored = spark.read.schema(parsed.schema).parquet(f"{root}/staging")
     return Restaged(
         files,
-        spark.read.schema(staged.schema).parquet(f"{root}/staging").select("source", "period", "line", *columns),
-        spark.read.schema(rejected.schema).parquet(f"{root}/rejected"),
+        stored.where("kind = 'staged'").select("source", "period", "line", *columns),
+        stored.where("kind = 'rejected'").select("source", "path", "line", "text"),
     )
 
 

@@ -135,14 +135,13 @@ def parse_records(
     """Non-empty lines -> records bound to header names; wrong field counts dropped.
 
     Adds ``fields_ok``: whether the record has exactly the header's field count.
-    Each of ``columns`` takes the field at its header position ('' -> NULL).
+    Each of ``columns`` takes the field at its header position ('' -> NULL), NULL if the record has none there.
     """
     keep = [c for c in lines.columns if c not in ("text", "n_header") and not c.startswith("_pos_")]
     records = lines.filter(F.col("text") != "").withColumn("_fields", split_fields(F.col("text"), delimiter))
     values = []
     for c in columns:
-        pos = F.col(f"_pos_{c}")
-        value = F.when(pos > 0, F.element_at("_fields", pos))
+        value = F.get("_fields", F.col(f"_pos_{c}") - 1)
         values.append(F.nullif(value, F.lit("")).alias(c))
     return records.select(*keep, (F.size("_fields") == F.col("n_header")).alias("fields_ok"), *values)
 

@@ -3,6 +3,7 @@
 import hashlib
 import os
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gridloss.plans.restage import restage_report, stage_raw_zone
@@ -78,3 +79,12 @@ def test_archives_are_staged_by_month(spark, scratch):
     staged = stage_raw_zone(spark, scratch, specs(spark), by_month=True)
     assert sorted((r.period, r.line) for r in staged.rows.collect()) == [("2023-01", 2), ("2023-02", 3)]
     assert sorted(r.line for r in staged.rejected.collect()) == [4, 5]
+
+
+def test_lines_are_parsed_in_one_pass(spark, scratch, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: written.append(os.path.basename(path)) or write(self, path))
+    _land(spark, scratch, {f"{WIND}/2026-01": curtailment_file([curtailment_line("W1", "2026-01-01 00:00:00", "1", "2"), "too;few"])})
+    staged = stage_raw_zone(spark, scratch, specs(spark))
+    assert written == ["checked", "blocks", "staging"]
+    assert ([r.line for r in staged.rows.collect()], [r.line for r in staged.rejected.collect()]) == ([2], [3])
