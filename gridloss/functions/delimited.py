@@ -36,13 +36,15 @@ def split_fields(line: Column, delimiter: str | Column = ";") -> Column:
     """
     first = F.lit(delimiter) if isinstance(delimiter, str) else delimiter
     raw = F.regexp_extract_all(F.concat(first, line), field_pattern(delimiter), 1)
-    return F.transform(
+    quoted = F.transform(
         raw,
         lambda f: F.when(
             (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
             F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )
+    # Most lines have no quotes and need no pattern for them.
+    return F.when(~line.contains('"'), F.split(line, F.concat(F.lit("\\Q"), first, F.lit("\\E")))).otherwise(quoted)
 
 
 def strip_line(line: Column) -> Column:
