@@ -13,27 +13,34 @@ from __future__ import annotations
 
 import json
 import os
+import string
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridloss.llm.textbytes import slices
 from gridloss.llm.wavelet import WaveletMatrix, build_planes
 from gridloss.plans.workspace import new_run_folder
 from gridloss.sources.tables import read_table
 
 SHARD_TOKENS = 1 << 21
 END_ID = 1
+# Bytes of text whose distinct words are looked up together.
+ENCODED_BYTES = 1 << 23
 # Distinct words whose ids a worker remembers, in each of two generations, and parts of words.
 REMEMBERED_WORDS = 600_000
 REMEMBERED_PARTS = 600_000
 
+# Splits into runs of letters, single digits and runs of signs; contractions begin with an apostrophe.
+LETTER_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
 _SHARDS = "part int, seq int, doc_ids array<long>, n_tokens array<int>, n long, planes array<binary>"
 
 
@@ -79,7 +86,9 @@ class WordTokenizer:
         largest = max(tokenizer.get_vocab().values(), default=0)
         #: Ids are held in 16 bits where they fit.
         self.kind = "<u2" if largest < 1 << 16 else "<u4"
+        self._bytes = [i.to_bytes(int(self.kind[-1]), "little") for i in range(largest + 1)]
         self._splitter = plain_word_splitter(definition)
+        self._letter_runs = self._splitter is not None and self._splitter.pattern == LETTER_RUNS
         self._letters = byte_letters()
         added = [regex.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
         # Words of other characters, or with a token that is no ordinary text, are encoded as a whole.
@@ -96,39 +105,62 @@ class WordTokenizer:
     def _part(self, part: str) -> bytes:
         """The ids of one part of a word, as the tokenizer's model gives them."""
         spelled = part if part.isascii() else part.encode().decode("latin-1").translate(self._letters)
-        width = int(self.kind[-1])
-        ids = self._parts[part] = b"".join([t.id.to_bytes(width, "little") for t in self._model.tokenize(spelled)])
+        ids = self._parts[part] = b"".join([self._bytes[t.id] for t in self._model.tokenize(spelled)])
+        return ids
+
+    def _plain(self, word: str) -> bytes:
+        """The ids of a word that is split by the pattern."""
+        parts, word = self._parts, word.lower()
+        if self._letter_runs:
+            # Most words are letters, perhaps with signs behind them.
+            if word.isalpha():
+                return parts.get(word) or self._part(word)
+            letters = word.rstrip(string.punctuation)
+            if letters.isalpha():
+                signs = word[len(letters):]
+                return (parts.get(letters) or self._part(letters)) + (parts.get(signs) or self._part(signs))
+        return b"".join([parts.get(p) or self._part(p) for p in self._splitter.findall(word)])
+
+    def _learn(self, words: list[str]) -> list[bytes]:
+        """The ids of ``words``, which are remembered from now on."""
+        if len(self._parts) > REMEMBERED_PARTS:
+            self._parts.clear()
+        ids = list(map(self._older.get, words))
+        new = [w for w, i in zip(words, ids) if i is None]
+        if self._splitter is None:
+            whole = new
+        else:
+            whole = [w for w in new if self._other.search(w)] if self._other.search(" ".join(new)) else []
+        learned = dict(zip(whole, self._ids(whole)))
+        ids = [i if i is not None else learned[w] if w in learned else self._plain(w) for w, i in zip(words, ids)]
+        self._recent.update(zip(words, ids))
         return ids
 
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of ``words``."""
-        whole, parts, split = [], self._parts, self._splitter
-        if len(parts) > REMEMBERED_PARTS:
-            parts.clear()
-        all_plain = split is not None and not self._other.search(" ".join(words))
-        for word in words:
-            if (ids := self._older.get(word)) is not None:
-                self._recent[word] = ids
-            elif all_plain or (split is not None and not self._other.search(word)):
-                self._recent[word] = b"".join([parts.get(p) or self._part(p) for p in split.findall(word.lower())])
-            else:
-                whole.append(word)
-        self._recent.update(zip(whole, self._ids(whole)))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian numbers of the type ``kind``."""
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian numbers of the type ``kind``; NULL is an empty text.
+
+        Each distinct word is looked up once; its ids are then copied to wherever it stands.
+        """
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
         if not self.by_word:
-            return self._ids(texts)
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        words = list(chain.from_iterable(split))
+            return self._ids(texts.to_pylist())
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._recent.get, words))
-        if unknown := {w for w, i in zip(words, ids) if i is None}:
-            self._learn(unknown)
-            ids = [self._recent[w] if i is None else i for w, i in zip(words, ids)]
+        if unknown := [w for w, i in zip(words, ids) if i is None]:
+            learned = iter(self._learn(unknown))
+            ids = [next(learned) if i is None else i for i in ids]
         if len(self._recent) > REMEMBERED_WORDS:
             self._older, self._recent = self._recent, {}
-        ends = np.cumsum([len(s) for s in split]).tolist()
-        return [b"".join(ids[a:b]) for a, b in zip([0, *ends], ends)]
+        known = np.frombuffer(b"".join(ids), self.kind)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // known.itemsize
+        at = coded.indices.to_numpy()
+        counts = sizes[at]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        tokens = known[np.repeat((np.cumsum(sizes) - sizes)[at] - ends[:-1], counts) + np.arange(ends[-1])]
+        first = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
+        return [tokens[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
 
 
 _tokenizers: dict[int, WordTokenizer] = {}
@@ -174,9 +206,9 @@ def write_token_files(
         kind = tokenizer.kind if end_id < 1 << 16 else "<u4"
         end, held = np.array([end_id], kind).tobytes(), 0
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                some = batch.slice(at, 500)
-                encoded = tokenizer.encode([t or "" for t in some.column("text").to_pylist()])
+            for t in slices(batch.column("text"), ENCODED_BYTES):
+                some = batch.slice(t.row, len(t.offsets) - 1)
+                encoded = tokenizer.encode(some.column("text"))
                 for doc_id, tokens in zip(some.column("doc_id").to_pylist(), encoded):
                     if kind != tokenizer.kind:
                         tokens = np.frombuffer(tokens, tokenizer.kind).astype(kind).tobytes()

@@ -4,11 +4,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridloss.llm.decontamination import find_contamination
 from gridloss.llm.extraction import extract_text, induce_wrappers, main_text
-from gridloss.llm.token_files import read_token_files, write_token_files
+from gridloss.llm.token_files import WordTokenizer, read_token_files, write_token_files
 from gridloss.llm.wavelet import WaveletMatrix, build_planes
 from tests.llm.conftest import prose
 
@@ -46,6 +47,29 @@ def test_token_files_of_no_documents(spark, documents, scratch):
     assert read_token_files(spark, f"{scratch}/tokens").count() == 0
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_each_distinct_word_is_looked_up_once(name):
+    from tokenizers import Tokenizer
+
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *key):
+            self.asked += 1
+            return super().get(*key)
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    with open(file, encoding="utf-8") as f:
+        words = WordTokenizer(f.read())
+    recent = words._recent = Counted()
+    texts = ["They'll stop... 'tis 12th, \u00c9t\u00e9! it's' x_y a1b2 caf\u00e9's ?! \u00aa\u00b2\u00bd \u4e2d\u6587. (don't) rock'n'roll\n" * 50, None, "", " stop..."]
+    plain = Tokenizer.from_file(file)
+    expected = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    for _ in range(2):
+        assert [np.frombuffer(ids, words.kind).tolist() for ids in words.encode(pa.array(texts))] == expected
+    assert recent.asked <= (2 * len(set(" ".join(t or "" for t in texts).replace("\n", " ").split(" "))) if words.by_word else 0)
+
+
 # A made-up page layout: everything but the middle is the same on each page.
 PAGE = (
     "<html><head><title>x</title><script>var a='</p>';</script></head><body><div class='top menu'>Home</div>"
