@@ -5,10 +5,12 @@ import re
 import string
 import tracemalloc
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+from gridloss.llm import components as graphs
 from gridloss.llm.byte_repeats import gather_bucket, remove_earlier_bytes, repeated_in_earlier
 from gridloss.llm.line_dedup import dedup_lines
 from gridloss.llm.ngram_join import similar_documents
@@ -104,6 +106,24 @@ def test_no_rows_and_rows_without_id(documents, operator):
     assert sorted((r[0] is None, r[0]) for r in found.collect()) == [(False, 1), (False, 1), (True, None), (True, None)]
 
 
+def test_small_graphs_are_stored_in_few_files(spark, scratch, monkeypatch):
+    # Each round stores its tables, in no more files because there are more shuffle partitions.
+    monkeypatch.setattr(graphs, "new_run_folder", lambda spark, name: f"{scratch}/{name}")
+    changed = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        chain = spark.range(1, 400).selectExpr("id as a", "id + if(id % 100 = 0, 0, 1) as b")
+        found = {r.node: r.component for r in graphs.components(chain).collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert found == {i: (i - 1) // 100 * 100 + 1 for i in range(1, 401)}
+    tables = [t for t in Path(scratch, "components").iterdir() if t.name != "links"]
+    assert tables and max(len(list(t.glob("*.parquet"))) for t in tables) <= graphs.LEAST_FILES
+
+
 def _cover(spans):
     return {(d, k) for d, at, n in zip(*(x.tolist() for x in spans)) for k in range(at, at + n)}
 
