@@ -158,7 +158,10 @@ class WordTokenizer:
         at = coded.indices.to_numpy()
         counts = sizes[at]
         ends = np.concatenate([[0], np.cumsum(counts)])
-        tokens = known[np.repeat((np.cumsum(sizes) - sizes)[at] - ends[:-1], counts) + np.arange(ends[-1])]
+        place = np.int32 if max(ends[-1], len(known)) < 1 << 31 else np.int64
+        places = np.arange(ends[-1], dtype=place)
+        places += np.repeat(((np.cumsum(sizes) - sizes)[at] - ends[:-1]).astype(place), counts)
+        tokens = known[places]
         first = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
         return [tokens[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
 
