@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 from urllib.parse import urlsplit
@@ -34,6 +34,8 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _PREFIX = np.uint64(0xFFFF << 48)
 # Tokens that a task counts before it passes the counts on.
 COUNTED_TOKENS = 1 << 22
+# Bytes of text whose tokens are found at once.
+TOKEN_BYTES = 1 << 19
 # Tokens behind one file of pairs, and words in one file of words, on average.
 FILE_TOKENS = 1 << 22
 FILE_WORDS = 1 << 20
@@ -84,22 +86,34 @@ def add_up(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarr
     order = np.argsort(keys, kind="stable")
     ordered = keys[order]
     starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(keys) else np.zeros(0, int)
-    sums = np.diff([*starts, len(keys)]) if counts is None else np.add.reduceat(counts[order], starts) if len(keys) else counts
+    sums = np.diff(np.append(starts, len(keys))) if counts is None else np.add.reduceat(counts[order], starts) if len(keys) else counts
     return ordered[starts], sums, order[starts]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Token hashes of whole texts, several million at a time."""
+def by_range(rows: Sequence[Sequence[np.ndarray]], bits: int = 0) -> Iterator[list[np.ndarray]]:
+    """The columns of all ``rows`` together, for one range of keys after another.
+
+    The first column holds the keys, whose top ``bits`` are the same.  Only the rows of one
+    range are copied at a time, so work on them takes a small part of the memory of all.
+    """
+    ranges = [((row[0] << np.uint64(bits)) >> np.uint64(60)).astype(np.uint8) for row in rows]
+    for i in range(16):
+        places = [np.flatnonzero(r == i) for r in ranges]
+        yield [np.concatenate([c[at] for c, at in zip(column, places)]) for column in zip(*rows)]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Token hashes of whole texts, several million at a time, each array with the end before its first text."""
     held, size = [], 0
     for batch in batches:
-        for texts in slices(batch.column("text")):
-            held.append(tokens_of(texts)[0])
+        for texts in slices(batch.column("text"), TOKEN_BYTES):
+            held.append(np.append(END, tokens_of(texts)[0]))
             size += len(held[-1])
             if size >= COUNTED_TOKENS:
-                yield np.concatenate(held)
+                yield held
                 held, size = [], 0
     if held:
-        yield np.concatenate(held)
+        yield held
 
 
 def _signed(hashes: np.ndarray) -> pa.Array:
@@ -176,9 +190,10 @@ def train(docs: DataFrame) -> Model:
     folder, texts = local_folder(path), docs.select("text")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _blocks(batches):
-            words, n, _ = add_up(tokens)
-            yield pa.RecordBatch.from_arrays([_signed(words), pa.array(n)], ["word", "n"])
+        for block in _blocks(batches):
+            for (tokens,) in by_range([(tokens[1:],) for tokens in block]):
+                words, n, _ = add_up(tokens)
+                yield pa.RecordBatch.from_arrays([_signed(words), pa.array(n)], ["word", "n"])
 
     counted = texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     words = _store(counted, f"{path}/words")
@@ -188,37 +203,49 @@ def train(docs: DataFrame) -> Model:
     pair_bits, word_bits = _bits(size.tokens, FILE_TOKENS), _bits(size.words, FILE_WORDS)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _blocks(batches):
-            before = np.concatenate([[END], tokens[:-1]])
-            keys, n, at = add_up(pair_keys(before, tokens, common))
-            first, second, shard = before[at], tokens[at], _shard(keys, pair_bits)
-            # Equal first words side by side take little room in the shuffle.
-            order = np.lexsort((first, shard))
-            edges = np.searchsorted(shard, np.arange((1 << pair_bits) + 1))
-            columns = [x[order] for x in (first, second, n.astype(np.uint32))]
-            for i in range(1 << pair_bits):
-                part = slice(edges[i], edges[i + 1])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([i]), *(pa.array([c[part].tobytes()], pa.binary()) for c in columns)], ["shard", "first", "second", "n"]
-                )
-
-    def merge_pairs(group: pa.Table) -> pa.Table:
-        first, second, n = (
-            np.frombuffer(b"".join(group[name].to_pylist()), kind) for name, kind in (("first", "u8"), ("second", "u8"), ("n", "u4"))
-        )
-        keys, n, at = add_up(pair_keys(first, second, common), n.astype(np.int64))
-        save_table(f"{folder}/pairs", group["shard"][0].as_py(), keys, np.minimum(n, 2**32 - 1).astype(np.uint32)[:, None])
-        followed, _, _ = add_up(first[at])
-        rank = np.searchsorted(followed, first[at])
-        after = [np.bincount(rank[n == 1], minlength=len(followed)), np.bincount(rank[n == 2], minlength=len(followed)),
-                 np.bincount(rank[n > 2], minlength=len(followed))]
-        following, before, _ = add_up(second[at])
-        # Per first word: pairs seen once, twice and more often; per second word: pairs; in all: pairs by count, without a word.
-        none = np.zeros(len(following), np.int64)
-        rows = [np.concatenate(c) for c in zip([*after, np.zeros(len(followed), np.int64)], [none, none, none, before])]
-        total = [int((n == i).sum()) for i in (1, 2, 3, 4)]
-        word = pa.concat_arrays([_signed(followed), _signed(following), pa.array([None], pa.int64())])
-        return pa.table([word, *(pa.array(np.append(c, t)) for c, t in zip(rows, total))], ["word", "once", "twice", "more", "before"])
+        for block in _blocks(batches):
+            neighbours = [(t[:-1], t[1:]) for t in block]
+            rows = [(pair_keys(before, after, common), before, after) for before, after in neighbours]
+            for part, (keys, before, after) in enumerate(by_range(rows)):
+                keys, n, at = add_up(keys)
+                first, second, shard = before[at], after[at], _shard(keys, pair_bits)
+                # Equal first words side by side take little room in the shuffle.
+                order = np.lexsort((first, shard))
+                columns = [x[order] for x in (first, second, n.astype(np.uint32))]
+                # All shards of this range, so that those without pairs have a file too.
+                here = np.arange((part << pair_bits) // 16, (((part + 1) << pair_bits) - 1) // 16 + 1)
+                edges = np.searchsorted(shard, [*here, here[-1] + 1])
+                for i, start, end in zip(here, edges[:-1], edges[1:]):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([i]), *(pa.array([c[start:end].tobytes()], pa.binary()) for c in columns)], ["shard", "first", "second", "n"]
+                    )
+
+    def merge_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, shard = [], 0
+        for batch in batches:
+            shard = batch["shard"][0].as_py()
+            for cells in zip(*(batch[name] for name in ("first", "second", "n"))):
+                first, second, n = (np.frombuffer(c.as_buffer(), kind) for c, kind in zip(cells, ("u8", "u8", "u4")))
+                rows.append((pair_keys(first, second, common), first, second, n))
+        saved = []
+        for keys, first, second, n in by_range(rows, pair_bits):
+            keys, n, at = add_up(keys, n.astype(np.int64))
+            saved.append((keys, np.minimum(n, 2**32 - 1).astype(np.uint32)))
+            followed, _, _ = add_up(first[at])
+            rank = np.searchsorted(followed, first[at])
+            after = [np.bincount(rank[some], minlength=len(followed)) for some in (n == 1, n == 2, n > 2)]
+            following, before, _ = add_up(second[at])
+            # Per first word: pairs seen once, twice and more often; per second word: pairs; in all: pairs by count, without a word.
+            none = np.zeros(len(following), np.int64)
+            columns = [np.concatenate(c) for c in zip([*after, np.zeros(len(followed), np.int64)], [none, none, none, before])]
+            total = [int((n == i).sum()) for i in (1, 2, 3, 4)]
+            word = pa.concat_arrays([_signed(followed), _signed(following), pa.array([None], pa.int64())])
+            yield pa.RecordBatch.from_arrays(
+                [word, *(pa.array(np.append(c, t)) for c, t in zip(columns, total))], ["word", "once", "twice", "more", "before"]
+            )
+        rows.clear()
+        keys, n = map(np.concatenate, zip(*saved))
+        save_table(f"{folder}/pairs", shard, keys, n[:, None])
 
     schema = "word long, once long, twice long, more long, before long"
     pairs = texts.mapInArrow(count_pairs, "shard long, first binary, second binary, n binary")
@@ -236,15 +263,20 @@ def train(docs: DataFrame) -> Model:
     left = (word_off[1] * kinds[1] + word_off[2] * kinds[2] + word_off[3] * more) / n_pairs if n_pairs else 1.0
     unknown = left / (size.words + 1)
 
-    def save_words(group: pa.Table) -> pa.Table:
-        hashes, n, once, twice, many, before = (group[c].to_numpy() for c in ("word", "n", "once", "twice", "more", "before"))
-        hashes = hashes.view(np.uint64)
-        alone = (before - word_off[np.minimum(before, 3)]) / n_pairs + unknown
-        back = (off[1] * once + off[2] * twice + off[3] * many) / n
+    def save_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in batches:
+            hashes, n, once, twice, many, before = (batch[c].to_numpy() for c in ("word", "n", "once", "twice", "more", "before"))
+            alone = (before - word_off[np.minimum(before, 3)]) / n_pairs + unknown
+            back = (off[1] * once + off[2] * twice + off[3] * many) / n
+            # A copy, since the batch's own memory goes with it.
+            parts.append((hashes.astype(np.uint64), np.stack([n, alone, back], 1)))
+        hashes, values = map(np.concatenate, zip(*parts))
+        parts.clear()
         order = np.argsort(hashes)
         shard = int(_shard(hashes[:1], word_bits)[0])
-        save_table(f"{folder}/words_by_hash", shard, hashes[order], np.stack([n, alone, back], 1)[order])
-        return pa.table({"shard": [shard]})
+        save_table(f"{folder}/words_by_hash", shard, hashes[order], values[order])
+        yield pa.RecordBatch.from_arrays([pa.array([shard])], ["shard"])
 
     shard = F.shiftrightunsigned("word", 64 - word_bits).alias("shard")
     saved = words.join(stats, "word").groupBy(shard).applyInArrow(save_words, "shard long")

@@ -3,8 +3,10 @@
 import math
 import re
 import string
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from gridloss.llm import language_model
@@ -90,3 +92,33 @@ def test_stores_that_workers_cannot_open_are_refused():
     assert language_model.local_folder("file:///a/b") == language_model.local_folder("/a/b") == "/a/b"
     with pytest.raises(ValueError, match="open"):
         language_model.local_folder("hdfs://host/a")
+
+
+def _peak(work) -> int:
+    """Most bytes that ``work`` held at once, beyond those held before it."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_counting_tokens_takes_little_more_memory_than_the_tokens():
+    tokens = np.random.default_rng(1).integers(0, 1 << 63, 1 << 20, dtype=np.uint64) * np.uint64(2)
+    rows, sums = [(some,) for some in np.split(tokens, 16)], []
+    by_parts = _peak(lambda: sums.extend(len(language_model.add_up(t)[0]) for (t,) in language_model.by_range(rows)))
+    assert sum(sums) == len(np.unique(tokens))
+    assert by_parts < tokens.nbytes
+    # No objects for single keys: the order, the ordered keys and three results.
+    assert _peak(lambda: language_model.add_up(tokens)) < 7 * tokens.nbytes
+
+
+def test_ranges_hold_every_row_once_and_in_order_of_their_keys():
+    rng = np.random.default_rng(2)
+    for bits in (0, 3):
+        rows = [(rng.integers(0, 1 << 63, n, dtype=np.uint64) >> np.uint64(bits), np.arange(n)) for n in (0, 7, 500)]
+        parts = list(language_model.by_range(rows, bits))
+        assert sorted(zip(*map(np.concatenate, zip(*parts)))) == sorted(zip(*map(np.concatenate, zip(*rows))))
+        filled = [keys for keys, _ in parts if len(keys)]
+        assert all(a.max() < b.min() for a, b in zip(filled, filled[1:]))
