@@ -13,7 +13,7 @@ from the totals of earlier steps instead of being stored.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ from gridloss.sources.tables import read_table
 
 MAX_LABELLED = 20_000
 VOCABULARY = 512
+# Rows whose inputs are widened to double precision at a time while a model is fitted.
+FITTED_ROWS = 1024
 ROUNDS = 40
 # Weight of leaving a document's rate at 1, against meeting the targets.
 PULL = 0.002
@@ -91,18 +93,33 @@ class DomainModel:
             self._fit(self._standard(x), np.eye(len(domains))[y])
 
     def _standard(self, x: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.clip((x - self.mean) / self.scale, -8, 8), np.ones(len(x))])
+        """Standardised inputs and a constant, in the single precision that ``x`` has."""
+        out = np.ones((len(x), x.shape[1] + 1), np.float32)
+        inner = out[:, :-1]
+        np.subtract(x, self.mean, out=inner)
+        np.divide(inner, self.scale, out=inner)
+        np.clip(inner, -8, 8, out=inner)
+        return out
 
     def _fit(self, x: np.ndarray, y: np.ndarray, rounds: int = 300) -> None:
+        def through(w: np.ndarray, change: Callable[[np.ndarray, slice], np.ndarray]) -> np.ndarray:
+            """``x.T @ change(x @ w)`` in double precision, some rows at a time."""
+            total = np.zeros_like(w)
+            for low in range(0, len(x), FITTED_ROWS):
+                rows = slice(low, low + FITTED_ROWS)
+                some = x[rows].astype(float)
+                total += some.T @ change(some @ w, rows)
+            return total
+
         # Accelerated gradient steps; the step size comes from the largest singular value.
         v = np.ones(x.shape[1])
         for _ in range(30):
-            v = x.T @ (x @ v)
+            v = through(v, lambda z, _: z)
             v /= np.linalg.norm(v)
-        step = 2 / (np.linalg.norm(x @ v) ** 2 / len(x) + 1e-3)
+        step = 2 / (v @ through(v, lambda z, _: z) / len(x) + 1e-3)
         w = ahead = self.weights
         for i in range(rounds):
-            new = ahead - step * (x.T @ (_softmax(x @ ahead) - y) / len(x) + 1e-4 * ahead)
+            new = ahead - step * (through(ahead, lambda z, rows: _softmax(z) - y[rows]) / len(x) + 1e-4 * ahead)
             ahead, w = new + i / (i + 3) * (new - w), new
         self.weights = w
 
@@ -110,7 +127,7 @@ class DomainModel:
         """One row per text; where fewer than two domains were seen, all are equally likely."""
         if not self.seen:
             return np.full((len(texts.offsets) - 1, len(self.domains)), 1 / len(self.domains))
-        return _softmax(self._standard(_inputs(texts, self.vocabulary)) @ self.weights)
+        return _softmax(self._standard(_inputs(texts, self.vocabulary)).astype(float) @ self.weights)
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
@@ -150,12 +167,19 @@ def fit_domains(
     def inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch.column("text")):
-                rows = _inputs(texts, vocabulary)
-                domain = batch.column("domain").slice(texts.row, len(rows))
-                yield pa.RecordBatch.from_arrays([domain, pa.array([r.tobytes() for r in rows])], ["domain", "inputs"])
-
-    rows = sorted(sample.mapInArrow(inputs, "domain string, inputs binary").collect())
-    x = np.array([np.frombuffer(r["inputs"], np.float32) for r in rows])
+                both = _inputs(texts, vocabulary)
+                form, present = np.split(both, [both.shape[1] - len(vocabulary)], axis=1)
+                # A bit for each word: the rows of all labelled texts meet in one place.
+                columns = [pa.array([r.tobytes() for r in rows], pa.binary()) for rows in (form, np.packbits(present > 0, axis=1))]
+                domain = batch.column("domain").slice(texts.row, len(form))
+                yield pa.RecordBatch.from_arrays([domain, *columns], ["domain", "form", "present"])
+
+    rows = sorted(sample.mapInArrow(inputs, "domain string, form binary, present binary").collect())
+    x = np.zeros((len(rows), len(rows[0]["form"]) // 4 + len(vocabulary) if rows else 0), np.float32)
+    for inputs_of, r in zip(x, rows):
+        form = np.frombuffer(r["form"], np.float32)
+        inputs_of[: len(form)] = form
+        inputs_of[len(form) :] = np.unpackbits(np.frombuffer(r["present"], np.uint8), count=len(vocabulary))
     return DomainModel(domains, vocabulary, x, np.array([domains.index(r["domain"]) for r in rows], int))
 
 

@@ -1,9 +1,12 @@
 """Quality scores, domain mixing and vector search on small made-up rows."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridloss.llm import mixing
 from gridloss.llm.mixing import mix_to_weights
 from gridloss.llm.quality import fit_quality, score_quality
 from gridloss.llm.vector_search import top_matches
@@ -74,3 +77,17 @@ def test_search_equals_brute_force(spark):
     assert sorted(map(tuple, top_matches(table, F.col("vec_id") % 100 == 0).collect())) == expected
     assert top_matches(table.limit(0), F.lit(True)).count() == 0
     assert top_matches(table.where("vec_id = 0"), F.lit(True)).count() == 0
+
+
+def test_fitting_domains_takes_little_more_memory_than_their_inputs():
+    rng = np.random.default_rng(3)
+    x = rng.random((20_000, 100), np.float32)
+    y = (x[:, 0] > 0.5).astype(int)
+    tracemalloc.start()
+    try:
+        model = mixing.DomainModel(("low", "high"), np.zeros(0, np.int64), x, y)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * x.nbytes
+    assert ((model._standard(x) @ model.weights).argmax(1) == y).mean() > 0.95
