@@ -15,7 +15,10 @@ import json
 import os
 import string
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +36,10 @@ from gridloss.sources.tables import read_table
 SHARD_TOKENS = 1 << 21
 END_ID = 1
 # Bytes of text whose distinct words are looked up together.
-ENCODED_BYTES = 1 << 23
-# Distinct words whose ids a worker remembers, in each of two generations, and parts of words.
-REMEMBERED_WORDS = 600_000
-REMEMBERED_PARTS = 600_000
+ENCODED_BYTES = 1 << 22
+# Distinct words whose ids a worker remembers, and parts of words.
+REMEMBERED_WORDS = 200_000
+REMEMBERED_PARTS = 300_000
 
 # Splits into runs of letters, single digits and runs of signs; contractions begin with an apostrophe.
 LETTER_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -70,6 +73,63 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(0x100 + i) for i, b in enumerate(hidden)}
 
 
+class IdRuns(NamedTuple):
+    """The ids of many strings, one string after the other, and how many each has."""
+
+    ids: np.ndarray
+    sizes: np.ndarray
+
+    def take(self, at: np.ndarray) -> IdRuns:
+        """The ids of the strings at the given places."""
+        sizes = self.sizes[at]
+        ends = np.cumsum(sizes, dtype=np.int64)
+        n = int(ends[-1]) if len(ends) else 0
+        place = np.int32 if max(n, len(self.ids)) < 1 << 31 else np.int64
+        shifts = (np.cumsum(self.sizes, dtype=np.int64) - self.sizes)[at]
+        shifts -= ends - sizes
+        places = np.repeat(shifts.astype(place), sizes)
+        places += np.arange(n, dtype=place)
+        return IdRuns(self.ids[places], sizes)
+
+    def grouped(self, counts: np.ndarray) -> IdRuns:
+        """The same ids as those of longer strings, made of so many strings each."""
+        ends = np.concatenate([[0], np.cumsum(self.sizes, dtype=np.int64)])
+        return IdRuns(self.ids, np.diff(ends[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]))
+
+    def followed_by(self, other: IdRuns) -> IdRuns:
+        return IdRuns(*map(np.concatenate, zip(self, other)))
+
+
+class RecentIds:
+    """The ids of the strings met last, ``most`` at most; those of others are learned.
+
+    Strings and ids stand in flat arrays, which take a small part of a dictionary's memory.
+    """
+
+    def __init__(self, most: int, learn: Callable[[list[str]], IdRuns]):
+        self._most = most
+        self._learn = learn
+        self._strings = pa.array([], pa.large_string())
+        self._runs = learn([])
+
+    def __len__(self) -> int:
+        return len(self._strings)
+
+    def find(self, strings: pa.Array) -> IdRuns:
+        """The ids of ``strings``, which are distinct."""
+        at = pc.fill_null(pc.index_in(strings, self._strings), -1).to_numpy().astype(np.int64)
+        older = np.ones(len(self), bool)
+        older[at[at >= 0]] = False
+        new = np.flatnonzero(at < 0)
+        at[new] = len(self) + np.arange(len(new))
+        unknown = strings.take(pa.array(new))
+        runs = self._runs.followed_by(self._learn(unknown.to_pylist()))
+        kept = np.concatenate([at, np.flatnonzero(older)])[: self._most]
+        self._strings = pa.concat_arrays([self._strings, unknown]).take(pa.array(kept))
+        self._runs = runs.take(kept)
+        return runs.take(at)
+
+
 class WordTokenizer:
     """Encodes texts word by word, remembering the ids of recent words and of their parts.
 
@@ -83,58 +143,61 @@ class WordTokenizer:
         tokenizer = Tokenizer.from_str(definition)
         self._encode = tokenizer.encode_batch_fast
         self._model = tokenizer.model
-        largest = max(tokenizer.get_vocab().values(), default=0)
         #: Ids are held in 16 bits where they fit.
-        self.kind = "<u2" if largest < 1 << 16 else "<u4"
-        self._bytes = [i.to_bytes(int(self.kind[-1]), "little") for i in range(largest + 1)]
+        self.kind = "<u2" if max(tokenizer.get_vocab().values(), default=0) < 1 << 16 else "<u4"
         self._splitter = plain_word_splitter(definition)
         self._letter_runs = self._splitter is not None and self._splitter.pattern == LETTER_RUNS
         self._letters = byte_letters()
         added = [regex.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
         # Words of other characters, or with a token that is no ordinary text, are encoded as a whole.
         self._other = regex.compile("|".join([r"[^ -~\u00A1-\u012F\u0131-\u017F\u2010-\u2027]", *added]))
-        self._parts: dict[str, bytes] = {}
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._parts = RecentIds(REMEMBERED_PARTS, self._learn_parts)
+        self._words = RecentIds(REMEMBERED_WORDS, self._learn_words)
         whole, *words = self._ids(["Ab, c'd 12", "Ab,", "c'd", "12"])
         self.by_word = whole == b"".join(words)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.kind).tobytes() for e in self._encode(texts, add_special_tokens=False)]
 
-    def _part(self, part: str) -> bytes:
-        """The ids of one part of a word, as the tokenizer's model gives them."""
-        spelled = part if part.isascii() else part.encode().decode("latin-1").translate(self._letters)
-        ids = self._parts[part] = b"".join([self._bytes[t.id] for t in self._model.tokenize(spelled)])
-        return ids
-
-    def _plain(self, word: str) -> bytes:
-        """The ids of a word that is split by the pattern."""
-        parts, word = self._parts, word.lower()
+    def _runs(self, ids: list[bytes]) -> IdRuns:
+        known = np.frombuffer(b"".join(ids), self.kind)
+        return IdRuns(known, np.fromiter(map(len, ids), np.int32, len(ids)) // known.itemsize)
+
+    def _learn_parts(self, parts: list[str]) -> IdRuns:
+        """The ids of parts of words, as the tokenizer's model gives them."""
+        spelled = (p if p.isascii() else p.encode().decode("latin-1").translate(self._letters) for p in parts)
+        ids, sizes = array("I"), array("i")
+        for tokens in map(self._model.tokenize, spelled):
+            ids.extend([t.id for t in tokens])
+            sizes.append(len(tokens))
+        return IdRuns(np.array(ids, self.kind), np.array(sizes, np.int32))
+
+    def _split(self, word: str) -> list[str]:
+        """The parts of a word that is split by the pattern."""
+        word = word.lower()
         if self._letter_runs:
             # Most words are letters, perhaps with signs behind them.
             if word.isalpha():
-                return parts.get(word) or self._part(word)
+                return [word]
             letters = word.rstrip(string.punctuation)
             if letters.isalpha():
-                signs = word[len(letters):]
-                return (parts.get(letters) or self._part(letters)) + (parts.get(signs) or self._part(signs))
-        return b"".join([parts.get(p) or self._part(p) for p in self._splitter.findall(word)])
-
-    def _learn(self, words: list[str]) -> list[bytes]:
-        """The ids of ``words``, which are remembered from now on."""
-        if len(self._parts) > REMEMBERED_PARTS:
-            self._parts.clear()
-        ids = list(map(self._older.get, words))
-        new = [w for w, i in zip(words, ids) if i is None]
+                return [letters, word[len(letters):]]
+        return self._splitter.findall(word)
+
+    def _learn_words(self, words: list[str]) -> IdRuns:
         if self._splitter is None:
-            whole = new
-        else:
-            whole = [w for w in new if self._other.search(w)] if self._other.search(" ".join(new)) else []
-        learned = dict(zip(whole, self._ids(whole)))
-        ids = [i if i is not None else learned[w] if w in learned else self._plain(w) for w, i in zip(words, ids)]
-        self._recent.update(zip(words, ids))
-        return ids
+            return self._runs(self._ids(words))
+        whole = np.zeros(len(words), bool)
+        if self._other.search(" ".join(words)):
+            whole[:] = [self._other.search(w) is not None for w in words]
+        parts = [[] if w else self._split(word) for word, w in zip(words, whole.tolist())]
+        coded = pa.array(chain.from_iterable(parts), pa.large_string()).dictionary_encode()
+        runs = self._parts.find(coded.dictionary).take(coded.indices.to_numpy()).grouped(list(map(len, parts)))
+        if not whole.any():
+            return runs
+        at = np.arange(len(words))
+        at[whole] = len(words) + np.arange(whole.sum())
+        return runs.followed_by(self._runs(self._ids([words[i] for i in np.flatnonzero(whole)]))).take(at)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian numbers of the type ``kind``; NULL is an empty text.
@@ -145,25 +208,11 @@ class WordTokenizer:
         if not self.by_word:
             return self._ids(texts.to_pylist())
         split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
-        coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._recent.get, words))
-        if unknown := [w for w, i in zip(words, ids) if i is None]:
-            learned = iter(self._learn(unknown))
-            ids = [next(learned) if i is None else i for i in ids]
-        if len(self._recent) > REMEMBERED_WORDS:
-            self._older, self._recent = self._recent, {}
-        known = np.frombuffer(b"".join(ids), self.kind)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // known.itemsize
-        at = coded.indices.to_numpy()
-        counts = sizes[at]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        place = np.int32 if max(ends[-1], len(known)) < 1 << 31 else np.int64
-        places = np.arange(ends[-1], dtype=place)
-        places += np.repeat(((np.cumsum(sizes) - sizes)[at] - ends[:-1]).astype(place), counts)
-        tokens = known[places]
-        first = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
-        return [tokens[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
+        counts, coded = pc.list_value_length(split).to_numpy(), split.flatten().dictionary_encode()
+        del split
+        tokens, sizes = self._words.find(coded.dictionary).take(coded.indices.to_numpy()).grouped(counts)
+        ends = np.cumsum(sizes)
+        return [tokens[a:b].tobytes() for a, b in zip(ends - sizes, ends)]
 
 
 _tokenizers: dict[int, WordTokenizer] = {}
@@ -178,6 +227,14 @@ def _tokenizer(definition: str) -> WordTokenizer:
     return _tokenizers[key]
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: WordTokenizer) -> Iterator[tuple[int | None, bytes]]:
+    """Each row's id and the ids of its text."""
+    for batch in batches:
+        for t in slices(batch.column("text"), ENCODED_BYTES):
+            some = batch.slice(t.row, len(t.offsets) - 1)
+            yield from zip(some.column("doc_id").to_pylist(), tokenizer.encode(some.column("text")))
+
+
 def write_token_files(
     docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID, shard_tokens: int = SHARD_TOKENS
 ) -> None:
@@ -208,21 +265,19 @@ def write_token_files(
 
         kind = tokenizer.kind if end_id < 1 << 16 else "<u4"
         end, held = np.array([end_id], kind).tobytes(), 0
-        for batch in batches:
-            for t in slices(batch.column("text"), ENCODED_BYTES):
-                some = batch.slice(t.row, len(t.offsets) - 1)
-                encoded = tokenizer.encode(some.column("text"))
-                for doc_id, tokens in zip(some.column("doc_id").to_pylist(), encoded):
-                    if kind != tokenizer.kind:
-                        tokens = np.frombuffer(tokens, tokenizer.kind).astype(kind).tobytes()
-                    size = len(tokens) // len(end) + 1
-                    if held and held + size > shard_tokens:
-                        yield row()
-                        ids, sizes, texts, held, seq = [], [], [], 0, seq + 1
-                    ids.append(doc_id)
-                    sizes.append(size)
-                    texts.append(tokens + end)
-                    held += size
+        for doc_id, tokens in _encoded(batches, tokenizer):
+            if kind != tokenizer.kind:
+                tokens = np.frombuffer(tokens, tokenizer.kind).astype(kind).tobytes()
+            size = len(tokens) // len(end) + 1
+            if held and held + size > shard_tokens:
+                yield row()
+                ids, sizes, texts, held, seq = [], [], [], 0, seq + 1
+            ids.append(doc_id)
+            sizes.append(size)
+            texts.append(tokens + end)
+            held += size
+        # Workers stay for later tasks, of other jobs as well, and would keep what the texts took.
+        pa.default_memory_pool().release_unused()
         if held:
             yield row()
 

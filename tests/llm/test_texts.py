@@ -1,6 +1,7 @@
 """Token files, page extraction and decontamination on small made-up rows."""
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from gridloss.llm.decontamination import find_contamination
 from gridloss.llm.extraction import extract_text, induce_wrappers, main_text
-from gridloss.llm.token_files import WordTokenizer, read_token_files, write_token_files
+from gridloss.llm.token_files import IdRuns, RecentIds, WordTokenizer, read_token_files, write_token_files
 from gridloss.llm.wavelet import WaveletMatrix, build_planes
 from tests.llm.conftest import prose
 
@@ -51,23 +52,55 @@ def test_token_files_of_no_documents(spark, documents, scratch):
 def test_each_distinct_word_is_looked_up_once(name):
     from tokenizers import Tokenizer
 
-    class Counted(dict):
+    class Counted(RecentIds):
         asked = 0
 
-        def get(self, *key):
-            self.asked += 1
-            return super().get(*key)
+        def find(self, strings):
+            self.asked += len(strings)
+            return super().find(strings)
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], name)
     with open(file, encoding="utf-8") as f:
         words = WordTokenizer(f.read())
-    recent = words._recent = Counted()
+    recent = words._words = Counted(1000, words._learn_words)
     texts = ["They'll stop... 'tis 12th, \u00c9t\u00e9! it's' x_y a1b2 caf\u00e9's ?! \u00aa\u00b2\u00bd \u4e2d\u6587. (don't) rock'n'roll\n" * 50, None, "", " stop..."]
     plain = Tokenizer.from_file(file)
     expected = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
     for _ in range(2):
         assert [np.frombuffer(ids, words.kind).tolist() for ids in words.encode(pa.array(texts))] == expected
     assert recent.asked <= (2 * len(set(" ".join(t or "" for t in texts).replace("\n", " ").split(" "))) if words.by_word else 0)
+    assert (recent.asked > 0) == words.by_word
+
+
+def test_remembered_words_take_little_memory():
+    # Made-up words, each another one.
+    text = " ".join("".join(chr(97 + i // 26**k % 26) for k in range(5)) for i in range(50_000))
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZERS[0]), encoding="utf-8") as f:
+        words = WordTokenizer(f.read())
+    words.encode(pa.array(["a few words to begin with"]))
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        words.encode(pa.array([text]))
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - in_arrow
+    finally:
+        tracemalloc.stop()
+    assert held < 100 * 50_000
+
+
+def test_strings_met_last_are_remembered():
+    learned = []
+
+    def learn(strings):
+        learned.extend(strings)
+        return IdRuns(np.array([ord(c) for s in strings for c in s], "<u2"), np.array([len(s) for s in strings], np.int32))
+
+    recent = RecentIds(3, learn)
+    for some in (["ab", "", "c"], ["c", "d"], ["ab", "e", "c", "fgh"], ["e", "d"], []):
+        ids, sizes = recent.find(pa.array(some, pa.large_string()))
+        assert (ids.tolist(), sizes.tolist()) == ([ord(c) for s in some for c in s], [len(s) for s in some])
+        assert len(recent) == 3
+    assert learned == ["ab", "", "c", "d", "e", "fgh", "d"]
 
 
 # A made-up page layout: everything but the middle is the same on each page.
